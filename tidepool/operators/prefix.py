@@ -64,16 +64,23 @@ def add_bucket(df: DataFrame, order: str, buckets: int | None = None,
 
 def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
             keys: Sequence[str] = (), inclusive: bool = True,
-            buckets: int | None = None) -> DataFrame:
+            buckets: int | None = None, bucket_col: str | None = None) -> DataFrame:
     """Add running aggregates in ``order`` per ``keys`` (all rows when empty).
 
     ``aggs`` maps an output column to ``(how, expression)`` with ``how`` one
     of ``sum``, ``max``, ``min`` or ``count``.  With ``inclusive`` the current
     row is part of its own aggregate; otherwise only strictly earlier rows
     are (null, or 0 for counts, when there are none).
+
+    ``bucket_col`` names an existing column of contiguous, increasing order
+    ranges (for instance the partition index after ``repartitionByRange``)
+    to use instead of numeric ranges of ``order``.
     """
     keys = list(keys)
-    bucketed = add_bucket(df, order, buckets)
+    if bucket_col is not None:
+        bucketed = df.withColumn("_bucket", F.col(bucket_col).cast("long"))
+    else:
+        bucketed = add_bucket(df, order, buckets)
     part_cols = keys + ["_bucket"]
 
     partial = bucketed.groupBy(*part_cols).agg(
