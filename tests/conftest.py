@@ -10,6 +10,9 @@ import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
+# Python workers import the package and test helpers from the repository.
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (_REPO, os.environ.get("PYTHONPATH")) if p)
 
 
 def data_root() -> str:
