@@ -9,7 +9,7 @@ output.  Everything is a built-in column expression (no Python per row).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import jvm_split
@@ -48,6 +48,15 @@ def unsigned_long(text: Column) -> Column:
     return F.when(text.rlike(DIGITS), text.try_cast("bigint"))
 
 
+def access_time(text: Column) -> Column:
+    """Instant of a ``yyyy-MM-dd HH:mm:ss`` text already checked against
+    :data:`ACCESS_TIME_SHAPE`, or null when it names no real time (Feb 30,
+    hour 24).  The cast uses Spark's own date-time parser, which rejects
+    impossible dates without the cost of a formatter exception per row; the
+    session time zone (UTC) applies."""
+    return text.try_cast("timestamp")
+
+
 def access_fields(payload: str | Column) -> Column:
     """The tab-separated fields of an access-log payload after removing one
     trailing tab (every field is written followed by a tab)."""
@@ -73,7 +82,7 @@ def parse_access_line(payload: str | Column) -> Column:
 
     vendor, region, level, time_text, ip, domain, traffic_text = (part(i) for i in range(7))
     event_time = F.when(time_text.rlike(ACCESS_TIME_SHAPE),
-                        F.try_to_timestamp(time_text, F.lit(ACCESS_TIME_FORMAT)))
+                        access_time(time_text))
     traffic = unsigned_long(traffic_text)
     any_empty = F.exists(parts, lambda x: x == "")
     reason = (
@@ -91,6 +100,77 @@ def parse_access_line(payload: str | Column) -> Column:
     )
 
 
+def with_access_record(df: DataFrame, payload: str = "line") -> DataFrame:
+    """Add the typed access-record columns and ``reason`` to ``df``.
+
+    Same rules as :func:`parse_access_line`, staged as successive projections
+    so the split, the time parse and the number parse each run once per row
+    (a single nested expression would repeat them inside every field).
+    """
+    f = F.col("_f")
+    staged = df.withColumn("_f", access_fields(payload)).withColumn("_n", F.size(f))
+    staged = staged.withColumns({name: F.get(f, i) for i, name in enumerate(ACCESS_FIELDS)})
+    staged = staged.withColumns({
+        "event_time": F.when(F.col("time").rlike(ACCESS_TIME_SHAPE),
+                             access_time(F.col("time"))),
+        "_traffic": unsigned_long(F.col("traffic")),
+        "_empty": F.exists(f, lambda x: x == ""),
+    })
+    p = F.col(payload)
+    reason = (
+        F.when(p.isNull() | (p == ""), F.lit("empty_payload"))
+        .when(F.col("_n") != 7, F.lit("field_count"))
+        .when(F.col("_empty"), F.lit("empty_field"))
+        .when(~F.col("level").isin(*ACCESS_LEVELS), F.lit("bad_level"))
+        .when(F.col("event_time").isNull(), F.lit("bad_time"))
+        .when(F.col("_traffic").isNull(), F.lit("bad_traffic"))
+    )
+    return (staged.withColumn("reason", reason)
+            .withColumn("domain", F.lower("domain"))
+            .withColumn("traffic", F.col("_traffic"))
+            .drop("_f", "_n", "_traffic", "_empty"))
+
+
+# A whole valid payload: seven non-empty tab-free fields with the level, time
+# shape and traffic digits in place, each field followed by a tab (the last
+# tab optional).
+ACCESS_LINE_SHAPE = (r"^[^\t]+\t[^\t]+\t[ME]\t[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+                     r"\t[^\t]+\t[^\t]+\t[0-9]+\t?\z")
+
+
+def access_field(payload: str | Column, name: str) -> Column:
+    """One raw field of a payload by name (1-based ``split_part``); for
+    reading several fields split once with :func:`with_access_columns`."""
+    return F.split_part(_col(payload), F.lit("\t"), F.lit(ACCESS_FIELDS.index(name) + 1))
+
+
+def is_valid_access(payload: str | Column) -> Column:
+    """True for a valid access payload (same rules as
+    :func:`parse_access_line`): one anchored regular expression for the
+    shape, plus the two checks a pattern cannot make -- a real calendar time
+    and traffic that fits in 64 bits."""
+    p = _col(payload)
+    return (p.rlike(ACCESS_LINE_SHAPE)
+            & access_time(access_field(p, "time")).isNotNull()
+            & access_field(p, "traffic").try_cast("bigint").isNotNull())
+
+
+def with_access_columns(df: DataFrame, payload: str = "line") -> DataFrame:
+    """Add the typed record columns of payloads already known to be valid.
+
+    The payload is split once into an array column; the fields are read
+    from it in the next projection (Catalyst does not inline a costly column
+    that is used several times), so each row is split exactly once.
+    """
+    f = F.col("_f")
+    staged = df.withColumn("_f", F.split(F.col(payload), "\t", -1))
+    cols = {name: F.get(f, i) for i, name in enumerate(ACCESS_FIELDS) if name not in ("time", "domain", "traffic")}
+    cols["event_time"] = access_time(F.get(f, ACCESS_FIELDS.index("time")))
+    cols["domain"] = F.lower(F.get(f, ACCESS_FIELDS.index("domain")))
+    cols["traffic"] = F.get(f, ACCESS_FIELDS.index("traffic")).try_cast("bigint")
+    return staged.withColumns(cols).drop("_f")
+
+
 def has_seven_fields(payload: str | Column) -> Column:
     """True when the payload splits into exactly seven tab-separated fields
     after removing one trailing tab (null payloads give false)."""

@@ -15,7 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.parse import has_seven_fields, parse_access_line
+from tidepool.functions.parse import (
+    has_seven_fields,
+    is_valid_access,
+    with_access_columns,
+    with_access_record,
+)
 from tidepool.operators.joins import replicated_join
 from tidepool.session import ensure_utc
 from tidepool.sources.tables import read_table
@@ -118,14 +123,18 @@ RECORD_COLUMNS = ("vendor", "region", "level", "event_time", "ip", "domain", "tr
 
 def with_parsed(messages: DataFrame, payload: str = "line") -> DataFrame:
     """Add the parsed record fields and ``reason`` (null when valid)."""
-    return messages.withColumn("_rec", parse_access_line(payload)).select(
-        "*", *[F.col(f"_rec.{c}").alias(c) for c in RECORD_COLUMNS],
-        F.col("_rec.reason").alias("reason")).drop("_rec")
+    parsed = with_access_record(messages, payload)
+    return parsed.select(*messages.columns, *RECORD_COLUMNS, "reason")
 
 
 def valid_access(messages: DataFrame, payload: str = "line") -> DataFrame:
-    """Messages whose payload is a valid access record, with typed fields."""
-    return with_parsed(messages, payload).where(F.col("reason").isNull()).drop("reason")
+    """Messages whose payload is a valid access record, with typed fields.
+
+    Validity is one anchored pattern plus two cheap checks, so the filter
+    Catalyst pushes into the scan stays cheap; each kept payload is then
+    split once.
+    """
+    return with_access_columns(messages.where(is_valid_access(payload)), payload)
 
 
 def quarantine(messages: DataFrame, payload: str = "line") -> DataFrame:
