@@ -17,6 +17,8 @@ CASES = [
     (st.dedupe_redelivered_stream, st.DEDUPE_REDELIVERED_STREAM_SQL),
     (st.access_log_ingest, st.ACCESS_LOG_INGEST_SQL),
     (st.stream_traffic_per_minute, st.STREAM_TRAFFIC_PER_MINUTE_SQL),
+    (st.shopping_time_windows_stream, st.SHOPPING_TIME_WINDOWS_STREAM_SQL),
+    (st.profile_current_upsert_stream, st.PROFILE_CURRENT_UPSERT_STREAM_SQL),
 ]
 
 

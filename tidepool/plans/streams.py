@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.aggregates import latest_per_key
 from tidepool.operators.prefix import running
-from tidepool.plans import access_logs
+from tidepool.plans import access_logs, visits
 from tidepool.session import ensure_utc, work_dir
 from tidepool.sources.tables import read_table
 from tidepool.streaming.batches import path_exists, write_batch_once
@@ -23,7 +24,7 @@ from tidepool.streaming.dedupe import FirstDeliveryBatches, first_delivery_aggre
 from tidepool.streaming.replay import replay_stream, run_to_end, write_chunks
 from tidepool.streaming.state import ROCKSDB_PROVIDER, stream_running_sum
 
-REPLAY_CHUNKS = 8
+REPLAY_CHUNKS = 4
 
 REPLAY_STREAM_IN_ORDER_SQL = "SELECT seq, meter_id, channel, v, read_at FROM meter_readings"
 
@@ -47,6 +48,10 @@ SELECT min(msg_id) AS msg_id, line FROM access_lines WHERE line IS NOT NULL AND
 
 ACCESS_LOG_INGEST_SQL = access_logs.ACCESS_LOG_INGEST_SQL
 
+SHOPPING_TIME_WINDOWS_STREAM_SQL = visits.SHOPPING_TIME_WINDOWS_SQL
+
+PROFILE_CURRENT_UPSERT_STREAM_SQL = visits.PROFILE_CURRENT_UPSERT_SQL
+
 STREAM_TRAFFIC_PER_MINUTE_SQL = f"""
 WITH f AS ({access_logs.FIRST_DELIVERY_SQL}),
 c AS (SELECT *, max(event_time) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m,
@@ -291,3 +296,70 @@ def stream_traffic_per_minute(spark: SparkSession, root: str, delay_minutes: int
     partials = spark.read.parquet(f"{base}/partials")
     return partials.groupBy("domain", "level", F.timestamp_micros("_ws").alias("window_start")).agg(
         F.sum("requests").alias("requests"), F.sum("total_traffic").alias("total_traffic"))
+
+
+def shopping_time_windows_stream(spark: SparkSession, root: str, size: str = "5 seconds") -> DataFrame:
+    """Both visit files read as two streams and merged into one (no order
+    between them), parsed strictly with invalid lines quarantined by
+    ``seq``, one account excluded, minutes summed per name, sex and window.
+
+    Update mode without a watermark, so a late line still counts; each batch
+    writes the sums it changed and the latest sum per group is the answer.
+    """
+    _prepare(spark)
+    base = work_dir(spark, "shopping")
+    lines = read_table(spark, root, "visit_lines").select("seq", "file_name", "arrived_at", "line")
+    names = [r[0] for r in lines.select("file_name").distinct().collect()]
+    streams = []
+    for i, name in enumerate(sorted(names)):
+        write_chunks(lines.where(F.col("file_name") == name), "seq", f"{base}/src-{i}", REPLAY_CHUNKS)
+        streams.append(replay_stream(spark, f"{base}/src-{i}", lines.schema))
+    merged = streams[0]
+    for other in streams[1:]:
+        merged = merged.unionByName(other)
+
+    bad = visits.quarantined(visits.parsed_visits(merged))
+    run_to_end(bad.writeStream.format("parquet").option("path", f"{base}/quarantine")
+               .option("checkpointLocation", f"{base}/ckpt-quarantine"))
+
+    sums = visits.shopping_time_windows_of(merged, size)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, f"{base}/out", batch_id)
+
+    run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{base}/ckpt"))
+    out = spark.read.parquet(f"{base}/out")
+    return out.groupBy("name", "sex", "window_start", "window_end").agg(
+        F.max_by("total_amount", "batch").alias("total_amount"))
+
+
+def profile_current_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Profile changes streamed in ``seq`` order and upserted into a table
+    keyed by name (last write wins), invalid lines quarantined; stopped
+    halfway and resumed.
+
+    The table is merge-on-read: each micro-batch writes the latest change per
+    name it saw (exactly once, by batch id); reading keeps the latest row per
+    name over all batches -- one mergeable ``max_by`` per name.
+    """
+    _prepare(spark)
+    base = work_dir(spark, "profiles")
+    lines = read_table(spark, root, "profile_lines").select("seq", "line")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = visits.parsed_profiles(batch).persist()
+        try:
+            write_batch_once(visits.quarantined(parsed), f"{base}/quarantine", batch_id)
+            valid = parsed.where(F.col("reason").isNull()).select("seq", "name", "job")
+            write_batch_once(latest_per_key(valid, ["name"], "seq", ["job"]), f"{base}/changes", batch_id)
+        finally:
+            parsed.unpersist()
+
+    def start():
+        return (replay_stream(spark, f"{base}/src", lines.schema).writeStream.foreachBatch(sink)
+                .option("checkpointLocation", f"{base}/ckpt"))
+
+    _run_phases(lines, "seq", f"{base}/src", start)
+    changes = spark.read.parquet(f"{base}/changes").drop("batch")
+    return latest_per_key(changes, ["name"], "seq", ["job"]).select(
+        "name", "job", F.col("seq").alias("updated_seq"))
