@@ -93,3 +93,12 @@ def test_rebalance_even(spark, sf_small):
     sizes = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
     counts = [r["count"] for r in sizes]
     assert sum(counts) == 1900 and max(counts) - min(counts) <= 0.1 * 1900 / 8 + 2
+
+
+@pytest.mark.parametrize("job,sql", [(al.traffic_per_region_vendor_hour, al.TRAFFIC_PER_REGION_VENDOR_HOUR_SQL),
+                                     (al.late_rows_per_domain_hour, al.LATE_ROWS_PER_DOMAIN_HOUR_SQL)],
+                         ids=["traffic_per_region_vendor_hour", "late_rows_per_domain_hour"])
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir", "sf_mid"])
+def test_reports_match_duckdb(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert assert_same(job(spark, root), root, sql) >= 0

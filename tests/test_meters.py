@@ -76,3 +76,9 @@ def test_lookup_out_of_range_fails(spark):
     table = spark.createDataFrame([("a",), ("b",)], "domain string")
     with pytest.raises(Exception):
         lookup_by_position(facts, "channel", table, ["domain"], "domain", "d").collect()
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_meter_running_max(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert assert_same(m.meter_running_max(spark, root), root, m.METER_RUNNING_MAX_SQL) > 0

@@ -34,3 +34,9 @@ def test_enrich_changing_dimension(spark):
     got = sorted(tuple(r) for r in enrich_latest(facts, dims, ["name"], "seq", ["job"], buckets=2).collect())
     # The null job of the newest CaiXuyu row is kept, not filled from elsewhere.
     assert got == [(1, "LiuYang", 20, "Sailer"), (4, "LiuYang", 20, "Driver"), (5, "CaiXuyu", 50, None)]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_visit_minutes_per_job(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert assert_same(vi.visit_minutes_per_job(spark, root), root, vi.VISIT_MINUTES_PER_JOB_SQL) > 0

@@ -308,3 +308,45 @@ def typed_access_rows(spark: SparkSession, root: str) -> DataFrame:
 def access_log_publish(spark: SparkSession, root: str) -> DataFrame:
     """Messages rendered from the typed rows, ready for ``publish_to_topic``."""
     return render_access_message(typed_access_rows(spark, root))
+
+
+TRAFFIC_PER_REGION_VENDOR_HOUR_SQL = f"""
+SELECT vendor, region, date_trunc('hour', event_time) AS hour_start, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE level = 'E')::BIGINT AS errors, sum(traffic)::BIGINT AS total_traffic
+FROM ({FIRST_DELIVERY_SQL}) GROUP BY 1, 2, 3
+"""
+
+LATE_ROWS_PER_DOMAIN_HOUR_SQL = f"""
+WITH c AS (SELECT *, max(event_time) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+           FROM ({FIRST_DELIVERY_SQL}))
+SELECT domain, date_trunc('hour', event_time) AS hour_start, count(*)::BIGINT AS late_rows,
+       sum(traffic)::BIGINT AS late_traffic
+FROM c WHERE m IS NOT NULL AND date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= m - INTERVAL 10 MINUTE
+GROUP BY 1, 2
+"""
+
+
+def traffic_per_region_vendor_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Capacity report: requests, error-level requests and traffic per CDN
+    vendor, region and event hour, redeliveries dropped."""
+    valid = _distinct_valid(spark, root)
+    return valid.groupBy("vendor", "region", F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("level") == "E", 1)).alias("errors"),
+        F.sum("traffic").alias("total_traffic"))
+
+
+def late_rows_per_domain_hour(spark: SparkSession, root: str, delay_minutes: int = 10) -> DataFrame:
+    """Rows that a one-minute event-time window with ``delay_minutes`` of
+    disorder would set aside as too late, counted per domain and event hour
+    (first deliveries in arrival order) -- the figures for tuning the delay.
+    """
+    from tidepool.operators.prefix import running
+
+    firsts = typed_access_rows(spark, root).select(
+        "msg_id", "domain", "traffic", "event_time", F.unix_micros("event_time").alias("t"))
+    traced = running(firsts, "msg_id", {"_m": ("max", F.col("t"))}, inclusive=False)
+    window_end = F.col("t") - F.pmod(F.col("t"), F.lit(60_000_000)) + F.lit(60_000_000)
+    late = traced.where(F.col("_m").isNotNull() &
+                        (window_end <= F.col("_m") - F.lit(delay_minutes * 60_000_000)))
+    return late.groupBy("domain", F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("late_rows"), F.sum("traffic").alias("late_traffic"))

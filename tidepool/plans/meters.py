@@ -205,3 +205,17 @@ def channel_domain_lookup(spark: SparkSession, root: str) -> DataFrame:
     out = lookup_by_position(_readings(spark, root).select("seq", "channel"), "channel", catalog,
                              order=["domain"], value="domain", out="domain")
     return out.select("seq", "domain")
+
+
+METER_RUNNING_MAX_SQL = f"""
+SELECT seq, meter_id, v, max(v) OVER (PARTITION BY meter_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS running_max
+FROM ({_READINGS})
+"""
+
+
+def meter_running_max(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with its meter's largest value so far: the running form
+    with a pluggable reduce (here maximum) instead of a sum."""
+    df = _valued(spark, root).select("seq", "meter_id", "v")
+    return seqops.running_reduce(df, ["meter_id"], "seq", "v", "max", "running_max").select(
+        "seq", "meter_id", "v", "running_max")

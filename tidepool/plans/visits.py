@@ -154,3 +154,19 @@ def current_profiles(changes: DataFrame) -> DataFrame:
 def profile_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The current profile per user name (last write wins)."""
     return current_profiles(_profiles(spark, root).select("seq", "line"))
+
+
+VISIT_MINUTES_PER_JOB_SQL = f"""
+SELECT job, count(*)::BIGINT AS visits, sum(amount)::BIGINT AS total_minutes,
+       count(DISTINCT name)::BIGINT AS visitors
+FROM ({ENRICH_VISITS_LATEST_PROFILE_SQL}) GROUP BY job
+"""
+
+
+def visit_minutes_per_job(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, minutes and distinct visitors per job, each visit counted under
+    the job its visitor held when the visit arrived (as-of enrichment)."""
+    enriched = enrich_visits_latest_profile(spark, root)
+    return enriched.groupBy("job").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("amount").cast("long").alias("total_minutes"),
+        F.countDistinct("name").alias("visitors"))
