@@ -19,6 +19,7 @@ CASES = [
     (st.stream_traffic_per_minute, st.STREAM_TRAFFIC_PER_MINUTE_SQL),
     (st.shopping_time_windows_stream, st.SHOPPING_TIME_WINDOWS_STREAM_SQL),
     (st.profile_current_upsert_stream, st.PROFILE_CURRENT_UPSERT_STREAM_SQL),
+    (st.enrich_visits_keyed_text_stream, st.ENRICH_VISITS_KEYED_TEXT_STREAM_SQL),
 ]
 
 

@@ -21,6 +21,7 @@ from tidepool.session import ensure_utc, work_dir
 from tidepool.sources.tables import read_table
 from tidepool.streaming.batches import path_exists, write_batch_once
 from tidepool.streaming.dedupe import FirstDeliveryBatches, first_delivery_aggregate
+from tidepool.streaming.enrich import EnrichFromSnapshot
 from tidepool.streaming.replay import replay_stream, run_to_end, write_chunks
 from tidepool.streaming.state import ROCKSDB_PROVIDER, stream_running_sum
 
@@ -52,6 +53,8 @@ SHOPPING_TIME_WINDOWS_STREAM_SQL = visits.SHOPPING_TIME_WINDOWS_SQL
 
 PROFILE_CURRENT_UPSERT_STREAM_SQL = visits.PROFILE_CURRENT_UPSERT_SQL
 
+ENRICH_VISITS_KEYED_TEXT_STREAM_SQL = visits.ENRICH_VISITS_KEYED_TEXT_SQL
+
 STREAM_TRAFFIC_PER_MINUTE_SQL = f"""
 WITH f AS ({access_logs.FIRST_DELIVERY_SQL}),
 c AS (SELECT *, max(event_time) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m,
@@ -363,3 +366,34 @@ def profile_current_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     changes = spark.read.parquet(f"{base}/changes").drop("batch")
     return latest_per_key(changes, ["name"], "seq", ["job"]).select(
         "name", "job", F.col("seq").alias("updated_seq"))
+
+
+def enrich_visits_keyed_text_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and profile changes replayed as one stream in their shared
+    arrival order; each visit is keyed by name and joined to the profile
+    state carried from batch to batch, then rendered as one text line.
+    Stopped halfway and resumed."""
+    _prepare(spark)
+    base = work_dir(spark, "enrich")
+    vis = read_table(spark, root, "visit_lines").select("seq", "line", F.lit("visit").alias("kind"))
+    prof = read_table(spark, root, "profile_lines").select("seq", "line", F.lit("profile").alias("kind"))
+    both = vis.unionByName(prof)
+
+    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        facts = visits.valid_visits(batch.where(F.col("kind") == "visit").select("seq", "line")).select(
+            "seq", "name", "sex", "amount")
+        dims = visits.valid_profiles(batch.where(F.col("kind") == "profile").select("seq", "line")).select(
+            "seq", "name", "job")
+        return facts, dims
+
+    def emit(enriched: DataFrame, batch_id: int) -> None:
+        write_batch_once(visits.render_visit_text(enriched), f"{base}/out", batch_id)
+
+    handler = EnrichFromSnapshot(f"{base}/state", ["name"], "seq", ["job"], split, emit)
+
+    def start():
+        return (replay_stream(spark, f"{base}/src", both.schema).writeStream.foreachBatch(handler)
+                .option("checkpointLocation", f"{base}/ckpt"))
+
+    _run_phases(both, "seq", f"{base}/src", start)
+    return spark.read.parquet(f"{base}/out").select("seq", "text")
