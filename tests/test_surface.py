@@ -89,3 +89,31 @@ def test_stream_count_window_matches_batch(spark, sf_small):
     got = spark.read.parquet(os.path.join(base, "out"))
     want = seqops.count_window_sum(df, ["meter_id"], "seq", "v")
     assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_numbered_shard_source(spark):
+    from tidepool.sources.shard_source import register
+
+    folder = tempfile.mkdtemp(prefix="run-shards-", dir="/tmp")
+    for name, lines in {"00003": ["c1", "", "c3"], "12": ["x"]}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("".join(x + "\n" for x in lines))
+    register(spark)
+    got = sorted(tuple(r) for r in spark.read.format("numbered_shards").load(folder).collect())
+    assert got == [(3, 1, "c1"), (3, 2, ""), (3, 3, "c3"), (12, 1, "x")]
+
+
+def test_native_event_windows(spark):
+    from tidepool.streaming.windows import event_time_windows
+
+    base = tempfile.mkdtemp(prefix="run-win-", dir="/tmp")
+    rows = spark.createDataFrame([(i, "k", i * 1000) for i in range(20)], "seq long, key string, ms long")
+    rows = rows.withColumn("ts", F.timestamp_millis("ms"))
+    write_chunks(rows, "seq", os.path.join(base, "src"), 2)
+    stream = replay_stream(spark, os.path.join(base, "src"), rows.schema)
+    out = event_time_windows(stream, ["key"], "ts", "5 seconds", "0 seconds", [F.count(F.lit(1)).alias("n")])
+    run_to_end(out.writeStream.format("parquet").option("path", os.path.join(base, "out"))
+               .option("checkpointLocation", os.path.join(base, "ckpt")).outputMode("append"))
+    got = spark.read.parquet(os.path.join(base, "out")).collect()
+    # Append mode emits the windows the watermark has passed: all but the last.
+    assert sorted(r["n"] for r in got) == [5, 5, 5][: len(got)] and len(got) >= 2

@@ -1,0 +1,59 @@
+"""A user-defined source: a folder of numbered shard files, one input
+partition per shard, registered with Spark's Python data source API.
+
+``spark.read.format("numbered_shards").load(folder)`` gives (shard, line_no,
+line).  Each shard is read by one task on an executor; unlike the
+line-splitting text reader, a shard is never split, so use it for many
+modest shards (the reader in :mod:`tidepool.sources.files` splits large
+files).  Paths must be visible to the executors as local paths.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+
+class _Shard(InputPartition):
+    def __init__(self, path: str, shard: int):
+        super().__init__(path)
+        self.path, self.shard = path, shard
+
+
+class _ShardReader(DataSourceReader):
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def partitions(self):
+        out = []
+        for name in sorted(os.listdir(self.folder)):
+            digits = re.search(r"([0-9]+)", name)
+            full = os.path.join(self.folder, name)
+            if digits and os.path.isfile(full):
+                out.append(_Shard(full, int(digits.group(1))))
+        return out
+
+    def read(self, partition: _Shard):
+        with open(partition.path, encoding="utf-8", newline="\n") as handle:
+            for i, text in enumerate(handle, start=1):
+                yield partition.shard, i, text[:-1] if text.endswith("\n") else text
+
+
+class NumberedShardSource(DataSource):
+    """Data source ``numbered_shards``: option-free, path = the shard folder."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "numbered_shards"
+
+    def schema(self) -> str:
+        return "shard int, line_no int, line string"
+
+    def reader(self, schema):
+        return _ShardReader(self.options["path"])
+
+
+def register(spark) -> None:
+    spark.dataSource.register(NumberedShardSource)
