@@ -38,3 +38,15 @@ def test_replay_batches_rise_with_seq(spark, sf_small):
     batches = [b for _, b in rows]
     assert batches == sorted(batches) and len(set(batches)) > 1
     assert out.agg(F.min("batch_no")).first()[0] == 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (st.stream_running_sum_resume, st.STREAM_RUNNING_SUM_RESUME_SQL),
+    (st.dedupe_redelivered_stream, st.DEDUPE_REDELIVERED_STREAM_SQL),
+    (st.stream_traffic_per_minute, st.STREAM_TRAFFIC_PER_MINUTE_SQL),
+    (st.enrich_visits_keyed_text_stream, st.ENRICH_VISITS_KEYED_TEXT_STREAM_SQL),
+], ids=["running_sum", "dedupe", "traffic_per_minute", "enrich"])
+def test_many_batches_per_run(spark, odd_dir, job, sql):
+    # Several micro-batches on each side of the restart exercise the values
+    # carried from batch to batch, not only across the restart.
+    assert assert_same(job(spark, odd_dir, chunks=6), odd_dir, sql) > 0

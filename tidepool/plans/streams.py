@@ -25,7 +25,10 @@ from tidepool.streaming.enrich import EnrichFromSnapshot
 from tidepool.streaming.replay import replay_stream, run_to_end, write_chunks
 from tidepool.streaming.state import ROCKSDB_PROVIDER, stream_running_sum
 
+# Files (one micro-batch each) a replayed table is cut into.  Jobs that stop
+# and resume split them between the two runs.
 REPLAY_CHUNKS = 4
+RESUME_CHUNKS = 2
 
 REPLAY_STREAM_IN_ORDER_SQL = "SELECT seq, meter_id, channel, v, read_at FROM meter_readings"
 
@@ -109,7 +112,7 @@ def replay_stream_in_order(spark: SparkSession, root: str, chunks: int = REPLAY_
     return spark.read.parquet(f"{base}/out").select("seq", "meter_id", "channel", "v", "read_at", "batch_no")
 
 
-def stream_running_sum_resume(spark: SparkSession, root: str) -> DataFrame:
+def stream_running_sum_resume(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Running sum per meter as a stateful stream that is stopped halfway and
     restarted from its checkpoint."""
     _prepare(spark)
@@ -122,11 +125,12 @@ def stream_running_sum_resume(spark: SparkSession, root: str) -> DataFrame:
         return (summed.writeStream.format("parquet").option("path", f"{base}/out")
                 .option("checkpointLocation", f"{base}/ckpt").outputMode("append"))
 
-    _run_phases(readings, "seq", f"{base}/src", start)
+    _run_phases(readings, "seq", f"{base}/src", start, chunks)
     return spark.read.parquet(f"{base}/out").select("seq", "meter_id", "v", "running_sum")
 
 
-def stream_word_count_windows(spark: SparkSession, root: str, size: str = "5 seconds") -> DataFrame:
+def stream_word_count_windows(spark: SparkSession, root: str, size: str = "5 seconds",
+                              chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Word counts per tumbling window of the write clock over the corpus
     lines read as a stream (space split, case kept, empty tokens dropped).
 
@@ -137,7 +141,7 @@ def stream_word_count_windows(spark: SparkSession, root: str, size: str = "5 sec
     _prepare(spark)
     base = work_dir(spark, "word-windows")
     lines = read_table(spark, root, "text_files").select("line_id", "written_at", "line")
-    write_chunks(lines, "line_id", f"{base}/src", REPLAY_CHUNKS)
+    write_chunks(lines, "line_id", f"{base}/src", chunks)
     stream = replay_stream(spark, f"{base}/src", lines.schema)
     words = stream.select(F.window("written_at", size).alias("w"),
                           F.explode(F.filter(F.split("line", " ", -1), lambda t: t != "")).alias("word"))
@@ -177,13 +181,14 @@ def start_sharded_text_sink(stream: DataFrame, target: str, checkpoint: str, ove
     return stream.writeStream.foreachBatch(ShardedTextSink(target)).option("checkpointLocation", checkpoint)
 
 
-def stream_sharded_text_sink(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+def stream_sharded_text_sink(spark: SparkSession, root: str, shards: int = 8,
+                             chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Tag lines streamed into one text output per shard (``seq % shards``),
     read back as (shard, line)."""
     _prepare(spark)
     base = work_dir(spark, "sharded-sink")
     tags = read_table(spark, root, "tag_lines").select("seq", "line")
-    write_chunks(tags, "seq", f"{base}/src", REPLAY_CHUNKS)
+    write_chunks(tags, "seq", f"{base}/src", chunks)
     stream = replay_stream(spark, f"{base}/src", tags.schema).withColumn(
         "shard", (F.col("seq") % shards).cast("int"))
     run_to_end(start_sharded_text_sink(stream, f"{base}/out", f"{base}/ckpt"))
@@ -191,7 +196,7 @@ def stream_sharded_text_sink(spark: SparkSession, root: str, shards: int = 8) ->
     return back.select(F.col("shard").cast("int").alias("shard"), F.col("value").alias("line"))
 
 
-def dedupe_redelivered_stream(spark: SparkSession, root: str) -> DataFrame:
+def dedupe_redelivered_stream(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """The access-log stream without redeliveries: each non-empty payload once,
     at its first delivery; the dedupe state survives a stop and restart."""
     _prepare(spark)
@@ -208,11 +213,11 @@ def dedupe_redelivered_stream(spark: SparkSession, root: str) -> DataFrame:
         return (agg.writeStream.outputMode("update").foreachBatch(FirstDeliveryBatches(f"{base}/carry", on_new))
                 .option("checkpointLocation", f"{base}/ckpt"))
 
-    _run_phases(messages, "msg_id", f"{base}/src", start)
+    _run_phases(messages, "msg_id", f"{base}/src", start, chunks)
     return spark.read.parquet(f"{base}/out").select("msg_id", "line")
 
 
-def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+def access_log_ingest(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Consume the access-log topic: validate and type each message,
     quarantine invalid ones with their reason, drop redeliveries and write a
     table partitioned by event date; stopped halfway and resumed."""
@@ -245,11 +250,12 @@ def access_log_ingest(spark: SparkSession, root: str) -> DataFrame:
         run_to_end(start_quarantine())
         return start_main()
 
-    _run_phases(messages, "msg_id", f"{base}/src", start_both)
+    _run_phases(messages, "msg_id", f"{base}/src", start_both, chunks)
     return spark.read.parquet(table).select("msg_id", "received_at", *access_logs.RECORD_COLUMNS)
 
 
-def stream_traffic_per_minute(spark: SparkSession, root: str, delay_minutes: int = 10) -> DataFrame:
+def stream_traffic_per_minute(spark: SparkSession, root: str, delay_minutes: int = 10,
+                              chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Traffic per domain and level in 1-minute event-time windows with a
     watermark 10 minutes behind the largest event time seen; too-late rows
     go to a late output; redeliveries count once; stopped halfway and
@@ -295,13 +301,14 @@ def stream_traffic_per_minute(spark: SparkSession, root: str, delay_minutes: int
         return (agg.writeStream.outputMode("update").foreachBatch(FirstDeliveryBatches(f"{base}/carry", on_new))
                 .option("checkpointLocation", f"{base}/ckpt"))
 
-    _run_phases(messages, "msg_id", f"{base}/src", start)
+    _run_phases(messages, "msg_id", f"{base}/src", start, chunks)
     partials = spark.read.parquet(f"{base}/partials")
     return partials.groupBy("domain", "level", F.timestamp_micros("_ws").alias("window_start")).agg(
         F.sum("requests").alias("requests"), F.sum("total_traffic").alias("total_traffic"))
 
 
-def shopping_time_windows_stream(spark: SparkSession, root: str, size: str = "5 seconds") -> DataFrame:
+def shopping_time_windows_stream(spark: SparkSession, root: str, size: str = "5 seconds",
+                                 chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Both visit files read as two streams and merged into one (no order
     between them), parsed strictly with invalid lines quarantined by
     ``seq``, one account excluded, minutes summed per name, sex and window.
@@ -315,7 +322,7 @@ def shopping_time_windows_stream(spark: SparkSession, root: str, size: str = "5
     names = [r[0] for r in lines.select("file_name").distinct().collect()]
     streams = []
     for i, name in enumerate(sorted(names)):
-        write_chunks(lines.where(F.col("file_name") == name), "seq", f"{base}/src-{i}", REPLAY_CHUNKS)
+        write_chunks(lines.where(F.col("file_name") == name), "seq", f"{base}/src-{i}", chunks)
         streams.append(replay_stream(spark, f"{base}/src-{i}", lines.schema))
     merged = streams[0]
     for other in streams[1:]:
@@ -336,7 +343,7 @@ def shopping_time_windows_stream(spark: SparkSession, root: str, size: str = "5
         F.max_by("total_amount", "batch").alias("total_amount"))
 
 
-def profile_current_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
+def profile_current_upsert_stream(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Profile changes streamed in ``seq`` order and upserted into a table
     keyed by name (last write wins), invalid lines quarantined; stopped
     halfway and resumed.
@@ -362,13 +369,13 @@ def profile_current_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
         return (replay_stream(spark, f"{base}/src", lines.schema).writeStream.foreachBatch(sink)
                 .option("checkpointLocation", f"{base}/ckpt"))
 
-    _run_phases(lines, "seq", f"{base}/src", start)
+    _run_phases(lines, "seq", f"{base}/src", start, chunks)
     changes = spark.read.parquet(f"{base}/changes").drop("batch")
     return latest_per_key(changes, ["name"], "seq", ["job"]).select(
         "name", "job", F.col("seq").alias("updated_seq"))
 
 
-def enrich_visits_keyed_text_stream(spark: SparkSession, root: str) -> DataFrame:
+def enrich_visits_keyed_text_stream(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Visits and profile changes replayed as one stream in their shared
     arrival order; each visit is keyed by name and joined to the profile
     state carried from batch to batch, then rendered as one text line.
@@ -395,5 +402,5 @@ def enrich_visits_keyed_text_stream(spark: SparkSession, root: str) -> DataFrame
         return (replay_stream(spark, f"{base}/src", both.schema).writeStream.foreachBatch(handler)
                 .option("checkpointLocation", f"{base}/ckpt"))
 
-    _run_phases(both, "seq", f"{base}/src", start)
+    _run_phases(both, "seq", f"{base}/src", start, chunks)
     return spark.read.parquet(f"{base}/out").select("seq", "text")
