@@ -21,7 +21,7 @@ from tidepool.operators.prefix import running
 
 
 def enrich_latest(facts: DataFrame, dims: DataFrame, keys: Sequence[str], seq: str,
-                  dim_fields: Sequence[str], buckets: int | None = None) -> DataFrame:
+                  dim_fields: Sequence[str], buckets: int | None = None, bounds=None) -> DataFrame:
     """Facts with ``dim_fields`` of the latest earlier dimension row of the
     same key; unmatched facts are dropped."""
     keys = list(keys)
@@ -34,6 +34,6 @@ def enrich_latest(facts: DataFrame, dims: DataFrame, keys: Sequence[str], seq: s
         *[F.lit(None).cast(t).alias(c) for c, t in facts.dtypes if c not in keys and c != seq],
         dim_struct.alias("_dim"), F.lit(False).alias("_is_fact"))
     both = tagged_facts.unionByName(tagged_dims)
-    carried = running(both, seq, {"_latest": ("max", F.col("_dim"))}, keys=keys, buckets=buckets)
+    carried = running(both, seq, {"_latest": ("max", F.col("_dim"))}, keys=keys, buckets=buckets, bounds=bounds)
     kept = carried.where(F.col("_is_fact") & F.col("_latest").isNotNull())
     return kept.select(*fact_cols, *[F.col(f"_latest.{f}").alias(f) for f in dim_fields])

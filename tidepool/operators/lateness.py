@@ -38,19 +38,20 @@ def window_start_ms(ms: Column, size_ms: int) -> Column:
 
 
 def running_max_trace(df: DataFrame, seq: str, event_ms: str, delay_ms: int,
-                      floor: int = 0, buckets: int | None = None) -> DataFrame:
+                      floor: int = 0, buckets: int | None = None, bounds=None) -> DataFrame:
     """Add ``max_ms`` (largest event time up to and including the row, at
     least ``floor``) and ``watermark_ms = max_ms - delay_ms``."""
-    traced = running(df, seq, {"_mx": ("max", F.col(event_ms))}, buckets=buckets)
+    traced = running(df, seq, {"_mx": ("max", F.col(event_ms))}, buckets=buckets, bounds=bounds)
     return (traced.withColumn("max_ms", F.greatest(F.col("_mx"), F.lit(floor)).cast("long"))
             .withColumn("watermark_ms", F.col("max_ms") - F.lit(delay_ms)).drop("_mx"))
 
 
 def classify(df: DataFrame, seq: str, event_ms: str, size_ms: int, delay_ms: int,
-             lateness_ms: int = 0, buckets: int | None = None) -> DataFrame:
+             lateness_ms: int = 0, buckets: int | None = None, bounds=None) -> DataFrame:
     """Add ``watermark_ms``, ``window_start_ms``, ``window_end_ms`` and
     ``lateness_class`` to every row."""
-    prior = running(df, seq, {"_prior": ("max", F.col(event_ms))}, inclusive=False, buckets=buckets)
+    prior = running(df, seq, {"_prior": ("max", F.col(event_ms))}, inclusive=False, buckets=buckets,
+                    bounds=bounds)
     ms = F.col(event_ms)
     out = (prior.withColumn("watermark_ms", F.coalesce(F.col("_prior"), F.lit(0)).cast("long") - F.lit(delay_ms))
            .withColumn("window_start_ms", window_start_ms(ms, size_ms))

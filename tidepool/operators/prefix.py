@@ -48,14 +48,27 @@ def _combine(how: str, earlier: Column, inner: Column) -> Column:
     return F.least(earlier, inner)
 
 
+def order_range(df: DataFrame, order: str) -> tuple[int | None, int | None]:
+    """Smallest and largest value of ``order`` (two scalars to the driver).
+
+    Call it on the cheapest frame that bounds the rows -- typically the raw
+    table's order column -- and pass the result to :func:`running`, so an
+    expensive upstream (a parse, a dedupe shuffle) is not computed once more
+    just to size the ranges.
+    """
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    return lo, hi
+
+
 def add_bucket(df: DataFrame, order: str, buckets: int | None = None,
-               name: str = "_bucket") -> DataFrame:
+               name: str = "_bucket", bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Tag rows with a contiguous range number of ``order`` (0 .. buckets-1).
 
-    Only two scalars (the smallest and largest order value) reach the driver.
+    ``bounds`` is any (low, high) covering the order values; when omitted it
+    is computed from ``df`` (only two scalars reach the driver).
     """
     n = buckets or default_buckets(df)
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    lo, hi = bounds if bounds is not None else order_range(df, order)
     if lo is None:
         return df.withColumn(name, F.lit(0).cast("long"))
     width = max(1, -(-(int(hi) - int(lo) + 1) // n))
@@ -64,7 +77,8 @@ def add_bucket(df: DataFrame, order: str, buckets: int | None = None,
 
 def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
             keys: Sequence[str] = (), inclusive: bool = True,
-            buckets: int | None = None, bucket_col: str | None = None) -> DataFrame:
+            buckets: int | None = None, bucket_col: str | None = None,
+            bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Add running aggregates in ``order`` per ``keys`` (all rows when empty).
 
     ``aggs`` maps an output column to ``(how, expression)`` with ``how`` one
@@ -74,13 +88,14 @@ def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
 
     ``bucket_col`` names an existing column of contiguous, increasing order
     ranges (for instance the partition index after ``repartitionByRange``)
-    to use instead of numeric ranges of ``order``.
+    to use instead of numeric ranges of ``order``; ``bounds`` a known
+    (low, high) range of ``order`` (see :func:`order_range`).
     """
     keys = list(keys)
     if bucket_col is not None:
         bucketed = df.withColumn("_bucket", F.col(bucket_col).cast("long"))
     else:
-        bucketed = add_bucket(df, order, buckets)
+        bucketed = add_bucket(df, order, buckets, bounds=bounds)
     part_cols = keys + ["_bucket"]
 
     partial = bucketed.groupBy(*part_cols).agg(

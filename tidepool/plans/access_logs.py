@@ -340,11 +340,12 @@ def late_rows_per_domain_hour(spark: SparkSession, root: str, delay_minutes: int
     disorder would set aside as too late, counted per domain and event hour
     (first deliveries in arrival order) -- the figures for tuning the delay.
     """
-    from tidepool.operators.prefix import running
+    from tidepool.operators.prefix import order_range, running
 
     firsts = typed_access_rows(spark, root).select(
         "msg_id", "domain", "traffic", "event_time", F.unix_micros("event_time").alias("t"))
-    traced = running(firsts, "msg_id", {"_m": ("max", F.col("t"))}, inclusive=False)
+    bounds = order_range(read_table(spark, root, "access_lines"), "msg_id")
+    traced = running(firsts, "msg_id", {"_m": ("max", F.col("t"))}, inclusive=False, bounds=bounds)
     window_end = F.col("t") - F.pmod(F.col("t"), F.lit(60_000_000)) + F.lit(60_000_000)
     late = traced.where(F.col("_m").isNotNull() &
                         (window_end <= F.col("_m") - F.lit(delay_minutes * 60_000_000)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_tick_line
 from tidepool.operators import lateness
+from tidepool.operators.prefix import order_range
 from tidepool.plans.sql_snippets import SIGNED_INT_RE, jvm_split_sql
 from tidepool.session import ensure_utc
 from tidepool.sources.tables import read_table
@@ -83,21 +84,30 @@ def _ticks(spark: SparkSession, root: str) -> DataFrame:
     return parsed_ticks(read_table(spark, root, "tick_lines").select("seq", "line"))
 
 
+def _bounds(spark: SparkSession, root: str):
+    # The raw feed's seq range bounds the valid rows; reading one column of
+    # the table is cheaper than parsing every line once more to find it.
+    return order_range(read_table(spark, root, "tick_lines"), "seq")
+
+
 def _classified(spark: SparkSession, root: str) -> DataFrame:
-    return lateness.classify(_ticks(spark, root), "seq", "event_ms", WINDOW_MS, DELAY_MS, LATENESS_MS)
+    return lateness.classify(_ticks(spark, root), "seq", "event_ms", WINDOW_MS, DELAY_MS, LATENESS_MS,
+                             bounds=_bounds(spark, root))
 
 
 def watermark_trace(spark: SparkSession, root: str) -> DataFrame:
     """Per valid tick: event time, largest event time so far (at least 0) and
     the bounded-disorder watermark."""
-    traced = lateness.running_max_trace(_ticks(spark, root), "seq", "event_ms", DELAY_MS)
+    traced = lateness.running_max_trace(_ticks(spark, root), "seq", "event_ms", DELAY_MS,
+                                        bounds=_bounds(spark, root))
     return traced.select("seq", "key", "event_ms", "max_ms", "watermark_ms")
 
 
 def event_time_window_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per key and 3 s window: count, earliest and latest event time of the
     on-time rows (no allowed lateness)."""
-    classified = lateness.classify(_ticks(spark, root), "seq", "event_ms", WINDOW_MS, DELAY_MS, 0)
+    classified = lateness.classify(_ticks(spark, root), "seq", "event_ms", WINDOW_MS, DELAY_MS, 0,
+                                   bounds=_bounds(spark, root))
     return lateness.window_summary(classified, ["key"], "event_ms")
 
 
