@@ -11,13 +11,15 @@ Work folders are fresh folders under the shared checkpoint root.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.aggregates import latest_per_key
 from tidepool.operators.prefix import running
 from tidepool.plans import access_logs, visits
-from tidepool.session import ensure_utc, work_dir
+from tidepool.session import ensure_utc, shuffle_partitions, work_dir
 from tidepool.sources.tables import read_table
 from tidepool.streaming.batches import path_exists, write_batch_once
 from tidepool.streaming.dedupe import FirstDeliveryBatches, first_delivery_aggregate
@@ -73,6 +75,18 @@ def _prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+def _stateful(job):
+    """Start the job's streaming queries with one state partition per core
+    (a query keeps the partition count of its first start)."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
+        with shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+            return job(spark, root, *args, **kwargs)
+
+    return run
+
+
 def _split_replay(df: DataFrame, seq: str, folder: str, halves: bool) -> tuple[DataFrame, DataFrame | None]:
     """Rows for the first phase and (when ``halves``) for the second."""
     if not halves:
@@ -96,6 +110,7 @@ def _run_phases(df: DataFrame, seq: str, src: str, start_query, chunks: int = RE
         run_to_end(start_query())
 
 
+@_stateful
 def replay_stream_in_order(spark: SparkSession, root: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
     """The readings replayed as a stream in ``seq`` order over several
     micro-batches, each row tagged with its micro-batch number."""
@@ -112,6 +127,7 @@ def replay_stream_in_order(spark: SparkSession, root: str, chunks: int = REPLAY_
     return spark.read.parquet(f"{base}/out").select("seq", "meter_id", "channel", "v", "read_at", "batch_no")
 
 
+@_stateful
 def stream_running_sum_resume(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Running sum per meter as a stateful stream that is stopped halfway and
     restarted from its checkpoint."""
@@ -129,6 +145,7 @@ def stream_running_sum_resume(spark: SparkSession, root: str, chunks: int = RESU
     return spark.read.parquet(f"{base}/out").select("seq", "meter_id", "v", "running_sum")
 
 
+@_stateful
 def stream_word_count_windows(spark: SparkSession, root: str, size: str = "5 seconds",
                               chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Word counts per tumbling window of the write clock over the corpus
@@ -181,6 +198,7 @@ def start_sharded_text_sink(stream: DataFrame, target: str, checkpoint: str, ove
     return stream.writeStream.foreachBatch(ShardedTextSink(target)).option("checkpointLocation", checkpoint)
 
 
+@_stateful
 def stream_sharded_text_sink(spark: SparkSession, root: str, shards: int = 8,
                              chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Tag lines streamed into one text output per shard (``seq % shards``),
@@ -196,6 +214,7 @@ def stream_sharded_text_sink(spark: SparkSession, root: str, shards: int = 8,
     return back.select(F.col("shard").cast("int").alias("shard"), F.col("value").alias("line"))
 
 
+@_stateful
 def dedupe_redelivered_stream(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """The access-log stream without redeliveries: each non-empty payload once,
     at its first delivery; the dedupe state survives a stop and restart."""
@@ -217,6 +236,7 @@ def dedupe_redelivered_stream(spark: SparkSession, root: str, chunks: int = RESU
     return spark.read.parquet(f"{base}/out").select("msg_id", "line")
 
 
+@_stateful
 def access_log_ingest(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Consume the access-log topic: validate and type each message,
     quarantine invalid ones with their reason, drop redeliveries and write a
@@ -254,6 +274,7 @@ def access_log_ingest(spark: SparkSession, root: str, chunks: int = RESUME_CHUNK
     return spark.read.parquet(table).select("msg_id", "received_at", *access_logs.RECORD_COLUMNS)
 
 
+@_stateful
 def stream_traffic_per_minute(spark: SparkSession, root: str, delay_minutes: int = 10,
                               chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Traffic per domain and level in 1-minute event-time windows with a
@@ -307,6 +328,7 @@ def stream_traffic_per_minute(spark: SparkSession, root: str, delay_minutes: int
         F.sum("requests").alias("requests"), F.sum("total_traffic").alias("total_traffic"))
 
 
+@_stateful
 def shopping_time_windows_stream(spark: SparkSession, root: str, size: str = "5 seconds",
                                  chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Both visit files read as two streams and merged into one (no order
@@ -343,6 +365,7 @@ def shopping_time_windows_stream(spark: SparkSession, root: str, size: str = "5
         F.max_by("total_amount", "batch").alias("total_amount"))
 
 
+@_stateful
 def profile_current_upsert_stream(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Profile changes streamed in ``seq`` order and upserted into a table
     keyed by name (last write wins), invalid lines quarantined; stopped
@@ -375,6 +398,7 @@ def profile_current_upsert_stream(spark: SparkSession, root: str, chunks: int =
         "name", "job", F.col("seq").alias("updated_seq"))
 
 
+@_stateful
 def enrich_visits_keyed_text_stream(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Visits and profile changes replayed as one stream in their shared
     arrival order; each visit is keyed by name and joined to the profile

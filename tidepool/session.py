@@ -13,6 +13,8 @@ session-level state it relies on is:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,17 @@ def work_dir(spark: SparkSession, label: str) -> str:
 
 def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Run a block with ``spark.sql.shuffle.partitions = n`` and restore the
+    previous value afterwards.  A streaming query fixes its state partitions
+    from this setting at its first start, so stateful jobs start inside this
+    block with one partition per core of the cluster."""
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
