@@ -1,11 +1,13 @@
 """Replaying a finite table as a stream in arrival order.
 
-The table is range partitioned on ``seq`` and written as Parquet, one file
-per range.  File modification times are then set to rise with the range
-index (a metadata call per file, no data moves through the driver), so
-Spark's file stream source, which takes the oldest files first, delivers the
-ranges in ``seq`` order: with ``files_per_batch=1`` every micro-batch is one
-range and ``seq`` rises from batch to batch.
+The table is range partitioned on ``seq`` into ``chunks x files_per_batch``
+ranges, written in parallel as Parquet, one file per range.  File
+modification times are then set to rise with the range index (a metadata
+call per file, no data moves through the driver), so Spark's file stream
+source, which takes the oldest files first, delivers the ranges in ``seq``
+order: with ``maxFilesPerTrigger = files_per_batch`` each micro-batch reads
+``files_per_batch`` consecutive ranges in parallel, and ``seq`` rises from
+batch to batch.
 
 ``write_chunks`` can be called again with later rows into the same folder to
 model input that keeps arriving (for instance after a stop).
@@ -28,17 +30,22 @@ def _hadoop_files(spark: SparkSession, folder: str):
     return fs, files
 
 
-def write_chunks(df: DataFrame, seq: str, folder: str, chunks: int, start_ms: int | None = None) -> int:
-    """Write ``df`` under ``folder`` as ``chunks`` files of contiguous ``seq``
+def write_chunks(df: DataFrame, seq: str, folder: str, chunks: int, start_ms: int | None = None,
+                 files_per_batch: int | None = None) -> int:
+    """Write ``df`` under ``folder`` as about ``chunks`` micro-batches of
+    ``files_per_batch`` files (default: one per core) of contiguous ``seq``
     ranges with rising modification times; returns the last time used."""
     spark = df.sparkSession
+    per_batch = files_per_batch or spark.sparkContext.defaultParallelism
     staging = f"{folder}/_staging-{int(time.time() * 1000)}"
-    df.repartitionByRange(chunks, seq).sortWithinPartitions(seq).write.parquet(staging)
+    df.repartitionByRange(chunks * per_batch, seq).sortWithinPartitions(seq).write.parquet(staging)
     fs, files = _hadoop_files(spark, staging)
     files.sort(key=lambda p: p.getName())
     base = start_ms if start_ms is not None else int(time.time() * 1000)
     jvm = spark.sparkContext._jvm
     t = base
+    # One distinct, rising time per file: any oldest-first selection of files
+    # then follows seq order, even where a range came out empty.
     for i, src in enumerate(files):
         dst = jvm.org.apache.hadoop.fs.Path(f"{folder}/{src.getName()}")
         fs.rename(src, dst)
@@ -47,9 +54,11 @@ def write_chunks(df: DataFrame, seq: str, folder: str, chunks: int, start_ms: in
     return t
 
 
-def replay_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The replay folder as a streaming frame, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def replay_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """The replay folder as a streaming frame, oldest file first,
+    ``files_per_batch`` files (default: one per core) per micro-batch."""
+    per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
             .option("pathGlobFilter", "*.parquet").parquet(folder))
 
 
