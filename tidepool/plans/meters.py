@@ -14,7 +14,7 @@ from tidepool.operators import aggregates as agg
 from tidepool.operators import routing
 from tidepool.operators import sequences as seqops
 from tidepool.operators.joins import lookup_by_position
-from tidepool.session import ensure_utc
+from tidepool.session import ensure_utc, work_dir
 from tidepool.sources.tables import read_table
 
 _READINGS = "SELECT * FROM meter_readings WHERE v IS NOT NULL"
@@ -153,9 +153,13 @@ def reading_routes(readings: DataFrame) -> dict[str, DataFrame]:
 
 
 def side_output_routes(spark: SparkSession, root: str) -> DataFrame:
-    """All routes of :func:`reading_routes` in one table, tagged by route."""
+    """Each route of :func:`reading_routes` delivered as its own output
+    folder, then all routes read back as one table tagged by route."""
     readings = _valued(spark, root).select("seq", "v")
-    outs = reading_routes(readings)
+    base = work_dir(spark, "routes")
+    for name, out in reading_routes(readings).items():
+        out.write.mode("errorifexists").parquet(f"{base}/{name}")
+    outs = {name: spark.read.parquet(f"{base}/{name}") for name in ("main", "not_div5", "div5")}
     main = outs["main"].select("seq", F.lit("main").alias("route"), "v", F.lit(None).cast("string").alias("text"))
     nd5 = outs["not_div5"].select("seq", F.lit("not_div5").alias("route"), "v",
                                   F.lit(None).cast("string").alias("text"))

@@ -15,7 +15,7 @@ from tidepool.functions.parse import parse_tick_line
 from tidepool.operators import lateness
 from tidepool.operators.prefix import order_range
 from tidepool.plans.sql_snippets import SIGNED_INT_RE, jvm_split_sql
-from tidepool.session import ensure_utc
+from tidepool.session import ensure_utc, work_dir
 from tidepool.sources.tables import read_table
 
 WINDOW_MS = 3000
@@ -119,8 +119,12 @@ def late_window_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def late_window_firings(spark: SparkSession, root: str) -> DataFrame:
-    """Every firing of the 3 s windows with 10 s disorder and 2 s lateness."""
-    return late_window_outputs(spark, root)["firings"]
+    """Every firing of the 3 s windows with 10 s disorder and 2 s lateness;
+    the too-late rows are written to their own output folder (a fresh folder
+    under the checkpoint root) as the job runs."""
+    outs = late_window_outputs(spark, root)
+    outs["late"].write.mode("errorifexists").parquet(work_dir(spark, "late-ticks"))
+    return outs["firings"]
 
 
 def late_rows_side_output(spark: SparkSession, root: str) -> DataFrame:
