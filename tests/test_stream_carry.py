@@ -52,3 +52,18 @@ def test_lateness_stream_equals_batch(spark, odd_dir):
     got = lateness.late_firings(handler.classified(spark), ["key"], "seq", "event_ms")["firings"]
     want = ticks.late_window_outputs(spark, odd_dir)["firings"]
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_early_fire_stream_equals_batch(spark, odd_dir):
+    from tidepool.operators.sequences import early_fire_windows
+    from tidepool.streaming.carry import EarlyFireBatches
+
+    base = tempfile.mkdtemp(prefix="run-early-", dir="/tmp")
+    df = (spark.read.parquet(f"{odd_dir}/meter_readings.parquet").where("v IS NOT NULL")
+          .select("seq", "meter_id", "v", "read_at"))
+    handler = EarlyFireBatches(os.path.join(base, "state"), "meter_id", "seq", "read_at", "v",
+                               "1 minute", 10, delay_s=60)
+    _replay_twice(spark, df, "seq", handler, base)
+    got = handler.firings(spark)
+    want = early_fire_windows(df, ["meter_id"], "seq", "read_at", "v", "1 minute", 10)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0

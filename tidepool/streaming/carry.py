@@ -106,3 +106,85 @@ class LatenessBatches:
     def classified(self, spark) -> DataFrame:
         """All rows classified so far."""
         return spark.read.parquet(f"{self.folder}/classified").drop("batch")
+
+
+class EarlyFireBatches:
+    """Tumbling windows per key that fire after every ``every``-th row (rows
+    counted in ``seq`` order, contents kept) and finally once the carried
+    watermark -- the largest ``time`` seen minus ``delay_s`` -- passes the
+    window end.  Open windows' (rows_seen, v_sum) are carried per batch;
+    :meth:`flush` emits the final firings of windows still open when a
+    bounded input ends.  Output rows: keys, window_start, rows_seen, v_sum,
+    is_final."""
+
+    def __init__(self, folder: str, key: str, seq: str, time: str, value: str, size: str = "1 minute",
+                 every: int = 10, delay_s: int = 0):
+        self.folder, self.key, self.seq, self.time, self.value = folder, key, seq, time, value
+        self.size, self.every, self.delay_s = size, every, delay_s
+
+    def _open(self, spark, previous: dict | None) -> DataFrame | None:
+        if previous is None or previous.get("open") is None:
+            return None
+        return spark.read.parquet(f"{self.folder}/open/batch={previous['open']}").drop("batch")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        store = CarryStore(spark, f"{self.folder}/carry")
+        previous = store.get_before(batch_id)
+        wkeys = [self.key, "window_start"]
+        rows = batch.select(self.key, self.seq, self.value, self.time,
+                            F.window(self.time, self.size).alias("_w")).select(
+            self.key, self.seq, self.value, self.time, F.col("_w.start").alias("window_start"),
+            F.col("_w.end").alias("window_end")).persist()
+        try:
+            opened = self._open(spark, previous)
+            base = opened.select(*wkeys, F.col("rows_seen").alias("_r0"), F.col("v_sum").alias("_s0")) \
+                if opened is not None else None
+            counted = running(rows, self.seq, {"_rn": ("count", F.lit(1)), "_cs": ("sum", F.col(self.value))},
+                              keys=wkeys)
+            if base is not None:
+                counted = counted.join(base, wkeys, "left")
+            else:
+                counted = counted.withColumns({"_r0": F.lit(None).cast("long"), "_s0": F.lit(None).cast("long")})
+            seen = F.coalesce("_r0", F.lit(0)) + F.col("_rn")
+            total = F.coalesce("_s0", F.lit(0)) + F.col("_cs")
+            early = counted.where(seen % self.every == 0).select(
+                *wkeys, seen.alias("rows_seen"), total.alias("v_sum"), F.lit(False).alias("is_final"))
+            batch_agg = rows.groupBy(*wkeys, "window_end").agg(F.count(F.lit(1)).alias("rows_seen"),
+                                                               F.sum(self.value).alias("v_sum"))
+            merged = batch_agg
+            if opened is not None:
+                merged = opened.unionByName(batch_agg).groupBy(*wkeys, "window_end").agg(
+                    F.sum("rows_seen").alias("rows_seen"), F.sum("v_sum").alias("v_sum"))
+            top = rows.agg(F.max(F.unix_micros(self.time))).first()[0]
+            prior = (previous or {}).get("max_time_us")
+            known = [x for x in (prior, top) if x is not None]
+            best = max(known) if known else None
+            if best is not None:
+                mark = F.timestamp_micros(F.lit(best - self.delay_s * 1_000_000))
+                closed = F.col("window_end") <= mark
+            else:
+                closed = F.lit(False)
+            merged = merged.persist()
+            finals = merged.where(closed).select(*wkeys, "rows_seen", "v_sum", F.lit(True).alias("is_final"))
+            write_batch_once(early.unionByName(finals), f"{self.folder}/out", batch_id)
+            write_batch_once(merged.where(~closed), f"{self.folder}/open", batch_id)
+            store.put(batch_id, {"max_time_us": best, "open": batch_id})
+            merged.unpersist()
+        finally:
+            rows.unpersist()
+
+    def flush(self, spark) -> DataFrame:
+        """Final firings of the windows still open (end of a bounded input)."""
+        store = CarryStore(spark, f"{self.folder}/carry")
+        previous = store.get_before(1 << 62)
+        opened = self._open(spark, previous)
+        if opened is None:
+            return spark.createDataFrame([], f"{self.key} long, window_start timestamp, rows_seen long, "
+                                             "v_sum long, is_final boolean")
+        return opened.select(self.key, "window_start", "rows_seen", "v_sum", F.lit(True).alias("is_final"))
+
+    def firings(self, spark) -> DataFrame:
+        """Every firing written so far plus the flushed finals."""
+        out = spark.read.parquet(f"{self.folder}/out").drop("batch")
+        return out.unionByName(self.flush(spark))
