@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be replicated to every task.
-DEFAULT_REPLICATE_MAX_ROWS = 2_000_000
+DEFAULT_REPLICATE_MAX_ROWS = 1_000_000
 
 
 def small_enough(df: DataFrame, max_rows: int) -> bool:
