@@ -97,3 +97,31 @@ def test_enrich_latest(spark, events, buckets):
         elif f"u{k}" in current:
             want.append((i, f"u{k}", x, current[f"u{k}"]))
     assert got == sorted(want)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(times=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 400)), min_size=1, max_size=40),
+       bucket=st.integers(5, 60))
+def test_sessionize(spark, times, bucket):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tidepool.operators.sessions import sessionize
+
+    base = dt.datetime(2026, 3, 2)
+    rows = [(f"ip{k}", base + dt.timedelta(seconds=s), 1) for k, s in times]
+    df = spark.createDataFrame(rows, "ip string, t timestamp, n long")
+    got = sorted(tuple(r) for r in sessionize(df, ["ip"], "t", 30, {"total": F.col("n")}, "requests",
+                                              bucket_seconds=bucket).collect())
+    want = []
+    for ip in sorted({k for k, _, _ in rows}):
+        ts = sorted(t for k, t, _ in rows if k == ip)
+        start, last, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if (t - last).total_seconds() > 30:
+                want.append((ip, start, last + dt.timedelta(seconds=30), n, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.append((ip, start, last + dt.timedelta(seconds=30), n, n))
+    assert got == sorted(want)

@@ -22,6 +22,7 @@ from tidepool.functions.parse import (
     with_access_record,
 )
 from tidepool.operators.joins import replicated_join
+from tidepool.operators.sessions import sessionize
 from tidepool.session import ensure_utc
 from tidepool.sources.tables import read_table
 
@@ -253,14 +254,14 @@ def approx_traffic_quantiles(spark: SparkSession, root: str, accuracy: int = 100
         "domain", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"))
 
 
-def client_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
-    """Sessions of requests per client IP, closed by ``gap`` without events;
-    events exactly ``gap`` apart stay in one session."""
+def client_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions of requests per client IP, closed by ``gap_seconds`` without
+    events; events exactly that far apart stay in one session.  Built in two
+    passes (per IP and hour, then per IP over the hourly pieces), so one busy
+    IP does not have to be sorted in a single task."""
     valid = valid_access(_access(spark, root, "line")).select("ip", "event_time", "traffic")
-    agg = valid.groupBy("ip", F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("traffic").alias("total_traffic"))
-    return agg.select("ip", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                      "requests", "total_traffic")
+    return sessionize(valid, ["ip"], "event_time", gap_seconds,
+                      {"total_traffic": F.col("traffic")}, count="requests")
 
 
 def count_observed_rows(spark: SparkSession, root: str) -> DataFrame:
