@@ -20,6 +20,7 @@ CASES = [
     (st.shopping_time_windows_stream, st.SHOPPING_TIME_WINDOWS_STREAM_SQL),
     (st.profile_current_upsert_stream, st.PROFILE_CURRENT_UPSERT_STREAM_SQL),
     (st.enrich_visits_keyed_text_stream, st.ENRICH_VISITS_KEYED_TEXT_STREAM_SQL),
+    (st.persons_to_table_stream, st.PERSONS_TO_TABLE_STREAM_SQL),
 ]
 
 
@@ -45,7 +46,8 @@ def test_replay_batches_rise_with_seq(spark, sf_small):
     (st.dedupe_redelivered_stream, st.DEDUPE_REDELIVERED_STREAM_SQL),
     (st.stream_traffic_per_minute, st.STREAM_TRAFFIC_PER_MINUTE_SQL),
     (st.enrich_visits_keyed_text_stream, st.ENRICH_VISITS_KEYED_TEXT_STREAM_SQL),
-], ids=["running_sum", "dedupe", "traffic_per_minute", "enrich"])
+    (st.persons_to_table_stream, st.PERSONS_TO_TABLE_STREAM_SQL),
+], ids=["running_sum", "dedupe", "traffic_per_minute", "enrich", "persons"])
 def test_many_batches_per_run(spark, odd_dir, job, sql):
     # Several micro-batches on each side of the restart exercise the values
     # carried from batch to batch, not only across the restart.

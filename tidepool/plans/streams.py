@@ -60,6 +60,13 @@ PROFILE_CURRENT_UPSERT_STREAM_SQL = visits.PROFILE_CURRENT_UPSERT_SQL
 
 ENRICH_VISITS_KEYED_TEXT_STREAM_SQL = visits.ENRICH_VISITS_KEYED_TEXT_SQL
 
+PERSONS_TO_TABLE_STREAM_SQL = """
+SELECT seq, TRY_CAST(f[1] AS INTEGER) AS id, f[2] AS name, TRY_CAST(f[3] AS INTEGER) AS age
+FROM (SELECT seq, string_split(line, ',') AS f FROM person_lines)
+WHERE len(f) >= 3 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+"""
+
 STREAM_TRAFFIC_PER_MINUTE_SQL = f"""
 WITH f AS ({access_logs.FIRST_DELIVERY_SQL}),
 c AS (SELECT *, max(event_time) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m,
@@ -428,3 +435,48 @@ def enrich_visits_keyed_text_stream(spark: SparkSession, root: str, chunks: int
 
     _run_phases(both, "seq", f"{base}/src", start, chunks)
     return spark.read.parquet(f"{base}/out").select("seq", "text")
+
+
+@_stateful
+def persons_to_table_stream(spark: SparkSession, root: str, jdbc_url: str | None = None,
+                            jdbc_table: str = "persons", jdbc_properties: dict | None = None,
+                            chunks: int = RESUME_CHUNKS) -> DataFrame:
+    """Person socket lines streamed into a relational table, appended without
+    upsert, invalid lines quarantined, stopped halfway and resumed.
+
+    With ``jdbc_url`` the rows go to that database through
+    :class:`tidepool.sinks.external.JdbcBatchAppender` (a retried batch first
+    deletes its own rows).  Without it, the table is a Parquet folder written
+    per batch id under the checkpoint root, with the same once-only rule,
+    and the rows are read back from it.
+    """
+    from tidepool.plans.sockets import parsed_persons
+    from tidepool.sinks.external import JdbcBatchAppender
+
+    _prepare(spark)
+    base = work_dir(spark, "persons")
+    lines = read_table(spark, root, "person_lines").select("seq", "line")
+    appender = JdbcBatchAppender(jdbc_url, jdbc_table, jdbc_properties) if jdbc_url else None
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = parsed_persons(batch).persist()
+        try:
+            write_batch_once(parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason"),
+                             f"{base}/quarantine", batch_id)
+            rows = parsed.where(F.col("reason").isNull()).select("seq", "id", "name", "age")
+            if appender is not None:
+                appender(rows, batch_id)
+            else:
+                write_batch_once(rows, f"{base}/table", batch_id)
+        finally:
+            parsed.unpersist()
+
+    def start():
+        return (replay_stream(spark, f"{base}/src", lines.schema).writeStream.foreachBatch(sink)
+                .option("checkpointLocation", f"{base}/ckpt"))
+
+    _run_phases(lines, "seq", f"{base}/src", start, chunks)
+    if appender is not None:
+        return spark.read.jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {}).select(
+            "seq", "id", "name", "age")
+    return spark.read.parquet(f"{base}/table").select("seq", "id", "name", "age")
