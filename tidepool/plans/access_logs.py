@@ -306,9 +306,16 @@ def typed_access_rows(spark: SparkSession, root: str) -> DataFrame:
     return valid_access(firsts).select("msg_id", "received_at", *RECORD_COLUMNS)
 
 
-def access_log_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Messages rendered from the typed rows, ready for ``publish_to_topic``."""
-    return render_access_message(typed_access_rows(spark, root))
+def access_log_publish(spark: SparkSession, root: str, bootstrap_servers: str | None = None,
+                       topic: str = "access-log") -> DataFrame:
+    """Keyless messages rendered from the typed rows; with
+    ``bootstrap_servers`` they are also published to ``topic``."""
+    messages = render_access_message(typed_access_rows(spark, root))
+    if bootstrap_servers:
+        from tidepool.sinks.external import publish_to_topic
+
+        publish_to_topic(messages, bootstrap_servers, topic)
+    return messages
 
 
 TRAFFIC_PER_REGION_VENDOR_HOUR_SQL = f"""
