@@ -47,23 +47,34 @@ def test_generations_match_sequential_model(spark):
     assert got == want
 
 
-class FakeSetClient:
-    """In-memory stand-in for a set store client, made up for the test."""
-    store: dict = {}
-    expiry: dict = {}
+class FileSetClient:
+    """Set-store client made up for the test: it appends every call to a
+    log file, so the calls made on the executors can be checked here."""
+
+    def __init__(self, log_path):
+        self.log_path = log_path
+
+    def _log(self, *entry):
+        with open(self.log_path, "a", encoding="utf-8") as f:
+            f.write("\t".join(str(x) for x in entry) + "\n")
 
     def sadd(self, key, *members):
-        self.store.setdefault(key, set()).update(members)
+        for m in members:
+            self._log("sadd", key, m)
 
     def expire(self, key, seconds, nx=False):
-        if nx and key in self.expiry:
-            return
-        self.expiry[key] = seconds
+        self._log("expire", key, seconds, nx)
 
 
 def test_expiring_set_sink(spark):
+    import functools
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-setstore-", dir="/tmp")
+    log = os.path.join(folder, "calls.log")
     df = spark.createDataFrame([("a",), ("b",), ("a",)], "member string").repartition(3)
-    write_expiring_set(df, "tags", 3600, FakeSetClient)
-    # foreachPartition runs in Python workers, so the fake's state stays there;
-    # the call completing without error is what this checks locally.
-    assert df.count() == 3
+    write_expiring_set(df, "tags", 3600, functools.partial(FileSetClient, log))
+    calls = [line.rstrip("\n").split("\t") for line in open(log, encoding="utf-8")]
+    assert sorted(c[2] for c in calls if c[0] == "sadd") == ["a", "b"]
+    assert calls and all(c == ["expire", "tags", "3600", "True"] for c in calls if c[0] == "expire")

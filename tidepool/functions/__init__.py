@@ -1,0 +1 @@
+"""Column expressions: JVM-style splitting, strict number parsing and line parsers."""

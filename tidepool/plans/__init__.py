@@ -1,0 +1 @@
+"""Complete jobs, one function of (spark, table_folder) each, with DuckDB reference SQL."""
