@@ -120,10 +120,17 @@ def late_window_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def late_window_firings(spark: SparkSession, root: str) -> DataFrame:
     """Every firing of the 3 s windows with 10 s disorder and 2 s lateness;
-    the too-late rows are written to their own output folder (a fresh folder
-    under the checkpoint root) as the job runs."""
-    outs = late_window_outputs(spark, root)
-    outs["late"].write.mode("errorifexists").parquet(work_dir(spark, "late-ticks"))
+    the too-late rows are written to their own output folder as the job runs.
+
+    The classified rows are written once to a fresh folder under the
+    checkpoint root and both outputs are read from there, so the parse and
+    the watermark scan run once (and a lost executor does not repeat them).
+    """
+    base = work_dir(spark, "late-ticks")
+    _classified(spark, root).write.mode("errorifexists").parquet(f"{base}/classified")
+    classified = spark.read.parquet(f"{base}/classified")
+    outs = lateness.late_firings(classified, ["key"], "seq", "event_ms")
+    outs["late"].select("seq", "key", "event_ms").write.mode("errorifexists").parquet(f"{base}/late")
     return outs["firings"]
 
 
