@@ -67,3 +67,16 @@ def test_early_fire_stream_equals_batch(spark, odd_dir):
     got = handler.firings(spark)
     want = early_fire_windows(df, ["meter_id"], "seq", "read_at", "v", "1 minute", 10)
     assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_expiring_set_stream_equals_batch(spark, odd_dir):
+    from tidepool.plans.sockets import set_members
+    from tidepool.streaming.carry import ExpiringSetBatches
+
+    base = tempfile.mkdtemp(prefix="run-set-", dir="/tmp")
+    df = spark.read.parquet(f"{odd_dir}/tag_lines.parquet").select("seq", "sent_at", "line")
+    handler = ExpiringSetBatches(os.path.join(base, "state"))
+    _replay_twice(spark, df, "seq", handler, base)
+    got = spark.read.parquet(os.path.join(base, "state", "out")).drop("batch").distinct()
+    want = set_members(df)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0

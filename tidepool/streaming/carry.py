@@ -10,6 +10,10 @@ same carried values and rewrites the same outputs.
 * :class:`LatenessBatches` -- per-record lateness classes with the largest
   event time carried across batches; window firings are assembled from the
   classified rows with :func:`tidepool.operators.lateness.late_firings`.
+* :class:`EarlyFireBatches` -- windows firing every n rows and finally when
+  the carried watermark passes their end.
+* :class:`ExpiringSetBatches` -- generations of a set whose expiry is fixed
+  at its first write, with the open generation carried.
 """
 
 from __future__ import annotations
@@ -188,3 +192,59 @@ class EarlyFireBatches:
         """Every firing written so far plus the flushed finals."""
         out = spark.read.parquet(f"{self.folder}/out").drop("batch")
         return out.unionByName(self.flush(spark))
+
+
+class ExpiringSetBatches:
+    """Members written to one expiring set, generation by generation, over a
+    stream of (time, line) rows whose time rises from batch to batch.
+
+    The open generation (start, expiry) is carried per batch: rows before the
+    carried expiry join it; the rest start new generations, found with the
+    same pointer-doubling chain as the batch form.  Each batch writes its
+    (generation_start, expires_at, member) rows once; with ``client_factory``
+    the members also go to the live store (see
+    :func:`tidepool.sinks.external.write_expiring_set`).  A member written in
+    several batches of one generation appears once per batch; read the
+    output with ``distinct`` (a set store keeps it once anyway).
+    """
+
+    def __init__(self, folder: str, time: str = "sent_at", line: str = "line", ttl_seconds: int = 3600,
+                 set_key: str = "tags", client_factory=None):
+        self.folder, self.time, self.line, self.ttl = folder, time, line, ttl_seconds
+        self.set_key, self.client_factory = set_key, client_factory
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from tidepool.functions.text import is_blank, jvm_split
+        from tidepool.operators.expiry import assign_generation, generation_starts
+        from tidepool.sinks.external import write_expiring_set
+
+        spark = batch.sparkSession
+        store = CarryStore(spark, f"{self.folder}/carry")
+        previous = store.get_before(batch_id)
+        open_start = (previous or {}).get("start_us")
+        ttl_us = self.ttl * 1_000_000
+        tokens = (batch.where(~is_blank(self.line))
+                  .select(F.unix_micros(F.col(self.time)).alias("_t"),
+                          F.explode(jvm_split(self.line, ",")).alias("member"))).persist()
+        try:
+            if open_start is not None:
+                inside = tokens.where(F.col("_t") < F.lit(open_start + ttl_us)).withColumn(
+                    "generation_start", F.lit(open_start).cast("long"))
+                rest = tokens.where(F.col("_t") >= F.lit(open_start + ttl_us))
+            else:
+                inside, rest = None, tokens
+            starts = generation_starts(rest.select(F.col("_t").alias("t")), self.ttl)
+            assigned = assign_generation(rest, "_t", starts, self.ttl)
+            if inside is not None:
+                assigned = inside.unionByName(assigned.select(*inside.columns))
+            members = (assigned.select(F.timestamp_micros("generation_start").alias("generation_start"), "member")
+                       .distinct()
+                       .withColumn("expires_at", F.col("generation_start") + F.make_interval(secs=F.lit(self.ttl))))
+            write_batch_once(members.select("generation_start", "expires_at", "member"), f"{self.folder}/out",
+                             batch_id)
+            if self.client_factory is not None:
+                write_expiring_set(members, self.set_key, self.ttl, self.client_factory)
+            newest = starts.agg(F.max("generation_start")).first()[0]
+            store.put(batch_id, {"start_us": newest if newest is not None else open_start})
+        finally:
+            tokens.unpersist()
