@@ -117,3 +117,26 @@ def test_native_event_windows(spark):
     got = spark.read.parquet(os.path.join(base, "out")).collect()
     # Append mode emits the windows the watermark has passed: all but the last.
     assert sorted(r["n"] for r in got) == [5, 5, 5][: len(got)] and len(got) >= 2
+
+
+def test_console_sink_labels_rows(spark):
+    from tidepool.sinks.console import console_sink
+
+    base = tempfile.mkdtemp(prefix="run-console-", dir="/tmp")
+    rows = spark.createDataFrame([(0, 10), (1, 11)], "seq long, v long")
+    write_chunks(rows, "seq", os.path.join(base, "src"), 1, files_per_batch=1)
+    stream = replay_stream(spark, os.path.join(base, "src"), rows.schema)
+    writer = console_sink(stream, "even").option("checkpointLocation", os.path.join(base, "ckpt"))
+    query = run_to_end(writer)
+    # The console prints in the JVM; the progress shows both rows went through.
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+
+
+def test_text_stream_reads_new_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-textstream-", dir="/tmp")
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("x\n\ny\n")
+    out = tempfile.mkdtemp(prefix="run-textstream-out-", dir="/tmp")
+    run_to_end(src.text_stream(spark, folder).writeStream.format("parquet").option("path", out)
+               .option("checkpointLocation", out + "-ckpt"))
+    assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == ["", "x", "y"]
