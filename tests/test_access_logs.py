@@ -102,3 +102,9 @@ def test_rebalance_even(spark, sf_small):
 def test_reports_match_duckdb(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert assert_same(job(spark, root), root, sql) >= 0
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_session_traffic_per_domain(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert assert_same(al.session_traffic_per_domain(spark, root), root, al.SESSION_TRAFFIC_PER_DOMAIN_SQL) > 0

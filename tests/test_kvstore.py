@@ -38,3 +38,9 @@ def test_put_delete_put(spark):
     got = {bytes(r["key"]): (r["found"], r["value"]) for r in
            changelog.multi_get(log.select("key").distinct(), changelog.snapshot(log)).collect()}
     assert got[b"absent"] == (False, None) and got[b"k"][0]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_kv_write_batch_sizes(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert assert_same(kv.kv_write_batch_sizes(spark, root), root, kv.KV_WRITE_BATCH_SIZES_SQL) > 0

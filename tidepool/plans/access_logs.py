@@ -359,3 +359,30 @@ def late_rows_per_domain_hour(spark: SparkSession, root: str, delay_minutes: int
                         (window_end <= F.col("_m") - F.lit(delay_minutes * 60_000_000)))
     return late.groupBy("domain", F.date_trunc("hour", "event_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("late_rows"), F.sum("traffic").alias("late_traffic"))
+
+
+SESSION_TRAFFIC_PER_DOMAIN_SQL = f"""
+WITH v AS (SELECT msg_id, domain, ip, event_time, traffic FROM ({VALID_ACCESS_SQL})),
+m AS (SELECT *, lag(event_time) OVER (PARTITION BY domain, ip ORDER BY event_time, msg_id) AS prev FROM v),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY domain, ip ORDER BY event_time, msg_id ROWS UNBOUNDED PRECEDING) AS sid FROM m),
+per AS (SELECT domain, ip, sid, count(*) AS n, sum(traffic) AS t,
+               date_diff('second', min(event_time), max(event_time)) AS span FROM s GROUP BY domain, ip, sid)
+SELECT domain, count(*)::BIGINT AS sessions, count(DISTINCT ip)::BIGINT AS clients,
+       sum(n)::BIGINT AS requests, sum(t)::BIGINT AS total_traffic, avg(span + 1800)::DOUBLE AS avg_session_seconds
+FROM per GROUP BY domain
+"""
+
+
+def session_traffic_per_domain(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per domain: client sessions (per (domain, ip), closed by a 30-minute
+    gap), distinct clients, requests, traffic and the mean session length
+    (first event to last event plus the gap)."""
+    valid = valid_access(_access(spark, root, "line")).select("domain", "ip", "event_time", "traffic")
+    sessions = sessionize(valid, ["domain", "ip"], "event_time", gap_seconds,
+                          {"total_traffic": F.col("traffic")}, count="requests")
+    seconds = F.unix_seconds("session_end") - F.unix_seconds("session_start")
+    return sessions.groupBy("domain").agg(
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("ip").alias("clients"),
+        F.sum("requests").alias("requests"), F.sum("total_traffic").alias("total_traffic"),
+        F.avg(seconds.cast("double")).alias("avg_session_seconds"))

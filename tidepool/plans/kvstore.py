@@ -74,3 +74,20 @@ def kv_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
     merged = changelog.merge_into_snapshot(stored, ops.where(F.col("seq") > split))
     merged.write.mode("errorifexists").parquet(f"{base}/v1")
     return spark.read.parquet(f"{base}/v1")
+
+
+KV_WRITE_BATCH_SIZES_SQL = """
+SELECT batch_id, count(*)::BIGINT AS puts, count(DISTINCT key)::BIGINT AS keys,
+       sum(octet_length(value))::BIGINT AS value_bytes, min(seq) AS first_seq, max(seq) AS last_seq
+FROM kv_ops WHERE batch_id IS NOT NULL GROUP BY batch_id
+"""
+
+
+def kv_write_batch_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Per write batch of the store's log: puts, distinct keys, bytes of
+    values written and the batch's seq span."""
+    ops = read_table(spark, root, "kv_ops").where(F.col("batch_id").isNotNull())
+    return ops.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("puts"), F.countDistinct("key").alias("keys"),
+        F.sum(F.octet_length("value")).cast("long").alias("value_bytes"),
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
