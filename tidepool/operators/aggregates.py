@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
 def group_sum(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:
     return df.groupBy(*keys).agg(F.sum(value).alias(out or f"sum_{value}"))
 

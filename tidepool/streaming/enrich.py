@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidepool.operators.aggregates import latest_per_key
 from tidepool.operators.enrich import enrich_latest

@@ -18,7 +18,6 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _hadoop_files(spark: SparkSession, folder: str):
@@ -80,7 +79,3 @@ def run_to_end(writer, timeout_s: float = 600.0):
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def with_batch_number(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch.withColumn("batch_no", F.lit(batch_id).cast("long"))
