@@ -108,3 +108,14 @@ def test_reports_match_duckdb(spark, request, which, job, sql):
 def test_session_traffic_per_domain(spark, request, which):
     root = request.getfixturevalue(which)
     assert assert_same(al.session_traffic_per_domain(spark, root), root, al.SESSION_TRAFFIC_PER_DOMAIN_SQL) > 0
+
+
+def test_uniques_exact_vs_approx(spark, sf_mid):
+    exact = _exact(sf_mid, f"""SELECT domain, date_trunc('day', event_time) AS d, count(DISTINCT ip)
+                              FROM ({al.VALID_ACCESS_SQL}) GROUP BY 1, 2""")
+    rows = al.domain_daily_uniques_exact_vs_approx(spark, sf_mid).collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        assert r["exact_ips"] == exact[(r["domain"], r["day_start"])]
+        assert r["relative_error"] == pytest.approx(abs(r["approx_ips"] - r["exact_ips"]) / r["exact_ips"])
+    assert sum(r["relative_error"] <= 0.02 for r in rows) >= 0.95 * len(rows)

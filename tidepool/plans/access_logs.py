@@ -386,3 +386,16 @@ def session_traffic_per_domain(spark: SparkSession, root: str, gap_seconds: int
         F.count(F.lit(1)).alias("sessions"), F.countDistinct("ip").alias("clients"),
         F.sum("requests").alias("requests"), F.sum("total_traffic").alias("total_traffic"),
         F.avg(seconds.cast("double")).alias("avg_session_seconds"))
+
+
+def domain_daily_uniques_exact_vs_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Exact and approximate distinct client IPs per domain and UTC day side
+    by side, with the relative error, to watch the sketch.  The exact count
+    is a two-stage distinct (partial before each shuffle); the estimate is
+    the HyperLogLog++ sketch of :func:`approx_distinct_ips_per_domain_day`."""
+    valid = valid_access(_access(spark, root, "line")).select(
+        "domain", "ip", F.date_trunc("day", "event_time").alias("day_start"))
+    out = valid.groupBy("domain", "day_start").agg(
+        F.countDistinct("ip").alias("exact_ips"), F.approx_count_distinct("ip", rsd).alias("approx_ips"))
+    return out.withColumn("relative_error",
+                          F.abs(F.col("approx_ips") - F.col("exact_ips")).cast("double") / F.col("exact_ips"))
