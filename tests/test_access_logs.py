@@ -119,3 +119,9 @@ def test_uniques_exact_vs_approx(spark, sf_mid):
         assert r["exact_ips"] == exact[(r["domain"], r["day_start"])]
         assert r["relative_error"] == pytest.approx(abs(r["approx_ips"] - r["exact_ips"]) / r["exact_ips"])
     assert sum(r["relative_error"] <= 0.02 for r in rows) >= 0.95 * len(rows)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_ingest_quarantine_reasons(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert assert_same(al.ingest_quarantine_reasons(spark, root), root, al.INGEST_QUARANTINE_REASONS_SQL) > 0

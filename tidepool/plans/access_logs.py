@@ -139,9 +139,11 @@ def valid_access(messages: DataFrame, payload: str = "line") -> DataFrame:
 
 
 def quarantine(messages: DataFrame, payload: str = "line") -> DataFrame:
-    """Invalid messages with the reason they were rejected."""
+    """Invalid messages with the reason they were rejected (and any other
+    columns the messages carry besides the record fields)."""
+    keep = [c for c in messages.columns if c not in (payload, "msg_id")]
     return (with_parsed(messages, payload).where(F.col("reason").isNotNull())
-            .select("msg_id", "reason", F.col(payload).alias("payload")))
+            .select("msg_id", "reason", F.col(payload).alias("payload"), *keep))
 
 
 def first_deliveries(messages: DataFrame, payload: str = "line") -> DataFrame:
@@ -399,3 +401,29 @@ def domain_daily_uniques_exact_vs_approx(spark: SparkSession, root: str, rsd: fl
         F.countDistinct("ip").alias("exact_ips"), F.approx_count_distinct("ip", rsd).alias("approx_ips"))
     return out.withColumn("relative_error",
                           F.abs(F.col("approx_ips") - F.col("exact_ips")).cast("double") / F.col("exact_ips"))
+
+
+INGEST_QUARANTINE_REASONS_SQL = """
+WITH r AS (
+  SELECT received_at, CASE
+      WHEN line IS NULL OR line = '' THEN 'empty_payload'
+      WHEN len(f) <> 7 THEN 'field_count'
+      WHEN list_contains(f, '') THEN 'empty_field'
+      WHEN f[3] NOT IN ('M', 'E') THEN 'bad_level'
+      WHEN NOT regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           OR try_strptime(f[4], '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_time'
+      WHEN NOT regexp_full_match(f[7], '[0-9]+') OR TRY_CAST(f[7] AS BIGINT) IS NULL THEN 'bad_traffic'
+    END AS reason
+  FROM (SELECT *, string_split(regexp_replace(line, chr(9) || '$', ''), chr(9)) AS f FROM access_lines))
+SELECT reason, date_trunc('hour', received_at) AS hour_start, count(*)::BIGINT AS messages
+FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def ingest_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected access-log messages per rejection reason and arrival hour,
+    to track the quality of what the topic delivers."""
+    rejected = quarantine(_access(spark, root, "msg_id", "received_at", "line").withColumnRenamed(
+        "received_at", "_received"))
+    return rejected.groupBy("reason", F.date_trunc("hour", "_received").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"))
