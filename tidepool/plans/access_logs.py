@@ -397,8 +397,13 @@ def domain_daily_uniques_exact_vs_approx(spark: SparkSession, root: str, rsd: fl
     the HyperLogLog++ sketch of :func:`approx_distinct_ips_per_domain_day`."""
     valid = valid_access(_access(spark, root, "line")).select(
         "domain", "ip", F.date_trunc("day", "event_time").alias("day_start"))
-    out = valid.groupBy("domain", "day_start").agg(
-        F.countDistinct("ip").alias("exact_ips"), F.approx_count_distinct("ip", rsd).alias("approx_ips"))
+    # Two aggregates joined on their (small) results: mixing a distinct count
+    # and a sketch in one aggregate makes Spark expand the rows and keep a
+    # sketch buffer per (domain, day, ip) group.
+    keys = ["domain", "day_start"]
+    exact = valid.select(*keys, "ip").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("exact_ips"))
+    approx = valid.groupBy(*keys).agg(F.approx_count_distinct("ip", rsd).alias("approx_ips"))
+    out = exact.join(approx, keys)
     return out.withColumn("relative_error",
                           F.abs(F.col("approx_ips") - F.col("exact_ips")).cast("double") / F.col("exact_ips"))
 
