@@ -25,12 +25,8 @@ from pyspark.sql import functions as F
 
 from tidepool.sources.tables import read_table
 
-_erf = np.frompyfunc(erf, 1, 1)
-
-
-def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    grid = np.linspace(-6, 6, 4097)
-    return np.interp(x, grid, 0.5 + 0.5 * _erf(grid / np.sqrt(2)).astype(float))
+_GRID = np.linspace(-6, 6, 4097)
+_NORMAL_CDF = np.array([0.5 + 0.5 * erf(x / 2 ** 0.5) for x in _GRID])
 
 
 @dataclass(frozen=True)
@@ -69,7 +65,7 @@ class HashTables:
         slots = np.floor(at)
         moves = np.array(list(product((-1, 0, 1), repeat=at.shape[1])))
         edges = np.stack([slots + move - at for move in (-1, 0, 1, 2)]) * (self.width / self.radius)
-        chance = np.diff(_normal_cdf(edges), axis=0)  # of each move, query and function
+        chance = np.diff(np.interp(edges, _GRID, _NORMAL_CDF), axis=0)  # of each move, query and function
         success = np.ones((len(queries), len(moves)))
         for i in range(at.shape[1]):
             success *= chance[moves[:, i] + 1, :, i].T
