@@ -14,9 +14,12 @@ than the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,24 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Counts, most of which are small."""
+    return zstandard.compress(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack_counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text; blocks of texts are the largest thing dealt out."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        texts = [compressor.compress(text or b"") for text in batch.column(1).cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), batch.column(2)],
+                                         ["doc_id", "packed", "block"])
+
+
 def _bounds(parts: int) -> np.ndarray:
     """The first hash of every part of the count tables but the first."""
     return np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
@@ -87,10 +108,11 @@ def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
     corpus_words = size["words"] or 0
     blocks, parts = 1 + (size["bytes"] or 0) // BLOCK_BYTES, 1 + corpus_words // TABLE_NGRAMS
     bounds = _bounds(parts)
-    dealt = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
+    dealt = documents.select("doc_id", "text", block).mapInArrow(_pack_texts, "doc_id long, packed binary, block long")
 
     def block_words(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return word_hashes(texts.column("text").cast(pa.binary()).to_pylist())
+        return word_hashes([zstandard.decompress(packed) for packed in texts.column("packed").to_pylist()])
 
     def ask(key: tuple, texts: pa.Table) -> pa.Table:
         words, counts = block_words(texts)
@@ -98,7 +120,7 @@ def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
         for n in range(1, order + 1):
             grams, times = np.unique(window_hashes(words, counts, n)[0], return_counts=True)
             cuts = np.searchsorted(grams, bounds)
-            rows += [(n, part, key[0].as_py(), _pack(g), t.astype("<u4").tobytes())
+            rows += [(n, part, key[0].as_py(), _pack(g), _pack_counts(t))
                      for part, (g, t) in enumerate(zip(np.split(grams, cuts), np.split(times, cuts), strict=True))]
         return pa.table({name: pa.array(values, kind) for (name, kind), values in zip(
             (("n", pa.int32()), ("part", pa.int32()), ("block", pa.int64()), ("grams", pa.binary()),
@@ -106,12 +128,12 @@ def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
 
     def total(key: tuple, asked: pa.Table) -> pa.Table:
         grams = [_unpack(packed) for packed in asked.column("grams").to_pylist()]
-        times = np.frombuffer(b"".join(asked.column("times").to_pylist()), "<u4")
+        times = np.concatenate([_unpack_counts(packed) for packed in asked.column("times").to_pylist()])
         _, index = np.unique(np.concatenate(grams), return_inverse=True)
-        totals = np.bincount(index, times)[index].astype("<i8") if len(index) else index
+        totals = np.bincount(index, times)[index] if len(index) else index
         answers = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
         return pa.table({"n": asked.column("n"), "part": asked.column("part"), "answer_block": asked.column("block"),
-                         "totals": pa.array([answer.tobytes() for answer in answers], pa.binary())})
+                         "totals": pa.array(map(_pack_counts, answers), pa.binary())})
 
     def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         words, counts = block_words(texts)
@@ -120,7 +142,7 @@ def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
         for n in range(1, order + 1):
             rows = answered.filter(pc.equal(answered.column("n"), n)).column("totals").to_pylist()
             _, index = np.unique(window_hashes(words, counts, n)[0], return_inverse=True)
-            totals.append(np.frombuffer(b"".join(rows), "<i8")[index])
+            totals.append(np.concatenate([_unpack_counts(packed) for packed in rows])[index])
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array(counts, pa.int64()),
                          "log_score": backoff_scores(words, counts, totals, corpus_words)})
 
