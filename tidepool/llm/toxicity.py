@@ -24,6 +24,8 @@ from tidepool.session import work_dir
 from tidepool.sources.tables import read_table
 
 SIZES = (4, 5, 6)
+#: Characters worked on at once; each needs about 100 bytes.
+CHUNK = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -83,7 +85,7 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             done = 0
-            for _, texts in by_size(range(batch.num_rows), batch.column(0).to_pylist()):
+            for _, texts in by_size(range(batch.num_rows), batch.column(0).to_pylist(), CHUNK):
                 toxic, done = labels[done:done + len(texts)], done + len(texts)
                 found = []
                 for hashed, starts, n in gram_windows(texts):
@@ -159,7 +161,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxi
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         rows = texts.where(texts.notna(), None).tolist()
-        parts = [score_texts(part, model) for part, _ in by_size(rows, rows)]
+        parts = [score_texts(part, model) for part, _ in by_size(rows, rows, CHUNK)]
         return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return documents.withColumn(name, score(documents["text"]))
