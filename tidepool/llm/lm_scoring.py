@@ -58,9 +58,15 @@ def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "packed", "block"])
 
 
+def _grams(words: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+    """56-bit hashes of all n-grams.  Even with 10**13 different n-grams in the
+    corpus, only one in several thousand shares its hash with another."""
+    return window_hashes(words, counts, n)[0] >> np.uint64(8)
+
+
 def _bounds(parts: int) -> np.ndarray:
     """The first hash of every part of the count tables but the first."""
-    return np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
+    return np.array([(part << 56) // parts for part in range(1, parts)], np.uint64)
 
 
 def backoff_scores(words: np.ndarray, counts: np.ndarray, totals: list[np.ndarray], corpus_words: int) -> np.ndarray:
@@ -118,7 +124,7 @@ def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
         words, counts = block_words(texts)
         rows = []
         for n in range(1, order + 1):
-            grams, times = np.unique(window_hashes(words, counts, n)[0], return_counts=True)
+            grams, times = np.unique(_grams(words, counts, n), return_counts=True)
             cuts = np.searchsorted(grams, bounds)
             rows += [(n, part, key[0].as_py(), _pack(g), _pack_counts(t))
                      for part, (g, t) in enumerate(zip(np.split(grams, cuts), np.split(times, cuts), strict=True))]
@@ -141,7 +147,7 @@ def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
         totals = []
         for n in range(1, order + 1):
             rows = answered.filter(pc.equal(answered.column("n"), n)).column("totals").to_pylist()
-            _, index = np.unique(window_hashes(words, counts, n)[0], return_inverse=True)
+            _, index = np.unique(_grams(words, counts, n), return_inverse=True)
             totals.append(np.concatenate([_unpack_counts(packed) for packed in rows])[index])
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array(counts, pa.int64()),
                          "log_score": backoff_scores(words, counts, totals, corpus_words)})
