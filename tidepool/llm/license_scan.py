@@ -42,9 +42,8 @@ associated documentation files (the "Software"), to deal in the Software without
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
-_MARKERS = re.compile(r"licen[cs]|redistribut|permission is hereby", re.I)
+_MARKERS = re.compile(r"licen[cs]|redistribut|permission\s+is\s+hereby", re.I)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-_LONGEST = max(len(notice) for _, notice in NOTICES)
 
 
 class Finding(NamedTuple):
@@ -63,13 +62,14 @@ def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
 class LicenseScanner:
     """Finds notices; build one for each task."""
 
-    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES, compared: int = 4, tolerance: float = 0.05):
+    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES, compared: int = 6, tolerance: float = 0.05):
         self.compared, self.tolerance = compared, tolerance
         self.plain = zstandard.ZstdCompressor(level=3)
         self.notices = []
         for name, notice in notices:
             dictionary = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.notices.append((name, _words(notice)[0], zstandard.ZstdCompressor(level=3, dict_data=dictionary)))
+            room = len(notice) + len(notice) // 4 + 20  # for wider spacing
+            self.notices.append((name, _words(notice)[0], room, zstandard.ZstdCompressor(level=3, dict_data=dictionary)))
 
     def _confirm(self, passage: str, notice: list[str]) -> tuple[int, int, int] | None:
         """Where the notice stands in the passage and how many words differ."""
@@ -87,15 +87,15 @@ class LicenseScanner:
         found: list[Finding] = []
         at = 0
         while text and (marker := _MARKERS.search(text, at)):
-            low = max(found[-1].end if found else 0, marker.start() - _LONGEST)
-            passage = text[low:marker.end() + _LONGEST]
-            data = passage.encode("utf-8", "surrogatepass")
-            alone = len(self.plain.compress(data))
-            saved = sorted(((1 - len(compressor.compress(data)) / alone, i)
-                            for i, (_, _, compressor) in enumerate(self.notices)), reverse=True)
+            ranked = []
+            for i, (_, _, length, compressor) in enumerate(self.notices):
+                low = max(found[-1].end if found else 0, marker.start() - length)
+                passage = text[low:marker.end() + length]
+                data = " ".join(passage.split()).encode("utf-8", "surrogatepass")
+                ranked.append((1 - len(compressor.compress(data)) / len(self.plain.compress(data)), i, low, passage))
             best = None
-            for share, i in saved[:self.compared]:
-                name, notice, _ = self.notices[i]
+            for share, i, low, passage in sorted(ranked, reverse=True)[:self.compared]:
+                name, notice, _, _ = self.notices[i]
                 place = self._confirm(passage, notice)
                 if share > 0 and place and place[2] <= self.tolerance * len(notice):
                     size = (len(notice), -place[2])

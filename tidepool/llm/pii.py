@@ -101,9 +101,9 @@ _DIGIT = re.compile("[0-9]")
 def find_personal_data(text: str | None) -> list[Span]:
     """All spans in code points, by start and then by kind; none in a null text.
 
-    Kinds are searched apart, so spans of different kinds may overlap.  Spans
-    of the base kinds that pass their check always stay; other kinds must reach
-    the least score with their context.
+    Base kinds are searched apart, so their spans may overlap, and those that
+    pass their check always stay.  Spans of other kinds must reach the least
+    score with their context and overlap no base span.
     """
     if not text:
         return []
@@ -116,7 +116,8 @@ def find_personal_data(text: str | None) -> list[Span]:
         for start, end in _FINDERS[kind](text):
             near = context.search(text, max(0, start - 40), min(len(text), end + 20))
             score = min(1.0, SCORES[kind] + CONTEXT_BONUS * (near is not None))
-            if kind in BASE_KINDS or score >= LEAST_SCORE:
+            apart = all(end <= span.start or span.end <= start for span in spans)
+            if kind in BASE_KINDS or (score >= LEAST_SCORE and apart):
                 spans.append(Span(kind, start, end, score))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
