@@ -29,7 +29,7 @@ def test_put_delete_put(spark):
     log = spark.createDataFrame(rows, "seq long, op string, key binary, value binary")
     snap = {bytes(r["key"]): bytes(r["value"]) for r in changelog.snapshot(log).collect()}
     assert snap == {b"hello": b"world", b"k": b"again", b"\xff": b"raw"}
-    fwd = [bytes(r["key"]) for r in sorted(changelog.range_scan(changelog.snapshot(log), partitions=2).collect(),
+    fwd = [bytes(r["key"]) for r in sorted(changelog.range_scan(changelog.snapshot(log)).collect(),
                                            key=lambda r: r["position"])]
     assert fwd == [b"hello", b"k", b"\xff"]
     back = {bytes(r["key"]): r["position"] for r in

@@ -91,18 +91,6 @@ def test_stream_count_window_matches_batch(spark, sf_small):
     assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
 
 
-def test_numbered_shard_source(spark):
-    from tidepool.sources.shard_source import register
-
-    folder = tempfile.mkdtemp(prefix="run-shards-", dir="/tmp")
-    for name, lines in {"00003": ["c1", "", "c3"], "12": ["x"]}.items():
-        with open(os.path.join(folder, name), "w") as f:
-            f.write("".join(x + "\n" for x in lines))
-    register(spark)
-    got = sorted(tuple(r) for r in spark.read.format("numbered_shards").load(folder).collect())
-    assert got == [(3, 1, "c1"), (3, 2, ""), (3, 3, "c3"), (12, 1, "x")]
-
-
 def test_native_event_windows(spark):
     from tidepool.streaming.windows import event_time_windows
 

@@ -16,12 +16,12 @@ from tidepool.functions.text import jvm_split
 
 # Optionally signed base-10 integer, no white space (what ``Integer.parseInt``
 # and ``Long.parseLong`` accept).
-SIGNED_INT = r"^[+-]?[0-9]+$"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
 # Unsigned base-10 digits.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # Event times in the access log, e.g. 2026-03-02 00:07:59.
 ACCESS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-ACCESS_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ACCESS_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # The seven fields of an access-log payload, in order.
 ACCESS_FIELDS = ("vendor", "region", "level", "time", "ip", "domain", "traffic")
 # Levels an access-log record may carry.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.prefix import running
+from tidepool.operators.prefix import ordered_positions
 
 PUT = "put"
 DELETE = "delete"
@@ -55,23 +55,13 @@ def multi_get(keys: DataFrame, snap: DataFrame, key: str = "key") -> DataFrame:
     return joined.select("key", "value", F.col("_k").isNotNull().alias("found"))
 
 
-def range_scan(snap: DataFrame, start: bytes | None = None, forward: bool = True,
-               partitions: int | None = None) -> DataFrame:
+def range_scan(snap: DataFrame, start: bytes | None = None, forward: bool = True) -> DataFrame:
     """Present keys ``>= start`` (all when ``start`` is None) with their
     0-based position in key order, counted from the smallest key (forward)
-    or the largest (backward).
-
-    The rank is computed without a single-task window: the snapshot is range
-    partitioned by key, each partition counts its rows, and an exclusive
-    running count over the partitions (one row each) gives every partition's
-    offset.
-    """
+    or the largest (backward)."""
     rows = snap if start is None else snap.where(F.col("key") >= F.lit(bytearray(start)))
-    n = partitions or snap.sparkSession.sparkContext.defaultParallelism
-    ranged = rows.repartitionByRange(n, "key").withColumn("_range", F.spark_partition_id())
-    ranked = running(ranged, "key", {"position": ("count", F.lit(1))}, inclusive=False, bucket_col="_range")
-    ranked = ranked.drop("_range")
+    ranked = ordered_positions(rows.select("key", "value"), ["key"], "position")
     if forward:
         return ranked.select("key", "value", F.col("position").cast("long").alias("position"))
-    total = rows.count()
+    total = ranked.count()
     return ranked.select("key", "value", (F.lit(total - 1) - F.col("position")).cast("long").alias("position"))

@@ -1,4 +1,4 @@
-"""Joins, including the replicated-dimension join used for small catalogs."""
+"""Fillers for outer joins and lookups by position."""
 
 from __future__ import annotations
 
@@ -7,26 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be replicated to every task.
-DEFAULT_REPLICATE_MAX_ROWS = 1_000_000
-
-
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Counts at most
-    ``max_rows + 1`` rows, so the check stays cheap on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def replicated_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
-                    how: str = "inner", max_rows: int = DEFAULT_REPLICATE_MAX_ROWS) -> DataFrame:
-    """Join ``fact`` to ``dim``, copying ``dim`` to every task when its size is
-    proven small.  The fact side is then never shuffled, so a skewed fact key
-    costs nothing extra.  A larger ``dim`` falls back to a shuffled join that
-    adaptive execution can still split when a key is skewed."""
-    if small_enough(dim, max_rows):
-        dim = F.broadcast(dim)
-    return fact.join(dim, on=on, how=how)
-
+from tidepool.operators.prefix import ordered_positions
 
 def fill_missing(df: DataFrame, columns: Sequence[str], when_missing: Column,
                  filler: str = "-") -> DataFrame:
@@ -37,22 +18,12 @@ def fill_missing(df: DataFrame, columns: Sequence[str], when_missing: Column,
 
 
 def lookup_by_position(df: DataFrame, position: str, table: DataFrame, order: Sequence[str],
-                       value: str, out: str, max_rows: int = DEFAULT_REPLICATE_MAX_ROWS) -> DataFrame:
+                       value: str, out: str) -> DataFrame:
     """Replace an integer ``position`` with ``value`` of row ``position``
     (0-based) of ``table`` sorted by ``order``; a position outside the table
-    fails the job.
-
-    The positions come from a global sort of the small table; its size is
-    checked before it is replicated to every task.
-    """
-    if not small_enough(table, max_rows):
-        raise ValueError(f"lookup table has more than {max_rows} rows")
-    from pyspark.sql import Window
-
-    indexed = table.select(
-        (F.row_number().over(Window.orderBy(*order)) - 1).cast("long").alias("_pos"),
-        F.col(value).alias("_value"))
-    joined = df.join(F.broadcast(indexed), F.col(position).cast("long") == F.col("_pos"), "left")
+    fails the job."""
+    indexed = ordered_positions(table, order, "_pos").select("_pos", F.col(value).alias("_value"))
+    joined = df.join(indexed, F.col(position).cast("long") == F.col("_pos"), "left")
     return (joined.withColumn(out, F.when(F.col("_pos").isNull(), F.raise_error(
         F.concat(F.lit("position out of range: "), F.coalesce(F.col(position).cast("string"), F.lit("null")))))
         .otherwise(F.col("_value")))

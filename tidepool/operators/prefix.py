@@ -21,10 +21,14 @@ Every stage is partitioned; the only un-keyed window runs on at most
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import work_dir
+
 _AGGS = {
     "sum": F.sum,
     "max": F.max,
@@ -108,7 +112,10 @@ def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
     if not keys:
         # At most `buckets` rows: a proven bound, so replicate it.
         earlier = F.broadcast(earlier)
-    joined = bucketed.join(earlier, on=part_cols, how="left")
+    # Null keys form a group like any other, so they must match themselves.
+    earlier = earlier.withColumnsRenamed({c: f"_of_{c}" for c in part_cols})
+    same_part = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part_cols])
+    joined = bucketed.join(earlier, same_part, "left").drop(*[f"_of_{c}" for c in part_cols])
 
     frame_end = Window.currentRow if inclusive else -1
     inner_w = Window.partitionBy(*part_cols).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
@@ -116,3 +123,20 @@ def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
     for name, (how, expr) in aggs.items():
         out = out.withColumn(name, _combine(how, F.col(f"_e_{name}"), _AGGS[how](expr).over(inner_w)))
     return out.drop(*[f"_e_{name}" for name in aggs], "_bucket")
+
+
+def ordered_positions(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's 0-based position in the order of the given columns.
+
+    Rows are range partitioned and written to the shared work folder with the
+    number of their range.  Counts and rows both read that table, so they agree
+    on the ranges however large it is.
+    """
+    path = work_dir(df.sparkSession, "ordered")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return rows.join(earlier, "_range").withColumn(name, F.col("_before") + inside).drop("_range", "_before")

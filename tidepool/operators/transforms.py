@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.parse import SIGNED_INT
 from tidepool.functions.text import jvm_split
 
 # Spark types a delimited field may be parsed into, and their strict checks.
@@ -34,7 +35,7 @@ def parse_delimited(df: DataFrame, line: str, fields: Sequence[tuple[str, str]],
     for i, (name, kind) in enumerate(fields):
         raw = F.get(parts, i)
         if kind in _INTEGRAL:
-            val = F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast(kind))
+            val = F.when(raw.rlike(SIGNED_INT), raw.try_cast(kind))
         elif kind == "string":
             val = raw
         else:

@@ -21,7 +21,6 @@ from tidepool.functions.parse import (
     with_access_columns,
     with_access_record,
 )
-from tidepool.operators.joins import replicated_join
 from tidepool.operators.sessions import sessionize
 from tidepool.session import ensure_utc
 from tidepool.sources.tables import read_table
@@ -178,13 +177,13 @@ def traffic_per_domain(spark: SparkSession, root: str) -> DataFrame:
 def domain_traffic_with_owner(spark: SparkSession, root: str) -> DataFrame:
     """Traffic per catalog owner and tier.
 
-    The catalog is replicated to every task (after a size check), so the
-    skewed log is joined where it is read; the aggregate that follows is
-    partial before its shuffle.
+    Spark copies the catalog to every task while it is below the broadcast
+    threshold, so the skewed log is joined where it is read; the aggregate that
+    follows is partial before its shuffle.
     """
     valid = valid_access(_access(spark, root, "line")).select("domain", "traffic")
     catalog = read_table(spark, root, "domain_catalog").select("domain", "owner_id", "tier")
-    joined = replicated_join(valid, catalog, on="domain")
+    joined = valid.join(catalog, "domain")
     return joined.groupBy("owner_id", "tier").agg(
         F.countDistinct("domain").alias("domains"), F.count(F.lit(1)).alias("requests"),
         F.sum("traffic").alias("total_traffic"))

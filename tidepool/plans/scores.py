@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import aggregates as agg
-from tidepool.operators.joins import fill_missing, small_enough
+from tidepool.operators.joins import fill_missing
 from tidepool.session import ensure_utc
 from tidepool.sources.tables import read_table
 
@@ -171,17 +171,11 @@ def scores_full_join_students(spark: SparkSession, root: str) -> DataFrame:
     return joined.select(F.coalesce("e_id", "s_id").alias("student_id"), "name", "subject", "score")
 
 
-def class_subject_grid(spark: SparkSession, root: str, max_side_rows: int = 100_000) -> DataFrame:
-    """Cartesian product of the distinct classes and the distinct subjects.
-
-    Both sides are distinct values of low-cardinality columns; the class side
-    is size-checked and replicated, so the product is built map-side.
-    """
+def class_subject_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Cartesian product of the distinct classes and the distinct subjects."""
     classes = _students(spark, root).where(F.col("class_name").isNotNull()).select("class_name").distinct()
     subjects = _scores(spark, root).where(F.col("subject").isNotNull()).select("subject").distinct()
-    if not small_enough(classes, max_side_rows):
-        raise ValueError(f"more than {max_side_rows} distinct classes: the grid would be too large")
-    return subjects.crossJoin(F.broadcast(classes)).select("class_name", "subject")
+    return subjects.crossJoin(classes).select("class_name", "subject")
 
 
 def best_score_per_class(spark: SparkSession, root: str) -> DataFrame:

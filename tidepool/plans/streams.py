@@ -198,10 +198,16 @@ class ShardedTextSink:
 
 
 def start_sharded_text_sink(stream: DataFrame, target: str, checkpoint: str, overwrite: bool = False):
-    """Stream writer for :class:`ShardedTextSink`; refuses an existing target
-    unless ``overwrite`` (then new files are added beside what is there)."""
-    if path_exists(stream.sparkSession, target) and not overwrite:
-        raise FileExistsError(f"sink target already exists: {target}")
+    """Stream writer for :class:`ShardedTextSink`.
+
+    A first start (no ``checkpoint`` yet) refuses an existing target, or
+    replaces its content with ``overwrite``.  A restart continues."""
+    spark = stream.sparkSession
+    if not path_exists(spark, checkpoint) and path_exists(spark, target):
+        if not overwrite:
+            raise FileExistsError(f"sink target already exists: {target}")
+        (spark.createDataFrame([], "value string, shard int, batch long").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("shard", "batch").text(target))
     return stream.writeStream.foreachBatch(ShardedTextSink(target)).option("checkpointLocation", checkpoint)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidepool.sources.files import NULL_FIELD
+
 WRITE_MODES = {"overwrite": "overwrite", "fail": "errorifexists", "append": "append"}
 
 
@@ -45,11 +47,12 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\n", he
     """CSV with a (possibly multi-character) field delimiter and a chosen row
     delimiter; nested structs are flattened first, nulls are empty fields."""
     (flatten(df).write.mode(WRITE_MODES[mode])
-     .csv(path, sep=sep, lineSep=line_sep, header=header, nullValue=""))
+     .csv(path, sep=sep, lineSep=line_sep, header=header, nullValue="", ignoreLeadingWhiteSpace=False,
+          ignoreTrailingWhiteSpace=False))
 
 
 def read_csv(spark, path: str, schema: StructType | str, sep: str = ",", line_sep: str = "\n",
              header: bool = False) -> DataFrame:
     """Read back what :func:`write_csv` wrote, with fixed types."""
     return spark.read.csv(path, schema=schema, sep=sep, lineSep=line_sep, header=header,
-                          nullValue="", mode="FAILFAST")
+                          nullValue=NULL_FIELD, mode="FAILFAST")

@@ -15,6 +15,10 @@ from pyspark.sql.types import StructType
 
 from tidepool.operators.prefix import running
 
+#: What the CSV parser returns for an empty field without quotes.  It only has
+#: to differ from real text; empty text would swallow quoted empty fields.
+NULL_FIELD = "\x00"
+
 
 def _with_line_numbers(raw: DataFrame) -> DataFrame:
     """(file_path, file_name, line_no, line) from a text scan with metadata."""
@@ -61,6 +65,10 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str, sep
                    header: bool = True) -> DataFrame:
     """Delimited text with a header into fixed types; a row with the wrong
     field count or an unparsable value fails the job (no inference, no
-    silently nulled fields).  Empty fields are nulls."""
-    return spark.read.csv(path, schema=schema, sep=sep, header=header, mode="FAILFAST",
-                          enforceSchema=True, nullValue="")
+    silently nulled fields), whichever columns are then used.  Empty fields are
+    nulls and quoted empty fields are empty text."""
+    rows = (spark.read.option("columnPruning", "false")
+            .csv(path, schema=schema, sep=sep, header=header, mode="FAILFAST", enforceSchema=True,
+                 nullValue=NULL_FIELD))
+    # Always true, but it needs every column, so Spark parses and checks them all.
+    return rows.where(F.xxhash64(*rows.columns) >= F.lit(-2 ** 63))

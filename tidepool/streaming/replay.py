@@ -68,14 +68,11 @@ def table_stream(spark: SparkSession, table_path: str, files_per_batch: int = 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table_path)
 
 
-def run_to_end(writer, timeout_s: float = 600.0):
+def run_to_end(writer):
     """Start a stream writer with an available-now trigger, wait for it to
     drain the input, and return the finished query (raises on failure)."""
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout_s} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
