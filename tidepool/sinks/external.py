@@ -9,6 +9,7 @@ delete of one batch's rows) run from the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ class JdbcBatchAppender:
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
             meta = conn.getMetaData()
-            tables = meta.getTables(None, None, self.table.upper(), None)
-            exists = tables.next() or meta.getTables(None, None, self.table, None).next()
+            schema, _, name = self.table.rpartition(".")
+            exists = any(meta.getTables(None, case(schema) or None, case(name), None).next() for case in (str, str.upper))
             if exists:
                 stmt = conn.prepareStatement(f"DELETE FROM {self.table} WHERE {self.batch_column} = ?")
                 stmt.setLong(1, batch_id)
@@ -71,12 +72,11 @@ def write_expiring_set(members: DataFrame, set_key: str, ttl_seconds: int,
     """
 
     def write_partition(rows: Iterable) -> None:
-        client = client_factory()
-        batch = [r[member] for r in rows]
-        if not batch:
-            return
-        client.sadd(set_key, *batch)
-        client.expire(set_key, ttl_seconds, nx=True)
+        client = None
+        for group in batched((row[member] for row in rows), 1000):
+            client = client or client_factory()
+            client.sadd(set_key, *group)
+            client.expire(set_key, ttl_seconds, nx=True)
 
     members.select(member).distinct().foreachPartition(write_partition)
 
