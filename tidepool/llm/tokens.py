@@ -38,7 +38,6 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit
     integers.  It remembers up to half a million words and then starts anew."""
     encoding = load_encoding(path)
-    known: dict[str, bytes] = {}
 
     def encode(piece: str) -> bytes:
         return np.array(encoding.encode(piece, allowed_special="all"), "<u4").tobytes()
@@ -50,7 +49,7 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
             ids = self[word] = encode(" " + word)
             return ids
 
-    words = Words(known)
+    words = Words()
 
     def encode_text(text: str) -> bytes:
         if _UNUSUAL.search(text):
