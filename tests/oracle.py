@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck_rows(root: str, sql: str) -> list[tuple]:
@@ -30,6 +31,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -38,7 +41,7 @@ def _norm(v):
 
 
 def normalize(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in (r if isinstance(r, tuple) else tuple(r))) for r in rows]
+    out = [tuple(_norm(v) for v in tuple(r)) for r in rows]
     return sorted(out, key=repr)
 
 

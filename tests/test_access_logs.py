@@ -21,6 +21,7 @@ CASES = [
     (al.client_sessions, al.CLIENT_SESSIONS_SQL),
     (al.count_observed_rows, al.COUNT_OBSERVED_ROWS_SQL),
     (al.access_log_publish, al.ACCESS_LOG_PUBLISH_SQL),
+    (al.owner_daily_bill, al.OWNER_DAILY_BILL_SQL),
 ]
 
 

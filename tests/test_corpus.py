@@ -16,6 +16,7 @@ CASES = [
     (corpus.distinct_tag_lines, corpus.DISTINCT_TAG_LINES_SQL),
     (corpus.adjacent_token_pairs, corpus.ADJACENT_TOKEN_PAIRS_SQL),
     (corpus.prefix_words_sorted, corpus.PREFIX_WORDS_SORTED_SQL),
+    (corpus.text_search_index, corpus.TEXT_SEARCH_INDEX_SQL),
 ]
 
 

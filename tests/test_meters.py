@@ -3,6 +3,8 @@ hand-made inputs (digits 0..9, keyed pairs, sentinel stream)."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,19 @@ def test_lookup_out_of_range_fails(spark):
 def test_meter_running_max(spark, request, which):
     root = request.getfixturevalue(which)
     assert assert_same(m.meter_running_max(spark, root), root, m.METER_RUNNING_MAX_SQL) > 0
+
+
+def test_task_key_counts_cover_every_reading(spark, sf_mid):
+    rows = m.task_key_counts(spark, sf_mid, partitions=6).collect()
+    readings = spark.read.parquet(f"{sf_mid}/meter_readings.parquet")
+    want = {r["meter_id"]: r["count"] for r in readings.groupBy("meter_id").count().collect()}
+    for layout in ("by_meter", "even"):
+        got, load = Counter(), Counter()
+        for r in rows:
+            if r["layout"] == layout:
+                got[r["meter_id"]] += r["row_count"]
+                load[r["task"]] += r["row_count"]
+        assert got == want and len(load) > 1
+        if layout == "even":
+            assert max(load.values()) <= 1.1 * sum(want.values()) / 6 + 100
+    assert sum(r["layout"] == "by_meter" for r in rows) == len(want)

@@ -20,6 +20,7 @@ CASES = [
     (sc.scores_full_join_students, sc.SCORES_FULL_JOIN_STUDENTS_SQL),
     (sc.class_subject_grid, sc.CLASS_SUBJECT_GRID_SQL),
     (sc.best_score_per_class, sc.BEST_SCORE_PER_CLASS_SQL),
+    (sc.student_report_cards, sc.STUDENT_REPORT_CARDS_SQL),
 ]
 
 

@@ -12,6 +12,10 @@ from tidepool.plans import streams as st
 CASES = [
     (st.replay_stream_in_order, None),
     (st.stream_running_sum_resume, st.STREAM_RUNNING_SUM_RESUME_SQL),
+    (st.stream_meter_state, st.STREAM_METER_STATE_SQL),
+    (st.stream_value_lists, st.STREAM_VALUE_LISTS_SQL),
+    (st.trending_tags, st.TRENDING_TAGS_SQL),
+    (st.profile_history, st.PROFILE_HISTORY_SQL),
     (st.stream_word_count_windows, st.STREAM_WORD_COUNT_WINDOWS_SQL),
     (st.stream_sharded_text_sink, st.STREAM_SHARDED_TEXT_SINK_SQL),
     (st.dedupe_redelivered_stream, st.DEDUPE_REDELIVERED_STREAM_SQL),
@@ -43,11 +47,13 @@ def test_replay_batches_rise_with_seq(spark, sf_small):
 
 @pytest.mark.parametrize("job,sql", [
     (st.stream_running_sum_resume, st.STREAM_RUNNING_SUM_RESUME_SQL),
+    (st.stream_meter_state, st.STREAM_METER_STATE_SQL),
+    (st.profile_history, st.PROFILE_HISTORY_SQL),
     (st.dedupe_redelivered_stream, st.DEDUPE_REDELIVERED_STREAM_SQL),
     (st.stream_traffic_per_minute, st.STREAM_TRAFFIC_PER_MINUTE_SQL),
     (st.enrich_visits_keyed_text_stream, st.ENRICH_VISITS_KEYED_TEXT_STREAM_SQL),
     (st.persons_to_table_stream, st.PERSONS_TO_TABLE_STREAM_SQL),
-], ids=["running_sum", "dedupe", "traffic_per_minute", "enrich", "persons"])
+], ids=["running_sum", "meter_state", "profile_history", "dedupe", "traffic_per_minute", "enrich", "persons"])
 def test_many_batches_per_run(spark, odd_dir, job, sql):
     # Several micro-batches on each side of the restart exercise the values
     # carried from batch to batch, not only across the restart.

@@ -14,6 +14,7 @@ CASES = [
     (ticks.event_time_window_summary, ticks.EVENT_TIME_WINDOW_SUMMARY_SQL),
     (ticks.late_window_firings, ticks.LATE_WINDOW_FIRINGS_SQL),
     (ticks.late_rows_side_output, ticks.LATE_ROWS_SIDE_OUTPUT_SQL),
+    (ticks.tick_window_average, ticks.TICK_WINDOW_AVERAGE_SQL),
 ]
 
 

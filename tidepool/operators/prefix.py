@@ -42,7 +42,7 @@ def default_buckets(df: DataFrame) -> int:
     return max(8, 4 * df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _combine(how: str, earlier: Column, inner: Column) -> Column:
+def combine(how: str, earlier: Column, inner: Column) -> Column:
     if how in ("sum", "count"):
         if how == "count":
             return F.coalesce(earlier, F.lit(0)) + F.coalesce(inner, F.lit(0))
@@ -79,6 +79,14 @@ def add_bucket(df: DataFrame, order: str, buckets: int | None = None,
     return df.withColumn(name, F.floor((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("long"))
 
 
+def join_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join that adds the other columns of ``other`` to the rows with the
+    same keys.  Null keys form a group like any other, so they match too."""
+    known = other.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return rows.join(known, same, "left").drop(*[f"_of_{k}" for k in keys])
+
+
 def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
             keys: Sequence[str] = (), inclusive: bool = True,
             buckets: int | None = None, bucket_col: str | None = None,
@@ -112,16 +120,13 @@ def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
     if not keys:
         # At most `buckets` rows: a proven bound, so replicate it.
         earlier = F.broadcast(earlier)
-    # Null keys form a group like any other, so they must match themselves.
-    earlier = earlier.withColumnsRenamed({c: f"_of_{c}" for c in part_cols})
-    same_part = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in part_cols])
-    joined = bucketed.join(earlier, same_part, "left").drop(*[f"_of_{c}" for c in part_cols])
+    joined = join_by_keys(bucketed, earlier, part_cols)
 
     frame_end = Window.currentRow if inclusive else -1
     inner_w = Window.partitionBy(*part_cols).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
     out = joined
     for name, (how, expr) in aggs.items():
-        out = out.withColumn(name, _combine(how, F.col(f"_e_{name}"), _AGGS[how](expr).over(inner_w)))
+        out = out.withColumn(name, combine(how, F.col(f"_e_{name}"), _AGGS[how](expr).over(inner_w)))
     return out.drop(*[f"_e_{name}" for name in aggs], "_bucket")
 
 

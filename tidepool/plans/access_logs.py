@@ -431,3 +431,40 @@ def ingest_quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
         "received_at", "_received"))
     return rejected.groupBy("reason", F.date_trunc("hour", "_received").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"))
+
+
+OWNER_DAILY_BILL_SQL = f"""
+WITH slots AS (
+  SELECT c.owner_id, date_trunc('day', f.event_time) AS day_start, epoch_us(f.event_time) // 300000000 AS slot,
+         sum(f.traffic) AS traffic
+  FROM (SELECT DISTINCT line, event_time, domain, traffic FROM ({VALID_ACCESS_SQL})) f
+  JOIN (SELECT DISTINCT domain, owner_id FROM domain_catalog) c ON c.domain = f.domain
+  GROUP BY 1, 2, 3)
+SELECT owner_id, day_start, sum(traffic)::BIGINT AS total_traffic,
+       coalesce(list_reverse_sort(list(traffic))[15], 0)::BIGINT AS billed_traffic, max(traffic)::BIGINT AS peak_traffic
+FROM slots GROUP BY owner_id, day_start
+"""
+
+BILLING_SLOT_SECONDS = 300
+FREE_SLOTS_PER_DAY = 14
+
+
+def owner_daily_bill(spark: SparkSession, root: str) -> DataFrame:
+    """What each domain owner pays for per UTC day: the 95th percentile of its
+    traffic over the day's 288 five-minute intervals.
+
+    The 14 busiest intervals are free, so the bill is the 15th largest sum, or
+    0 when fewer intervals saw requests.  A day has at most 288 sums, so they
+    are gathered per owner and day after the traffic itself has been added up.
+    """
+    requests = _distinct_valid(spark, root).select("domain", "event_time", "traffic")
+    owners = read_table(spark, root, "domain_catalog").select("domain", "owner_id").distinct()
+    slot = F.floor(F.unix_seconds("event_time") / BILLING_SLOT_SECONDS)
+    slots = requests.join(owners, "domain").groupBy(
+        "owner_id", F.date_trunc("day", "event_time").alias("day_start"), slot.alias("slot")).agg(
+        F.sum("traffic").alias("traffic"))
+    busiest_first = F.sort_array(F.collect_list("traffic"), asc=False)
+    return slots.groupBy("owner_id", "day_start").agg(
+        F.sum("traffic").alias("total_traffic"),
+        F.coalesce(F.get(busiest_first, F.lit(FREE_SLOTS_PER_DAY)), F.lit(0)).alias("billed_traffic"),
+        F.max("traffic").alias("peak_traffic"))

@@ -223,3 +223,21 @@ def meter_running_max(spark: SparkSession, root: str) -> DataFrame:
     df = _valued(spark, root).select("seq", "meter_id", "v")
     return seqops.running_reduce(df, ["meter_id"], "seq", "v", "max", "running_max").select(
         "seq", "meter_id", "v", "running_max")
+
+
+def task_key_counts(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """How many readings of each meter every task holds under two layouts:
+    ``by_meter`` keeps a meter in one task, ``even`` spreads rows whatever
+    their meter.  Comparing them shows what a hot meter costs a job.
+
+    ``partitions`` is the number of tasks (default: the session's shuffle
+    partitions, at least 2).
+    """
+    n = partitions or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    readings = _readings(spark, root).select("seq", "meter_id")
+    layouts = {"by_meter": routing.partition_by_hash(readings, n, "meter_id"),
+               "even": routing.rebalance(readings, n)}
+    counts = [agg.group_partial_count(rows, ["meter_id"]).select(
+        F.lit(name).alias("layout"), F.col("partition").alias("task"), "meter_id", F.col("count").alias("row_count"))
+        for name, rows in layouts.items()]
+    return counts[0].unionByName(counts[1])

@@ -9,7 +9,7 @@ split on a skewed key).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import aggregates as agg
@@ -192,3 +192,44 @@ def sort_students_within_partitions(spark: SparkSession, root: str) -> DataFrame
     """Students sorted inside each partition by nested age (nulls first), no
     order across partitions and no shuffle."""
     return _students(spark, root).sortWithinPartitions(F.col("info.age").asc_nulls_first())
+
+
+STUDENT_REPORT_CARDS_SQL = """
+WITH marks AS (
+  SELECT student_id, lower(trim(subject, ' ')) AS subject, round(max(score), 2) AS mark
+  FROM exam_scores WHERE subject IS NOT NULL AND score BETWEEN 0 AND 100 GROUP BY 1, 2),
+cards AS (
+  SELECT student_id, list({'subject': subject, 'mark': mark} ORDER BY subject) AS marks, round(sum(mark), 2) AS total
+  FROM marks GROUP BY student_id)
+SELECT s.student_id, s.info.name AS name, s.class_name, coalesce(c.marks, []) AS marks, c.total,
+       CASE WHEN c.total IS NOT NULL AND s.class_name IS NOT NULL
+            THEN (rank() OVER (PARTITION BY s.class_name ORDER BY c.total DESC NULLS LAST))::INTEGER END AS class_rank
+FROM students s LEFT JOIN cards c ON s.student_id = c.student_id
+"""
+
+
+def student_report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """One report card per student: the best mark in each subject, their total
+    and the student's place in the class (equal totals share a place).
+
+    Students without marks have an empty list, no total and no place.  Places
+    come from the number of students at each total of a class, so a class is
+    never sorted student by student.
+    """
+    valid = _scores(spark, root).where(F.col("subject").isNotNull() & F.col("score").between(0, 100))
+    marks = valid.groupBy("student_id", F.lower(F.trim("subject")).alias("subject")).agg(
+        F.round(F.max("score"), 2).alias("mark"))
+    cards = marks.groupBy("student_id").agg(
+        F.sort_array(F.collect_list(F.struct("subject", "mark"))).alias("marks"),
+        F.sum(F.col("mark").cast("decimal(10,2)")).cast("double").alias("total"))
+    students = _students(spark, root).select("student_id", F.col("info.name").alias("name"), "class_name")
+    carded = students.join(cards, "student_id", "left")
+
+    better = Window.partitionBy("class_name").orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
+    places = (carded.where(F.col("class_name").isNotNull() & F.col("total").isNotNull())
+              .groupBy("class_name", "total").agg(F.count(F.lit(1)).alias("_students"))
+              .select("class_name", "total",
+                      (F.coalesce(F.sum("_students").over(better), F.lit(0)) + 1).cast("int").alias("class_rank")))
+    no_marks = F.array().cast("array<struct<subject:string,mark:double>>")
+    return carded.join(places, ["class_name", "total"], "left").select(
+        "student_id", "name", "class_name", F.coalesce("marks", no_marks).alias("marks"), "total", "class_rank")

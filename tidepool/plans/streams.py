@@ -16,16 +16,18 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.aggregates import latest_per_key
-from tidepool.operators.prefix import running
+from tidepool.operators.aggregates import latest_per_key, top_n
+from tidepool.operators.prefix import join_by_keys, running
+from tidepool.operators.sequences import running_list, value_periods, with_next_seq
 from tidepool.plans import access_logs, visits
 from tidepool.session import ensure_utc, shuffle_partitions, work_dir
 from tidepool.sources.tables import read_table
 from tidepool.streaming.batches import path_exists, write_batch_once
 from tidepool.streaming.dedupe import FirstDeliveryBatches, first_delivery_aggregate
 from tidepool.streaming.enrich import EnrichFromSnapshot
+from tidepool.streaming.keyed import KeyedTable, RunningAggregates
 from tidepool.streaming.replay import replay_stream, run_to_end, write_chunks
-from tidepool.streaming.state import ROCKSDB_PROVIDER, stream_running_sum
+from tidepool.streaming.state import ROCKSDB_PROVIDER
 
 # Files (one micro-batch each) a replayed table is cut into.  Jobs that stop
 # and resume split them between the two runs.
@@ -39,6 +41,25 @@ SELECT seq, meter_id, v, sum(v) OVER (PARTITION BY meter_id ORDER BY seq ROWS UN
        AS running_sum FROM meter_readings WHERE v IS NOT NULL
 """
 
+STREAM_METER_STATE_SQL = """
+SELECT seq, meter_id, channel, v, max(v) OVER (PARTITION BY meter_id ORDER BY seq) AS running_max,
+       (sum(v) OVER entry - first_value(v) OVER entry)::BIGINT AS entry_sum
+FROM meter_readings WHERE v IS NOT NULL WINDOW entry AS (PARTITION BY meter_id, channel ORDER BY seq)
+"""
+
+STREAM_VALUE_LISTS_SQL = """
+SELECT seq, meter_id, v, list(v) OVER (PARTITION BY meter_id ORDER BY seq) AS values
+FROM meter_readings WHERE v IS NOT NULL
+"""
+
+TRENDING_TAGS_SQL = """
+WITH tags AS (SELECT epoch_us(sent_at) // 300000000 AS pane, unnest(string_split(line, ',')) AS tag FROM tag_lines),
+counts AS (SELECT pane - back AS first, tag, count(*) AS n FROM tags, range(12) AS r(back) WHERE tag <> '' GROUP BY 1, 2)
+SELECT make_timestamp(first * 300000000) AS window_start, make_timestamp((first + 12) * 300000000) AS window_end,
+       (row_number() OVER (PARTITION BY first ORDER BY n DESC, tag))::INTEGER AS rank, tag, n AS count
+FROM counts QUALIFY rank <= 10
+"""
+
 STREAM_WORD_COUNT_WINDOWS_SQL = """
 SELECT make_timestamp(b * 5000000) AS window_start, make_timestamp(b * 5000000 + 5000000) AS window_end,
        w AS word, count(*)::BIGINT AS count
@@ -58,6 +79,8 @@ SHOPPING_TIME_WINDOWS_STREAM_SQL = visits.SHOPPING_TIME_WINDOWS_SQL
 
 PROFILE_CURRENT_UPSERT_STREAM_SQL = visits.PROFILE_CURRENT_UPSERT_SQL
 
+PROFILE_HISTORY_SQL = visits.PROFILE_HISTORY_SQL
+
 ENRICH_VISITS_KEYED_TEXT_STREAM_SQL = visits.ENRICH_VISITS_KEYED_TEXT_SQL
 
 PERSONS_TO_TABLE_STREAM_SQL = """
@@ -134,22 +157,86 @@ def replay_stream_in_order(spark: SparkSession, root: str, chunks: int = REPLAY_
     return spark.read.parquet(f"{base}/out").select("seq", "meter_id", "channel", "v", "read_at", "batch_no")
 
 
-@_stateful
-def stream_running_sum_resume(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
-    """Running sum per meter as a stateful stream that is stopped halfway and
-    restarted from its checkpoint."""
+def _resumed_meter_stream(spark: SparkSession, root: str, label: str, columns: list[str], start_state,
+                          chunks: int) -> DataFrame:
+    """Readings with a value streamed in ``seq`` order through the function
+    ``start_state(folder)`` returns, stopped halfway and resumed."""
     _prepare(spark)
-    base = work_dir(spark, "running-sum")
-    readings = read_table(spark, root, "meter_readings").where(F.col("v").isNotNull()).select("seq", "meter_id", "v")
+    base = work_dir(spark, label)
+    readings = read_table(spark, root, "meter_readings").where(F.col("v").isNotNull()).select("seq", *columns, "v")
+    add_state = start_state(f"{base}/state")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch_once(add_state(batch, batch_id), f"{base}/out", batch_id)
+        finally:
+            batch.unpersist()
 
     def start():
-        stream = replay_stream(spark, f"{base}/src", readings.schema)
-        summed = stream_running_sum(stream, "meter_id", "seq", "v")
-        return (summed.writeStream.format("parquet").option("path", f"{base}/out")
-                .option("checkpointLocation", f"{base}/ckpt").outputMode("append"))
+        return (replay_stream(spark, f"{base}/src", readings.schema).writeStream.foreachBatch(sink)
+                .option("checkpointLocation", f"{base}/ckpt"))
 
     _run_phases(readings, "seq", f"{base}/src", start, chunks)
-    return spark.read.parquet(f"{base}/out").select("seq", "meter_id", "v", "running_sum")
+    return spark.read.parquet(f"{base}/out").drop("batch")
+
+
+def stream_running_sum_resume(spark: SparkSession, root: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Running sum per meter as a stream that is stopped halfway and restarted
+    from its saved state."""
+    def start_state(folder: str):
+        return RunningAggregates(folder, ["meter_id"], "seq", {"running_sum": ("sum", F.col("v"))}).add
+
+    return _resumed_meter_stream(spark, root, "running-sum", ["meter_id"], start_state, chunks)
+
+
+def stream_meter_state(spark: SparkSession, root: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Each reading with its meter's largest value so far and the running sum of
+    its meter and channel, in which an entry's first value is not added; kept by
+    a stream that is stopped halfway and restarted."""
+    def start_state(folder: str):
+        meters = RunningAggregates(f"{folder}/meters", ["meter_id"], "seq", {"running_max": ("max", F.col("v"))})
+        entries = RunningAggregates(f"{folder}/entries", ["meter_id", "channel"], "seq", {
+            "_sum": ("sum", F.col("v")), "_first": ("min", F.struct("seq", "v"))})
+
+        def add(batch: DataFrame, batch_id: int) -> DataFrame:
+            rows = entries.add(batch, batch_id).withColumn("entry_sum", F.col("_sum") - F.col("_first.v"))
+            return meters.add(rows.drop("_sum", "_first"), batch_id)
+
+        return add
+
+    out = _resumed_meter_stream(spark, root, "meter-state", ["meter_id", "channel"], start_state, chunks)
+    return out.select("seq", "meter_id", "channel", "v", "running_max", "entry_sum")
+
+
+def stream_value_lists(spark: SparkSession, root: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Each reading with the list of its meter's values so far, kept by a stream
+    that is stopped halfway and restarted.  The output grows with the square of a
+    meter's readings by definition."""
+    def chained(lists: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("first_seq", "so_far")))
+        return lists.groupBy("meter_id").agg(
+            F.min("first_seq").alias("first_seq"),
+            F.flatten(F.transform(in_order, lambda part: part["so_far"])).alias("so_far"))
+
+    def start_state(folder: str):
+        lists = KeyedTable(folder, chained)
+
+        def add(batch: DataFrame, batch_id: int) -> DataFrame:
+            in_order = F.sort_array(F.collect_list(F.struct("seq", "v")))
+            lists.put(batch.groupBy("meter_id").agg(
+                F.min("seq").alias("first_seq"), F.transform(in_order, lambda row: row["v"]).alias("so_far")), batch_id)
+            rows = running_list(batch, ["meter_id"], "seq", "v")
+            earlier = lists.before(spark, batch_id)
+            if earlier is None:
+                return rows
+            joined = join_by_keys(rows, earlier.drop("first_seq"), ["meter_id"])
+            return joined.withColumn("values", F.concat(F.coalesce("so_far", F.array().cast("array<bigint>")),
+                                                        "values")).drop("so_far")
+
+        return add
+
+    return _resumed_meter_stream(spark, root, "value-lists", ["meter_id"], start_state, chunks)
 
 
 @_stateful
@@ -211,22 +298,68 @@ def start_sharded_text_sink(stream: DataFrame, target: str, checkpoint: str, ove
     return stream.writeStream.foreachBatch(ShardedTextSink(target)).option("checkpointLocation", checkpoint)
 
 
-@_stateful
-def stream_sharded_text_sink(spark: SparkSession, root: str, shards: int = 8,
-                             chunks: int = RESUME_CHUNKS) -> DataFrame:
-    """Tag lines streamed into one text output per shard (``seq % shards``),
-    read back as (shard, line)."""
+def export_lines_by_shard(lines: DataFrame, target: str, shards: int = 8, overwrite: bool = False,
+                          chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Stream (seq, line) rows into one text output per shard (``seq % shards``)
+    of ``target``, stopped halfway and resumed; returns (shard, line) read back."""
+    spark = lines.sparkSession
     _prepare(spark)
-    base = work_dir(spark, "sharded-sink")
-    tags = read_table(spark, root, "tag_lines").select("seq", "line")
-    write_chunks(tags, "seq", f"{base}/src", chunks)
-    stream = replay_stream(spark, f"{base}/src", tags.schema).withColumn(
-        "shard", (F.col("seq") % shards).cast("int"))
-    run_to_end(start_sharded_text_sink(stream, f"{base}/out", f"{base}/ckpt"))
-    back = spark.read.option("lineSep", "\n").text(f"{base}/out")
+    base = work_dir(spark, "sharded-export")
+
+    def start():
+        stream = replay_stream(spark, f"{base}/src", lines.schema)
+        return start_sharded_text_sink(stream.withColumn("shard", (F.col("seq") % shards).cast("int")), target,
+                                       f"{base}/ckpt", overwrite)
+
+    _run_phases(lines, "seq", f"{base}/src", start, chunks)
+    back = spark.read.option("lineSep", "\n").text(target)
     return back.select(F.col("shard").cast("int").alias("shard"), F.col("value").alias("line"))
 
 
+def stream_sharded_text_sink(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """Tag lines streamed into one text output per shard and read back."""
+    tags = read_table(spark, root, "tag_lines").select("seq", "line")
+    return export_lines_by_shard(tags, work_dir(spark, "tag-shards"), shards)
+
+
+TAG_PANE_SECONDS = 300
+TAG_WINDOW_PANES = 12
+
+
+def trending_tags(spark: SparkSession, root: str, n: int = 10, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """The ``n`` most used tags of every hour-long window, a new window starting
+    each 5 minutes, over the tag stream.
+
+    Each micro-batch adds up its tags per 5-minute pane.  A window is 12 panes,
+    so panes are counted once and only their totals are given to 12 windows; a
+    late line simply adds to its pane.
+    """
+    _prepare(spark)
+    base = work_dir(spark, "trending-tags")
+    lines = read_table(spark, root, "tag_lines").select("seq", "sent_at", "line")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        pane = F.floor(F.unix_seconds("sent_at") / TAG_PANE_SECONDS)
+        tags = batch.select(pane.alias("pane"), F.explode(F.split("line", ",", -1)).alias("tag"))
+        counts = tags.where((F.col("tag") != "") & F.col("pane").isNotNull()).groupBy("pane", "tag").count()
+        write_batch_once(counts, f"{base}/panes", batch_id)
+
+    def start():
+        return (replay_stream(spark, f"{base}/src", lines.schema).writeStream.foreachBatch(sink)
+                .option("checkpointLocation", f"{base}/ckpt"))
+
+    _run_phases(lines, "seq", f"{base}/src", start, chunks)
+    panes = spark.read.parquet(f"{base}/panes").groupBy("pane", "tag").agg(F.sum("count").alias("count"))
+    first = F.explode(F.sequence(F.col("pane") - (TAG_WINDOW_PANES - 1), F.col("pane")))
+    windows = panes.select(first.alias("first"), "tag", "count").groupBy("first", "tag").agg(
+        F.sum("count").alias("count"))
+    top = top_n(windows, ["first"], [F.desc("count"), F.asc("tag")], n)
+    start_s = F.col("first") * TAG_PANE_SECONDS
+    return top.select(F.timestamp_seconds(start_s).alias("window_start"),
+                      F.timestamp_seconds(start_s + TAG_WINDOW_PANES * TAG_PANE_SECONDS).alias("window_end"),
+                      "rank", "tag", "count")
+
+
 @_stateful
 def dedupe_redelivered_stream(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """The access-log stream without redeliveries: each non-empty payload once,
@@ -384,20 +517,23 @@ def profile_current_upsert_stream(spark: SparkSession, root: str, chunks: int =
     keyed by name (last write wins), invalid lines quarantined; stopped
     halfway and resumed.
 
-    The table is merge-on-read: each micro-batch writes the latest change per
-    name it saw (exactly once, by batch id); reading keeps the latest row per
-    name over all batches -- one mergeable ``max_by`` per name.
+    Each micro-batch adds the names it changed to a keyed table, which merges
+    them from time to time and once more at the end, into one row per name.
     """
     _prepare(spark)
     base = work_dir(spark, "profiles")
     lines = read_table(spark, root, "profile_lines").select("seq", "line")
 
+    def latest(changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, ["name"], "seq", ["job"])
+
+    profiles = KeyedTable(f"{base}/profiles", latest)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = visits.parsed_profiles(batch).persist()
         try:
             write_batch_once(visits.quarantined(parsed), f"{base}/quarantine", batch_id)
-            valid = parsed.where(F.col("reason").isNull()).select("seq", "name", "job")
-            write_batch_once(latest_per_key(valid, ["name"], "seq", ["job"]), f"{base}/changes", batch_id)
+            profiles.put(latest(parsed.where(F.col("reason").isNull()).select("seq", "name", "job")), batch_id)
         finally:
             parsed.unpersist()
 
@@ -406,9 +542,44 @@ def profile_current_upsert_stream(spark: SparkSession, root: str, chunks: int =
                 .option("checkpointLocation", f"{base}/ckpt"))
 
     _run_phases(lines, "seq", f"{base}/src", start, chunks)
-    changes = spark.read.parquet(f"{base}/changes").drop("batch")
-    return latest_per_key(changes, ["name"], "seq", ["job"]).select(
-        "name", "job", F.col("seq").alias("updated_seq"))
+    profiles.current(spark).write.parquet(f"{base}/table")
+    return spark.read.parquet(f"{base}/table").select("name", "job", F.col("seq").alias("updated_seq"))
+
+
+def profile_history(spark: SparkSession, root: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Every user's jobs as periods of validity, from a history table that each
+    load of profile lines extends.
+
+    A load appends the lines at which a job changed, seen against the user's job
+    at the end of earlier loads, and never rewrites a period.  A period ends
+    where the user's next one begins, so ends are found on reading.
+    """
+    _prepare(spark)
+    base = work_dir(spark, "profile-history")
+    lines = read_table(spark, root, "profile_lines").select("seq", "arrived_at", "line")
+
+    def latest(starts: DataFrame) -> DataFrame:
+        return latest_per_key(starts, ["name"], "seq", ["job", "arrived_at"])
+
+    current = KeyedTable(f"{base}/current", latest)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rows = visits.valid_profiles(batch).select("name", "job", "seq", "arrived_at", F.lit(True).alias("new"))
+        earlier = current.before(spark, batch_id)
+        if earlier is not None:
+            rows = rows.unionByName(earlier.withColumn("new", F.lit(False)))
+        starts = value_periods(rows, ["name"], "seq", "job").where("new").drop("new")
+        write_batch_once(starts, f"{base}/starts", batch_id)
+        current.put(latest(spark.read.parquet(f"{base}/starts/batch={batch_id}")), batch_id)
+
+    def start():
+        return (replay_stream(spark, f"{base}/src", lines.schema).writeStream.foreachBatch(load)
+                .option("checkpointLocation", f"{base}/ckpt"))
+
+    _run_phases(lines, "seq", f"{base}/src", start, chunks)
+    periods = with_next_seq(spark.read.parquet(f"{base}/starts"), ["name"], "seq", "to_seq")
+    return periods.select("name", "job", F.col("seq").alias("from_seq"), "to_seq",
+                          F.col("arrived_at").alias("valid_from"))
 
 
 @_stateful

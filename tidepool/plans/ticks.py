@@ -79,15 +79,15 @@ def parsed_ticks(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("t.reason").isNull()).select("seq", "t.key", "t.event_ms")
 
 
-def _ticks(spark: SparkSession, root: str) -> DataFrame:
+def _ticks(spark: SparkSession, root: str, feed: str = "tick_lines") -> DataFrame:
     ensure_utc(spark)
-    return parsed_ticks(read_table(spark, root, "tick_lines").select("seq", "line"))
+    return parsed_ticks(read_table(spark, root, feed).select("seq", "line"))
 
 
-def _bounds(spark: SparkSession, root: str):
+def _bounds(spark: SparkSession, root: str, feed: str = "tick_lines"):
     # The raw feed's seq range bounds the valid rows; reading one column of
     # the table is cheaper than parsing every line once more to find it.
-    return order_range(read_table(spark, root, "tick_lines"), "seq")
+    return order_range(read_table(spark, root, feed), "seq")
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:
@@ -137,3 +137,30 @@ def late_window_firings(spark: SparkSession, root: str) -> DataFrame:
 def late_rows_side_output(spark: SparkSession, root: str) -> DataFrame:
     """Rows that missed their window's allowed lateness."""
     return late_window_outputs(spark, root)["late"]
+
+
+TICK_WINDOW_AVERAGE_SQL = f"""
+SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp(we * 1000) AS window_end,
+       count(*)::BIGINT AS tick_count, avg(gap)::DOUBLE AS avg_gap_ms
+FROM (SELECT *, ms - lag(ms) OVER (PARTITION BY key, ws ORDER BY ms) AS gap
+      FROM ({_CLASSIFIED_SQL.replace("tick_lines", "pulse_lines")}) WHERE klass = 'on_time')
+GROUP BY key, ws, we
+"""
+
+
+def tick_window_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean gap between a sensor's ticks in each 3 s window of the dense pulse
+    feed (null for a single tick); rows whose window had closed are dropped.
+
+    Gaps between neighbours add up to the last time minus the first, so a
+    count, a minimum and a maximum give the mean without sorting.
+    """
+    classified = lateness.classify(_ticks(spark, root, "pulse_lines"), "seq", "event_ms", WINDOW_MS, DELAY_MS,
+                                   bounds=_bounds(spark, root, "pulse_lines"))
+    windows = classified.where(F.col("lateness_class") == lateness.ON_TIME).groupBy(
+        "key", "window_start_ms", "window_end_ms").agg(
+        F.count(F.lit(1)).alias("tick_count"), (F.max("event_ms") - F.min("event_ms")).alias("_span"))
+    return windows.select(
+        "key", F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis("window_end_ms").alias("window_end"), "tick_count",
+        F.when(F.col("tick_count") > 1, F.col("_span") / (F.col("tick_count") - 1)).alias("avg_gap_ms"))

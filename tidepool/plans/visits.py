@@ -63,6 +63,13 @@ PROFILE_CURRENT_UPSERT_SQL = f"""
 SELECT name, arg_max(job, seq) AS job, max(seq) AS updated_seq FROM ({_VALID_PROFILES_SQL}) GROUP BY name
 """
 
+PROFILE_HISTORY_SQL = f"""
+SELECT name, job, seq AS from_seq, lead(seq) OVER (PARTITION BY name ORDER BY seq) AS to_seq, arrived_at AS valid_from
+FROM (SELECT p.*, l.arrived_at, lag(job) OVER (PARTITION BY name ORDER BY seq) AS previous
+      FROM ({_VALID_PROFILES_SQL}) p JOIN profile_lines l USING (seq))
+WHERE previous IS DISTINCT FROM job
+"""
+
 
 def parsed_visits(lines: DataFrame) -> DataFrame:
     """Visit lines with the parsed (name, sex, amount) and ``reason``."""

@@ -32,6 +32,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the micro-batches that :func:`write_batch_once` left in ``folder``."""
+    fs, p = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+
+
 def write_batch_once(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
                      partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as micro-batch ``batch_id`` of ``folder`` exactly once."""

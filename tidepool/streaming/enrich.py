@@ -1,13 +1,12 @@
 """Enriching a fact stream from a dimension stream that shares its arrival
 order (the streaming form of :func:`tidepool.operators.enrich.enrich_latest`).
 
-Each micro-batch carries the dimension snapshot -- the latest row per key
-seen so far -- as a table versioned by batch id.  Batch ``n`` reads the
-snapshot of the latest earlier batch, applies the batch form to that snapshot
-plus its own rows (facts match the latest earlier dimension row, inside the
-batch or before it), writes its output and the new snapshot under its own
-batch id.  A retried batch therefore sees the same snapshot and rewrites the
-same files.  Unmatched facts are dropped, never retried.
+The latest dimension row per key is carried in a
+:class:`tidepool.streaming.keyed.KeyedTable`, to which each micro-batch adds the
+keys it changed.  A batch applies the batch form to the carried rows plus its
+own (facts match the latest earlier dimension row, inside the batch or before
+it).  A retried batch sees the same carried rows and leaves the same files.
+Unmatched facts are dropped, never retried.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tidepool.operators.aggregates import latest_per_key
 from tidepool.operators.enrich import enrich_latest
-from tidepool.streaming.batches import CarryStore, write_batch_once
+from tidepool.streaming.keyed import KeyedTable
 
 
 class EnrichFromSnapshot:
@@ -32,24 +31,22 @@ class EnrichFromSnapshot:
     def __init__(self, folder: str, keys: Sequence[str], seq: str, dim_fields: Sequence[str],
                  split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
                  emit: Callable[[DataFrame, int], None]):
-        self.folder, self.keys, self.seq = folder, list(keys), seq
+        self.keys, self.seq = list(keys), seq
         self.dim_fields = list(dim_fields)
         self.split, self.emit = split, emit
+        self.latest = KeyedTable(folder, self._latest)
+
+    def _latest(self, dims: DataFrame) -> DataFrame:
+        return latest_per_key(dims, self.keys, self.seq, self.dim_fields)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = CarryStore(spark, f"{self.folder}/carry")
-        previous = store.get_before(batch_id)
         batch = batch.persist()
         try:
             facts, dims = self.split(batch)
             dims = dims.select(*self.keys, self.seq, *self.dim_fields)
-            if previous is not None:
-                snapshot = spark.read.parquet(f"{self.folder}/snapshot/batch={previous['snapshot']}")
-                dims = snapshot.select(*dims.columns).unionByName(dims)
-            self.emit(enrich_latest(facts, dims, self.keys, self.seq, self.dim_fields), batch_id)
-            write_batch_once(latest_per_key(dims, self.keys, self.seq, self.dim_fields),
-                             f"{self.folder}/snapshot", batch_id)
-            store.put(batch_id, {"snapshot": batch_id})
+            carried = self.latest.before(batch.sparkSession, batch_id)
+            known = dims if carried is None else carried.unionByName(dims)
+            self.emit(enrich_latest(facts, known, self.keys, self.seq, self.dim_fields), batch_id)
+            self.latest.put(self._latest(dims), batch_id)
         finally:
             batch.unpersist()

@@ -1,5 +1,6 @@
-"""Keyed running state on streams, with the same answers as the batch forms
-in :mod:`tidepool.operators.sequences`.
+"""Count windows on streams, with the same answers as the batch form in
+:mod:`tidepool.operators.sequences` (running aggregates are in
+:mod:`tidepool.streaming.keyed`).
 
 Spark gives no order inside a group and rejects analytic windows on streams,
 so each processor gathers a key's rows of the micro-batch, sorts them by
@@ -21,28 +22,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class RunningSumProcessor(StatefulProcessor):
-    """Emits every row with the running sum of ``value`` for its key."""
-
-    def __init__(self, key: str, seq: str, value: str, out: str):
-        self.key, self.seq, self.value, self.out = key, seq, value, out
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", StructType([StructField("total", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.seq, kind="stable")
-        base = self.total.get()[0] if self.total.exists() else 0
-        sums = batch[self.value].astype("int64").cumsum() + base
-        self.total.update((int(sums.iloc[-1]),))
-        out = batch.copy()
-        out[self.out] = sums.values
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
 class CountWindowProcessor(StatefulProcessor):
     """Emits (key, first_seq, last_seq, sum) for every ``size`` rows of a key,
     carrying an incomplete group over to later batches."""
@@ -77,14 +56,6 @@ class CountWindowProcessor(StatefulProcessor):
         pass
 
 
-def stream_running_sum(df: DataFrame, key: str, seq: str, value: str, out: str = "running_sum") -> DataFrame:
-    """Streaming running sum per key (append mode, no timers)."""
-    schema = StructType(list(df.schema.fields) + [StructField(out, LongType())])
-    return df.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=RunningSumProcessor(key, seq, value, out), outputStructType=schema,
-        outputMode="Append", timeMode="None")
-
-
 def stream_count_window_sum(df: DataFrame, key: str, seq: str, value: str, size: int = 2) -> DataFrame:
     """Streaming count windows per key; an incomplete group waits for more rows."""
     key_type = df.schema[key].dataType
