@@ -4,12 +4,12 @@ sequential model, and the set sink against an in-memory fake client."""
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 import pytest
 
 from tests.oracle import assert_same
 from tidepool.plans import sockets as so
-from tidepool.sinks.external import write_expiring_set
 
 CASES = [
     (so.union_socket_lines, so.UNION_SOCKET_LINES_SQL),
@@ -66,15 +66,14 @@ class FileSetClient:
         self._log("expire", key, seconds, nx)
 
 
-def test_expiring_set_sink(spark):
-    import functools
-    import os
-    import tempfile
-
-    folder = tempfile.mkdtemp(prefix="run-setstore-", dir="/tmp")
-    log = os.path.join(folder, "calls.log")
-    df = spark.createDataFrame([("a",), ("b",), ("a",)], "member string").repartition(3)
-    write_expiring_set(df, "tags", 3600, functools.partial(FileSetClient, log))
-    calls = [line.rstrip("\n").split("\t") for line in open(log, encoding="utf-8")]
-    assert sorted(c[2] for c in calls if c[0] == "sadd") == ["a", "b"]
-    assert calls and all(c == ["expire", "tags", "3600", "True"] for c in calls if c[0] == "expire")
+def test_each_generation_goes_to_its_own_expiring_set(spark, odd_dir, tmp_path):
+    log = str(tmp_path / "calls.log")
+    members = so.tags_to_expiring_set(spark, odd_dir, functools.partial(FileSetClient, log))
+    with open(log, encoding="utf-8", newline="\n") as f:
+        calls = [line.rstrip("\n").split("\t") for line in f]
+    want = {(f"tags:{int(r['generation_start'].timestamp())}", r["member"]) for r in members.collect()}
+    added = [(c[1], c[2]) for c in calls if c[0] == "sadd"]
+    assert sorted(added) == sorted(want)
+    expiries = [c for c in calls if c[0] == "expire"]
+    assert {c[1] for c in expiries} == {key for key, _ in want}
+    assert all(c[2:] == ["3600", "True"] for c in expiries)

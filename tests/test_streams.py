@@ -58,3 +58,11 @@ def test_many_batches_per_run(spark, odd_dir, job, sql):
     # Several micro-batches on each side of the restart exercise the values
     # carried from batch to batch, not only across the restart.
     assert assert_same(job(spark, odd_dir, chunks=6), odd_dir, sql) > 0
+
+
+@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
+def test_empty_tables_give_no_rows(spark, odd_dir, tmp_path, job):
+    for name in ("meter_readings", "text_files", "tag_lines", "access_lines", "visit_lines", "profile_lines",
+                 "person_lines"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert job(spark, str(tmp_path)).count() == 0

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tidepool.functions.text import is_blank, jvm_split
 from tidepool.operators.expiry import assign_generation, generation_starts
 from tidepool.plans.sql_snippets import SIGNED_INT_RE, jvm_split_sql
 from tidepool.session import ensure_utc
+from tidepool.sinks.external import write_set_generations
 from tidepool.sources.tables import read_table
 
 SET_TTL_SECONDS = 3600
@@ -82,8 +85,17 @@ def set_members(lines: DataFrame, clock: str = "sent_at", ttl_seconds: int = SET
             .select("generation_start", "expires_at", "member"))
 
 
-def tags_to_expiring_set(spark: SparkSession, root: str) -> DataFrame:
+def tags_to_expiring_set(spark: SparkSession, root: str, client_factory: Callable[[], object] | None = None,
+                         set_key: str = "tags") -> DataFrame:
     """Members of each generation of the expiring tag set (expiry fixed at a
-    generation's first write)."""
+    generation's first write).
+
+    With ``client_factory`` the members are also written to a set store, each
+    generation to a set of its own; see
+    :func:`tidepool.sinks.external.write_set_generations`.
+    """
     ensure_utc(spark)
-    return set_members(read_table(spark, root, "tag_lines").select("sent_at", "line"))
+    members = set_members(read_table(spark, root, "tag_lines").select("sent_at", "line"))
+    if client_factory is not None:
+        write_set_generations(members, set_key, SET_TTL_SECONDS, client_factory)
+    return members

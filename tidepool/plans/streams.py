@@ -20,6 +20,7 @@ from tidepool.operators.aggregates import latest_per_key, top_n
 from tidepool.operators.prefix import join_by_keys, running
 from tidepool.operators.sequences import running_list, value_periods, with_next_seq
 from tidepool.plans import access_logs, visits
+from tidepool.plans.corpus import window_word_counts
 from tidepool.session import ensure_utc, shuffle_partitions, work_dir
 from tidepool.sources.tables import read_table
 from tidepool.streaming.batches import path_exists, write_batch_once
@@ -140,7 +141,6 @@ def _run_phases(df: DataFrame, seq: str, src: str, start_query, chunks: int = RE
         run_to_end(start_query())
 
 
-@_stateful
 def replay_stream_in_order(spark: SparkSession, root: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
     """The readings replayed as a stream in ``seq`` order over several
     micro-batches, each row tagged with its micro-batch number."""
@@ -239,34 +239,26 @@ def stream_value_lists(spark: SparkSession, root: str, chunks: int = REPLAY_CHUN
     return _resumed_meter_stream(spark, root, "value-lists", ["meter_id"], start_state, chunks)
 
 
-@_stateful
 def stream_word_count_windows(spark: SparkSession, root: str, size: str = "5 seconds",
-                              chunks: int = RESUME_CHUNKS) -> DataFrame:
+                              chunks: int = REPLAY_CHUNKS) -> DataFrame:
     """Word counts per tumbling window of the write clock over the corpus
     lines read as a stream (space split, case kept, empty tokens dropped).
 
-    Update mode without a watermark: every line counts however it is
-    ordered; each batch writes the counts it changed, and the latest count
-    per (window, word) is the answer.
+    Each micro-batch writes its own counts and the answer adds them up, so a
+    line counts however late it comes and no window has to be kept open.
     """
     _prepare(spark)
     base = work_dir(spark, "word-windows")
     lines = read_table(spark, root, "text_files").select("line_id", "written_at", "line")
     write_chunks(lines, "line_id", f"{base}/src", chunks)
-    stream = replay_stream(spark, f"{base}/src", lines.schema)
-    words = stream.select(F.window("written_at", size).alias("w"),
-                          F.explode(F.filter(F.split("line", " ", -1), lambda t: t != "")).alias("word"))
-    counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                                      "word", "count"), f"{base}/out", batch_id)
+        write_batch_once(window_word_counts(batch, size=size), f"{base}/counts", batch_id)
 
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink)
+    run_to_end(replay_stream(spark, f"{base}/src", lines.schema).writeStream.foreachBatch(sink)
                .option("checkpointLocation", f"{base}/ckpt"))
-    out = spark.read.parquet(f"{base}/out")
-    latest = out.groupBy("window_start", "window_end", "word").agg(F.max_by("count", "batch").alias("count"))
-    return latest
+    return spark.read.parquet(f"{base}/counts").groupBy("window_start", "window_end", "word").agg(
+        F.sum("count").alias("count"))
 
 
 class ShardedTextSink:
@@ -313,6 +305,8 @@ def export_lines_by_shard(lines: DataFrame, target: str, shards: int = 8, overwr
 
     _run_phases(lines, "seq", f"{base}/src", start, chunks)
     back = spark.read.option("lineSep", "\n").text(target)
+    if "shard" not in back.columns:  # no line was written, so there is no shard folder
+        back = back.withColumn("shard", F.lit(None))
     return back.select(F.col("shard").cast("int").alias("shard"), F.col("value").alias("line"))
 
 
@@ -417,7 +411,8 @@ def access_log_ingest(spark: SparkSession, root: str, chunks: int = RESUME_CHUNK
         return start_main()
 
     _run_phases(messages, "msg_id", f"{base}/src", start_both, chunks)
-    return spark.read.parquet(table).select("msg_id", "received_at", *access_logs.RECORD_COLUMNS)
+    columns = access_logs.valid_access(messages).select("msg_id", "received_at", *access_logs.RECORD_COLUMNS)
+    return spark.read.schema(columns.schema).parquet(table).select(*columns.columns)
 
 
 @_stateful
@@ -474,44 +469,34 @@ def stream_traffic_per_minute(spark: SparkSession, root: str, delay_minutes: int
         F.sum("requests").alias("requests"), F.sum("total_traffic").alias("total_traffic"))
 
 
-@_stateful
 def shopping_time_windows_stream(spark: SparkSession, root: str, size: str = "5 seconds",
-                                 chunks: int = RESUME_CHUNKS) -> DataFrame:
-    """Both visit files read as two streams and merged into one (no order
-    between them), parsed strictly with invalid lines quarantined by
-    ``seq``, one account excluded, minutes summed per name, sex and window.
+                                 chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Both visit files read as one stream, parsed strictly with invalid lines
+    quarantined by ``seq``, one account excluded, minutes summed per name, sex
+    and window.
 
-    Update mode without a watermark, so a late line still counts; each batch
-    writes the sums it changed and the latest sum per group is the answer.
+    Each micro-batch writes its own sums and the answer adds them up, so a late
+    line still counts and no window has to be kept open.
     """
     _prepare(spark)
     base = work_dir(spark, "shopping")
-    lines = read_table(spark, root, "visit_lines").select("seq", "file_name", "arrived_at", "line")
-    names = [r[0] for r in lines.select("file_name").distinct().collect()]
-    streams = []
-    for i, name in enumerate(sorted(names)):
-        write_chunks(lines.where(F.col("file_name") == name), "seq", f"{base}/src-{i}", chunks)
-        streams.append(replay_stream(spark, f"{base}/src-{i}", lines.schema))
-    merged = streams[0]
-    for other in streams[1:]:
-        merged = merged.unionByName(other)
-
-    bad = visits.quarantined(visits.parsed_visits(merged))
-    run_to_end(bad.writeStream.format("parquet").option("path", f"{base}/quarantine")
-               .option("checkpointLocation", f"{base}/ckpt-quarantine"))
-
-    sums = visits.shopping_time_windows_of(merged, size)
+    lines = read_table(spark, root, "visit_lines").select("seq", "arrived_at", "line")
+    write_chunks(lines, "seq", f"{base}/src", chunks)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{base}/out", batch_id)
+        batch = batch.persist()
+        try:
+            write_batch_once(visits.quarantined(visits.parsed_visits(batch)), f"{base}/quarantine", batch_id)
+            write_batch_once(visits.shopping_time_windows_of(batch, size), f"{base}/sums", batch_id)
+        finally:
+            batch.unpersist()
 
-    run_to_end(sums.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{base}/ckpt"))
-    out = spark.read.parquet(f"{base}/out")
-    return out.groupBy("name", "sex", "window_start", "window_end").agg(
-        F.max_by("total_amount", "batch").alias("total_amount"))
+    run_to_end(replay_stream(spark, f"{base}/src", lines.schema).writeStream.foreachBatch(sink)
+               .option("checkpointLocation", f"{base}/ckpt"))
+    return spark.read.parquet(f"{base}/sums").groupBy("name", "sex", "window_start", "window_end").agg(
+        F.sum("total_amount").alias("total_amount"))
 
 
-@_stateful
 def profile_current_upsert_stream(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Profile changes streamed in ``seq`` order and upserted into a table
     keyed by name (last write wins), invalid lines quarantined; stopped
@@ -582,7 +567,6 @@ def profile_history(spark: SparkSession, root: str, chunks: int = REPLAY_CHUNKS)
                           F.col("arrived_at").alias("valid_from"))
 
 
-@_stateful
 def enrich_visits_keyed_text_stream(spark: SparkSession, root: str, chunks: int = RESUME_CHUNKS) -> DataFrame:
     """Visits and profile changes replayed as one stream in their shared
     arrival order; each visit is keyed by name and joined to the profile
@@ -614,7 +598,6 @@ def enrich_visits_keyed_text_stream(spark: SparkSession, root: str, chunks: int
     return spark.read.parquet(f"{base}/out").select("seq", "text")
 
 
-@_stateful
 def persons_to_table_stream(spark: SparkSession, root: str, jdbc_url: str | None = None,
                             jdbc_table: str = "persons", jdbc_properties: dict | None = None,
                             chunks: int = RESUME_CHUNKS) -> DataFrame:

@@ -9,7 +9,7 @@ delete of one batch's rows) run from the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import batched
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,26 +59,35 @@ class JdbcBatchAppender:
          .write.jdbc(self.url, self.table, mode="append", properties=self.properties))
 
 
-def write_expiring_set(members: DataFrame, set_key: str, ttl_seconds: int,
-                       client_factory: Callable[[], object], member: str = "member") -> None:
-    """Add every ``member`` to the set ``set_key`` of an external store and
-    give the set a time-to-live only when it has none, so later writes never
-    extend it.
+def write_expiring_sets(members: DataFrame, ttl_seconds: int, client_factory: Callable[[], object],
+                        set_key: str = "set_key", member: str = "member") -> None:
+    """Add every ``member`` to the set its row names in ``set_key`` and give a
+    set a time-to-live only when it has none, so later writes never extend it.
 
     ``client_factory`` builds a client with ``sadd(key, *members)`` and
     ``expire(key, seconds, nx=True)`` (set only when no expiry exists, as
-    redis-py offers); one client is made per partition, and the ``nx`` flag
-    keeps concurrent partitions from extending each other's expiry.
+    redis-py offers).  Each partition makes one client and sends up to 1,000
+    members of a set in one call.
     """
 
     def write_partition(rows: Iterable) -> None:
         client = None
-        for group in batched((row[member] for row in rows), 1000):
-            client = client or client_factory()
-            client.sadd(set_key, *group)
-            client.expire(set_key, ttl_seconds, nx=True)
-
-    members.select(member).distinct().foreachPartition(write_partition)
+        for key, of_set in groupby(rows, key=lambda row: row[set_key]):
+            for group in batched((row[member] for row in of_set), 1000):
+                client = client or client_factory()
+                client.sadd(key, *group)
+                client.expire(key, ttl_seconds, nx=True)
+
+    members.select(set_key, member).distinct().sortWithinPartitions(set_key).foreachPartition(write_partition)
+
+
+def write_set_generations(members: DataFrame, name: str, ttl_seconds: int,
+                          client_factory: Callable[[], object]) -> None:
+    """Write (generation_start, member) rows, each generation to a set of its
+    own named ``<name>:<start in epoch seconds>``, so that a new generation never
+    mixes with one that is about to expire."""
+    key = F.concat(F.lit(f"{name}:"), F.unix_seconds("generation_start").cast("string"))
+    write_expiring_sets(members.select(key.alias("set_key"), "member"), ttl_seconds, client_factory)
 
 
 def publish_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str,

@@ -203,7 +203,7 @@ class ExpiringSetBatches:
     same pointer-doubling chain as the batch form.  Each batch writes its
     (generation_start, expires_at, member) rows once; with ``client_factory``
     the members also go to the live store (see
-    :func:`tidepool.sinks.external.write_expiring_set`).  A member written in
+    :func:`tidepool.sinks.external.write_set_generations`).  A member written in
     several batches of one generation appears once per batch; read the
     output with ``distinct`` (a set store keeps it once anyway).
     """
@@ -216,7 +216,7 @@ class ExpiringSetBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from tidepool.functions.text import is_blank, jvm_split
         from tidepool.operators.expiry import assign_generation, generation_starts
-        from tidepool.sinks.external import write_expiring_set
+        from tidepool.sinks.external import write_set_generations
 
         spark = batch.sparkSession
         store = CarryStore(spark, f"{self.folder}/carry")
@@ -243,7 +243,7 @@ class ExpiringSetBatches:
             write_batch_once(members.select("generation_start", "expires_at", "member"), f"{self.folder}/out",
                              batch_id)
             if self.client_factory is not None:
-                write_expiring_set(members, self.set_key, self.ttl, self.client_factory)
+                write_set_generations(members, self.set_key, self.ttl, self.client_factory)
             newest = starts.agg(F.max("generation_start")).first()[0]
             store.put(batch_id, {"start_us": newest if newest is not None else open_start})
         finally:
