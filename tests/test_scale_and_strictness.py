@@ -51,6 +51,13 @@ def test_csv_keeps_padding_empty_text_and_nulls(spark, tmp_path):
     assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "csv"), "id int, name string", sep="||").collect()) == rows
 
 
+def test_csv_keeps_line_breaks_inside_values(spark, tmp_path):
+    rows = [(1, "two\nlines"), (2, "a;b\n\n"), (3, None), (4, "plain")]
+    write_csv(spark.createDataFrame(rows, "id int, name string"), str(tmp_path / "csv"), sep=";")
+    back = read_csv(spark, str(tmp_path / "csv"), "id int, name string", sep=";", line_breaks=True)
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
 def test_malformed_row_fails_whatever_is_selected(spark, tmp_path):
     (tmp_path / "t.csv").write_text("id;n\n1;2\n2;x\n")
     table = read_typed_csv(spark, str(tmp_path / "t.csv"), "id int, n int")

@@ -128,3 +128,26 @@ def test_text_stream_reads_new_files(spark):
     run_to_end(src.text_stream(spark, folder).writeStream.format("parquet").option("path", out)
                .option("checkpointLocation", out + "-ckpt"))
     assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == ["", "x", "y"]
+
+
+def test_flat_map_and_map_partitions(spark):
+    numbers = spark.range(6, numPartitions=3).withColumnRenamed("id", "n")
+    repeated = udfs.flat_map(numbers, lambda rows: rows.loc[rows.index.repeat(rows["n"])], "n long")
+    assert sorted(r["n"] for r in repeated.collect()) == [n for n in range(6) for _ in range(n)]
+
+    def total(batches):
+        yield pd.DataFrame({"total": [sum(int(b["n"].sum()) for b in batches)]})
+
+    assert sorted(r["total"] for r in udfs.map_partitions(numbers, total, "total long").collect()) == [1, 5, 9]
+
+
+def test_counter_stream_counts_from_one_in_every_copy(spark, tmp_path):
+    counted = src.counter_stream(spark, rows_per_second=50, copies=2)
+    query = (counted.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "ckpt")).start())
+    while sum(p["numInputRows"] for p in query.recentProgress) < 50:
+        query.awaitTermination(1)
+    query.stop()
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    values = {copy: sorted(r["value"] for r in rows if r["copy"] == copy) for copy in (1, 2)}
+    assert values[1] == values[2] == list(range(1, len(values[1]) + 1))

@@ -64,47 +64,16 @@ def access_fields(payload: str | Column) -> Column:
     return F.split(F.regexp_replace(payload, r"\t\z", ""), "\t", -1)
 
 
-def parse_access_line(payload: str | Column) -> Column:
-    """Struct of a typed access-log record and its validation ``reason``.
+def with_access_record(df: DataFrame, payload: str = "line") -> DataFrame:
+    """Add the typed access-record columns and ``reason`` to ``df``.
 
     A payload is valid when, after removing one trailing tab, it has exactly
     seven non-empty tab-separated fields, the level is ``M`` or ``E``, the
     time is a real ``yyyy-MM-dd HH:mm:ss`` instant (UTC session zone) and
     traffic is base-10 digits that fit in 64 bits.  The domain is
     lower-cased; other fields are kept exactly.
-    """
-    payload = _col(payload)
-    parts = access_fields(payload)
-    n = F.size(parts)
-
-    def part(i: int) -> Column:
-        return F.when(n == 7, parts.getItem(i))
-
-    vendor, region, level, time_text, ip, domain, traffic_text = (part(i) for i in range(7))
-    event_time = F.when(time_text.rlike(ACCESS_TIME_SHAPE),
-                        access_time(time_text))
-    traffic = unsigned_long(traffic_text)
-    any_empty = F.exists(parts, lambda x: x == "")
-    reason = (
-        F.when(payload.isNull() | (payload == ""), F.lit("empty_payload"))
-        .when(n != 7, F.lit("field_count"))
-        .when(any_empty, F.lit("empty_field"))
-        .when(~level.isin(*ACCESS_LEVELS), F.lit("bad_level"))
-        .when(event_time.isNull(), F.lit("bad_time"))
-        .when(traffic.isNull(), F.lit("bad_traffic"))
-    )
-    return F.struct(
-        vendor.alias("vendor"), region.alias("region"), level.alias("level"),
-        time_text.alias("time"), event_time.alias("event_time"), ip.alias("ip"),
-        F.lower(domain).alias("domain"), traffic.alias("traffic"), reason.alias("reason"),
-    )
-
-
-def with_access_record(df: DataFrame, payload: str = "line") -> DataFrame:
-    """Add the typed access-record columns and ``reason`` to ``df``.
 
-    Same rules as :func:`parse_access_line`, staged as successive projections
-    so the split, the time parse and the number parse each run once per row
+    The work is staged as successive projections so the split, the time parse and the number parse each run once per row
     (a single nested expression would repeat them inside every field).
     """
     f = F.col("_f")
@@ -146,7 +115,7 @@ def access_field(payload: str | Column, name: str) -> Column:
 
 def is_valid_access(payload: str | Column) -> Column:
     """True for a valid access payload (same rules as
-    :func:`parse_access_line`): one anchored regular expression for the
+    :func:`with_access_record`): one anchored regular expression for the
     shape, plus the two checks a pattern cannot make -- a real calendar time
     and traffic that fits in 64 bits."""
     p = _col(payload)

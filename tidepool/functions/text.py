@@ -47,14 +47,6 @@ def word_tokens(text: str | Column, lower: bool = True, keep_empty: bool = False
     return F.filter(F.split(text, pattern, -1), lambda t: t != "")
 
 
-def space_tokens(text: str | Column, drop_empty: bool = False) -> Column:
-    """Split on single spaces (``line.split(" ")``); optionally drop empties."""
-    parts = jvm_split(text, " ")
-    if drop_empty:
-        return F.filter(parts, lambda t: t != "")
-    return parts
-
-
 def is_blank(text: str | Column) -> Column:
     """Null, empty, or only white space."""
     text = _col(text)

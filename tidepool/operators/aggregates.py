@@ -7,15 +7,12 @@ shuffle too), so a hot key never has to fit in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-
-def group_sum(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(value).alias(out or f"sum_{value}"))
+from tidepool.operators.routing import tag_partition
 
 
 def group_max(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:
@@ -24,12 +21,6 @@ def group_max(df: DataFrame, keys: Sequence[str], value: str, out: str | None =
     return df.groupBy(*keys).agg(F.max(value).alias(out or f"max_{value}"))
 
 
-def group_average(df: DataFrame, keys: Sequence[str], value: str | Column, out: str = "average") -> DataFrame:
-    """Mean from a mergeable (sum, count) pair; text values are cast first."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.avg(v.cast("double")).alias(out))
-
-
 def extreme_row(df: DataFrame, keys: Sequence[str], fields: Sequence[str],
                 order: Sequence[Column]) -> DataFrame:
     """The whole row (``fields``) with the smallest ``order`` tuple per key.
@@ -64,25 +55,10 @@ def first_n(df: DataFrame, seq: str, n: int) -> DataFrame:
     return df.orderBy(seq).limit(n)
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
-    """One row per key: the first by ``order`` when given, else any."""
-    if order is None:
-        return df.dropDuplicates(list(keys))
-    fields = [c for c in df.columns if c not in keys]
-    return extreme_row(df, keys, fields, order)
-
-
 def group_partial_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts per key within each input partition (partial results by
     design: one row per partition and key)."""
-    return df.groupBy(F.spark_partition_id().alias("partition"), *keys).count()
-
-
-def group_apply(df: DataFrame, keys: Sequence[str], fn: Callable, schema: StructType | str) -> DataFrame:
-    """Run ``fn(pandas.DataFrame) -> pandas.DataFrame`` over each key's whole
-    group.  Each group must fit in one task's memory: prefer a built-in
-    aggregate whenever one expresses the result."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    return tag_partition(df).groupBy("partition", *keys).count()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], seq: str, fields: Sequence[str]) -> DataFrame:

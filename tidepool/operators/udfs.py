@@ -13,8 +13,6 @@ run Python on the executors and leave whole-stage code generation.
   combiner.
 * :func:`window_apply` -- a function over the rows of each key and tumbling
   window, with the window bounds.
-* :class:`RowWriter` -- a streaming sink with an open / process / close
-  lifecycle per partition and epoch.
 """
 
 from __future__ import annotations
@@ -114,18 +112,3 @@ def window_apply(df: DataFrame, keys: Sequence[str], time: str, size: str,
                   group.drop(columns=["_ws", "_we"]))
 
     return framed.groupBy(*keys, "_ws", "_we").applyInPandas(run, schema)
-
-
-class RowWriter:
-    """Base class for ``writeStream.foreach``: override :meth:`open`,
-    :meth:`process` and :meth:`close`.  Spark calls ``open`` once per
-    partition and epoch; returning False skips an epoch already written."""
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        return True
-
-    def process(self, row) -> None:
-        raise NotImplementedError
-
-    def close(self, error) -> None:
-        pass

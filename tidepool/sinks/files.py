@@ -51,8 +51,12 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\n", he
           ignoreTrailingWhiteSpace=False))
 
 
-def read_csv(spark, path: str, schema: StructType | str, sep: str = ",", line_sep: str = "\n",
-             header: bool = False) -> DataFrame:
-    """Read back what :func:`write_csv` wrote, with fixed types."""
-    return spark.read.csv(path, schema=schema, sep=sep, lineSep=line_sep, header=header,
-                          nullValue=NULL_FIELD, mode="FAILFAST")
+def read_csv(spark, path: str, schema: StructType | str, sep: str = ",", line_sep: str | None = None,
+             header: bool = False, line_breaks: bool = False) -> DataFrame:
+    """Read back what :func:`write_csv` wrote, with fixed types.
+
+    ``line_breaks`` admits line breaks inside quoted values; Spark then reads
+    each file in one task instead of splitting it."""
+    layout = {"lineSep": line_sep} if line_sep else {}
+    return spark.read.csv(path, schema=schema, sep=sep, header=header, multiLine=line_breaks,
+                          nullValue=NULL_FIELD, mode="FAILFAST", **layout)

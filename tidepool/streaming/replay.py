@@ -61,13 +61,6 @@ def replay_stream(spark: SparkSession, folder: str, schema, files_per_batch: int
             .option("pathGlobFilter", "*.parquet").parquet(folder))
 
 
-def table_stream(spark: SparkSession, table_path: str, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet table file (or folder) as a stream, for sources already in
-    arrival order."""
-    schema = spark.read.parquet(table_path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table_path)
-
-
 def run_to_end(writer):
     """Start a stream writer with an available-now trigger, wait for it to
     drain the input, and return the finished query (raises on failure)."""
