@@ -51,9 +51,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize all documents and place their pieces in training sequences."""
-    pieces = token_pieces(docs, default_vocabulary(), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    """Tokenize all documents and place their pieces, token ids included, in
+    training sequences."""
+    pieces = token_pieces(docs, default_vocabulary(), SEQUENCE_TOKENS, keep_ids=True)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

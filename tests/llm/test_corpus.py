@@ -16,6 +16,8 @@ from tidepool.llm.components import connected_components
 from tidepool.llm.jaccard_join import similar_documents
 from tidepool.llm.mixing import mixed_documents
 from tidepool.llm.neighbours import nearest_by_inner_product
+from tidepool.llm.packing import default_vocabulary
+from tidepool.llm.tokens import text_encoder
 from tidepool.llm.toxicity import document_toxicity
 from tidepool.llm.words import WORD_PATTERN
 
@@ -123,3 +125,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, labelled):
     assert 440 <= clean.count() <= 460
     assert corpus_pipeline.drop_near_duplicates(spark, clean, labelled).count() == clean.count()
     assert corpus_pipeline.run(spark, labelled).count() > 0
+
+
+def test_packed_pieces_hold_their_token_ids(spark, save_documents):
+    folder = save_documents([(1, prose(1, 20), "s"), (2, prose(2, 3000), "s"), (3, None, "s")])
+    rows = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    encode = text_encoder(default_vocabulary())
+    for doc_id, text in ((1, prose(1, 20)), (2, prose(2, 3000)), (3, "")):
+        pieces = sorted((row for row in rows if row["doc_id"] == doc_id), key=lambda row: row["start"])
+        assert all(len(row["ids"]) == 4 * row["length"] for row in pieces)
+        assert b"".join(row["ids"] for row in pieces) == encode(text) + bytes(4)
