@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.conftest import prose
+from tidepool.llm import jaccard_join
 from tidepool.llm.components import connected_components
-from tidepool.llm.jaccard_join import similar_documents
+from tidepool.llm.jaccard_join import chosen_paths, near_duplicates, similar_documents
 from tidepool.llm.mixing import mixed_documents
 from tidepool.llm.neighbours import nearest_by_inner_product
 from tidepool.llm.packing import default_vocabulary
@@ -50,6 +51,23 @@ def test_join_finds_all_links(spark, save_documents):
     assert [rows[i]["class_id"] for i in (0, 1, 2)] == [0, 1, 2]
 
 
+def test_join_repeats_until_the_deepest_groups_reach_the_recall(spark, monkeypatch):
+    asked = []
+
+    def paths(sketches, runs, limit, depth):
+        asked.append((runs, depth))
+        return chosen_paths(sketches, runs, limit, depth)
+
+    monkeypatch.setattr(jaccard_join, "chosen_paths", paths)
+    near_duplicates(spark.createDataFrame([(1, prose(1, 50)), (2, prose(1, 50))], "id long, text string"), 0.9999, 6)
+    # A pair at the threshold is apart after six splits of one run with this probability.
+    lost = 0.0
+    for _ in range(6):
+        apart = 0.2 + 0.8 * lost
+        lost = 0.75 * apart + 0.25 * apart**2
+    assert [depth for _, depth in asked] == [6] and lost ** asked[0][0] <= 0.0001
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 101), (101, 100), (7, 7)]
     labels = {r["node"]: r["label"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

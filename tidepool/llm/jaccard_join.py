@@ -97,10 +97,11 @@ def _children(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.n
     second = (drawn >> np.uint64(40)).astype(float) / (1 << 24) < 1 / SIMILARITY - 1
     out_rows, out_nodes = [], []
     for turn, at in ((1, rows), (2, rows[second])):
-        coordinate = (mix(drawn[at] + np.uint64(turn)) % np.uint64(COORDINATES)).astype(np.int64)
+        split = mix(drawn[at] + np.uint64(turn))  # from the mixed id: ids of runs are neighbours, and their splits must differ
+        coordinate = (split % np.uint64(COORDINATES)).astype(np.int64)
         value = sketches[at, coordinate].astype(np.uint64)
         out_rows.append(at)
-        out_nodes.append(mix(mix(nodes[at] + np.uint64(turn)) ^ (value + np.uint64(1))))
+        out_nodes.append(mix(split ^ (value + np.uint64(1))))
     return np.concatenate(out_rows), np.concatenate(out_nodes)
 
 
@@ -250,7 +251,7 @@ def _shingles_of(documents: DataFrame) -> DataFrame:
     return documents.select("key", "text").mapInArrow(shingle, "key binary, shingles binary")
 
 
-def runs_for(recall: float, depth: int = 3) -> int:
+def runs_for(recall: float, depth: int) -> int:
     """Runs after which a pair at the threshold has met with this probability,
     when a run splits groups ``depth`` times."""
     lost = 0.0
@@ -275,7 +276,7 @@ def near_duplicates(documents: DataFrame, recall: float = 0.9999, depth: int = 6
     sketches = written(_sketches(keyed), "sketches")
     texts = written(sketches.where("sketch is not null").groupBy("key").agg(
         F.min("id").alias("id"), F.any_value("sketch").alias("sketch")), "texts")
-    groups = written(_blocks(chosen_paths(texts.select("key", "sketch"), runs_for(recall), GROUP_LIMIT, depth), GROUP_LIMIT), "groups")
+    groups = written(_blocks(chosen_paths(texts.select("key", "sketch"), runs_for(recall, depth), GROUP_LIMIT, depth), GROUP_LIMIT), "groups")
     met = groups.groupBy("key").agg(F.collect_set("node").alias("nodes"))
     tasks = F.pmod(F.xxhash64("node", "left", "right"), F.lit(1 + groups.count() // 16_384)).alias("task")
     columns = "node long, left int, right int, own int, key binary, sketch binary, nodes array<long>"
