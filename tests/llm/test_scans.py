@@ -52,6 +52,9 @@ def test_bad_host_is_dropped_and_small_host_is_not(spark, save_documents):
     ("card 4111 1111 1111 1111, 4111 1111 1111 1112", [("card", 5, 24)]),
     ("call +1 (017) 555-7713 now", [("phone", 5, 22)]),
     ("IBAN GB82 WEST 1234 5698 7654 32 ok", [("iban", 5, 32)]),
+    ("ES91 2100 0418 4502 0005 1332 BIC", [("iban", 0, 29)]),
+    ("BE68539007547034 EUR, BE68 5390 0754 7034 AMOUNT", [("iban", 0, 16), ("iban", 22, 41)]),
+    ("REF AB12 CODE BE68 5390 0754 7034 ES91 2100 0418 4502 0005 1332", [("iban", 14, 33), ("iban", 34, 63)]),
     ("phone 030 1234 5678", [("local_phone", 6, 19)]),
     ("sum 030 1234 5678", []),
     ("", []),

@@ -36,6 +36,13 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?0?[0-9]{2,4}\)?[\x20/-][0-9]{3,4}[\x20-][0-9]{3,4}(?![\w-])")
 
+#: Characters of an account number in each country that issues them.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 #: Words that make a nearby number likelier to be of that kind.
 CONTEXT = {
     "card": re.compile(r"\b(card|credit|debit|visa|mastercard|carte|karte|tarjeta)\b", re.I),
@@ -64,6 +71,22 @@ def iban_valid(text: str) -> bool:
     return 15 <= len(packed) <= 34 and int("".join(str(int(c, 36)) for c in packed[4:] + packed[:4])) % 97 == 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers from left to right.  A match may run on into upper-case
+    words behind the number, so it is also cut at each of its spaces.  The part
+    must have its country's length, if that is known, and pass the check."""
+    at = 0
+    while match := _IBAN.search(text, at):
+        start, at = match.start(), match.start() + 1
+        length = IBAN_LENGTHS.get(match[0][:2])
+        ends = [match.end(), *(i for i in range(match.end() - 1, start, -1) if text[i] == " ")]
+        for end in ends:
+            if length in (None, end - start - text.count(" ", start, end)) and iban_valid(text[start:end]):
+                yield start, end
+                at = end
+                break
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -92,7 +115,7 @@ _FINDERS: dict[str, Callable[[str], Iterator[tuple[int, int]]]] = {
     "ip": _matches(_IP, lambda s: all(len(part := p.lstrip("0")) <= 3 and int(part or 0) <= 255 for p in s.split("."))),
     "card": _matches(_CARD, lambda s: 12 <= len(d := _digits(s)) <= 19 and luhn_valid(d)),
     "phone": _matches(_PHONE, lambda s: 9 <= len(_digits(s)) <= 15),
-    "iban": _matches(_IBAN, iban_valid),
+    "iban": _ibans,
     "local_phone": _matches(_LOCAL_PHONE, lambda s: 9 <= len(_digits(s)) <= 12),
 }
 _DIGIT = re.compile("[0-9]")
