@@ -7,14 +7,15 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import prose
 from tidepool.llm.license_scan import NOTICES, LicenseScanner, document_licenses
-from tidepool.llm.lm_scoring import document_scores
+from tidepool.llm.lm_scoring import _bounds, _grams, backoff_scores, document_scores
 from tidepool.llm.pii import find_personal_data, iban_valid, mask_text, personal_data_in_documents
 from tidepool.llm.quality import document_quality, measure_texts
-from tidepool.llm.words import WORD_PATTERN
+from tidepool.llm.words import WORD_PATTERN, window_hashes, word_hashes
 
 
 def plain_measures(text: str) -> tuple[int, ...]:
@@ -110,6 +111,19 @@ def test_scores_equal_stupid_backoff(spark, odd_documents):
         assert a == pytest.approx(b)
 
 
+def test_shared_hashes_never_make_a_score_infinite():
+    words, counts = word_hashes([b"one two"])
+    unseen = backoff_scores(words, counts, [np.array([1, 1]), np.array([1])], 100)
+    shared = backoff_scores(words, counts, [np.array([1, 1]), np.array([2])], 100)  # seen elsewhere, but its context is not
+    assert np.isfinite(shared).all() and shared == unseen
+
+
+def test_ngrams_are_told_apart_by_all_64_bits():
+    words = np.array([1, 2], np.uint64) << np.uint64(32)
+    assert (_grams(words, np.array([2]), 2) == window_hashes(words, np.array([2]), 2)[0]).all()
+    assert _bounds(2).tolist() == [1 << 63]
+
+
 def test_scans_take_odd_and_empty_tables(spark, odd_documents, save_documents):
     jobs = (document_quality, personal_data_in_documents, document_scores)
     rows = spark.read.parquet(f"{odd_documents}/documents.parquet").count()

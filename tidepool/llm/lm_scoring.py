@@ -59,21 +59,23 @@ def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grams(words: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
-    """56-bit hashes of all n-grams.  Even with 10**13 different n-grams in the
-    corpus, only one in several thousand shares its hash with another."""
-    return window_hashes(words, counts, n)[0] >> np.uint64(8)
+    """64-bit hashes of all n-grams.  Among 3 * 10**9 different n-grams, less
+    than one pair is expected to share its hash."""
+    return window_hashes(words, counts, n)[0]
 
 
 def _bounds(parts: int) -> np.ndarray:
     """The first hash of every part of the count tables but the first."""
-    return np.array([(part << 56) // parts for part in range(1, parts)], np.uint64)
+    return np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
 
 
 def backoff_scores(words: np.ndarray, counts: np.ndarray, totals: list[np.ndarray], corpus_words: int) -> np.ndarray:
     """The summed log score of each text.
 
     ``totals[n - 1]`` has the corpus count of every n-gram inside a text, in
-    order.  Words that no other text has count as half an occurrence.
+    order.  Words that no other text has count as half an occurrence.  An n-gram
+    counted more often than its context shares its hash with another one and is
+    taken as unseen.
     """
     text = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(words)) - (np.cumsum(counts) - counts)[text]
@@ -95,7 +97,7 @@ def backoff_scores(words: np.ndarray, counts: np.ndarray, totals: list[np.ndarra
             score = np.log(np.maximum(others, 0.5) / rest)
         else:
             context = np.concatenate([[0], shorter[:-1]])
-            seen = ends & (others > 0)
+            seen = ends & (others > 0) & (others <= context)
             score = np.where(ends, score + np.log(BACKOFF), score)
             score[seen] = np.log(others[seen] / context[seen])
         shorter = others
