@@ -82,6 +82,30 @@ def test_every_notice_is_found_and_other_wording_is_not(spark, save_documents):
     assert [(row["doc_id"], row["license"], row["start"], row["end"]) for row in rows] == [(1, "MIT", 0, 30)]
 
 
+def test_licenses_with_much_the_same_wording_are_told_apart():
+    scanner = LicenseScanner()
+    notices = {name: notice for name, notice in NOTICES if name.endswith("-or-later") or "BSD" in name}
+
+    def found(text):
+        return [finding.license for finding in scanner.scan(f"{prose(3, 80)}\n{text} {prose(4, 80)}")]
+
+    gpl = notices["GPL-3.0-or-later"]
+    assert found(gpl.replace("version 3", "version 2")) == ["GPL-2.0-or-later"]
+    assert found(gpl.replace("GNU", "GNU Affero")) == ["AGPL-3.0-or-later"]
+    assert found(gpl.replace("GNU", "GNU Lesser")) == ["LGPL-3.0-or-later"]
+    assert found(gpl.replace("This program", "This library")) == ["GPL-3.0-or-later"]
+    assert found(gpl.replace("version 3", "version 4")) == []
+    apache = max((notice for name, notice in NOTICES if name == "Apache-2.0"), key=len)
+    assert found(apache.replace("LICENSE-2.0", "LICENSE-2.0.txt")) == ["Apache-2.0"]
+    three = notices["BSD-3-Clause"]  # without numbers
+    assert found(three.replace("the copyright holder", "Example Works")) == ["BSD-3-Clause"]
+    start, end = three.index("Neither"), three.index("THIS SOFTWARE")
+    assert found(three[:start] + three[end:]) == ["BSD-2-Clause"]
+    assert found(three[:three.index("Redistributions")]) == ["LicenseRef-BSD"]
+    listed = three.replace("Redistributions of", "1. Redistributions of").replace("Redistributions in", "2. Redistributions in")
+    assert found(listed.replace("Neither", "3. Neither")) == ["BSD-3-Clause"]
+
+
 def test_scores_equal_stupid_backoff(spark, odd_documents):
     documents = spark.read.parquet(f"{odd_documents}/documents.parquet").collect()
     words = [re.findall(WORD_PATTERN, row["text"] or "") for row in documents]

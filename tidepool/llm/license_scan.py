@@ -20,22 +20,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.sources.tables import read_table
 
-#: The wording of common notices, by SPDX identifier; one license may have several.
+_BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:"""
+_BSD_CLAUSES = """1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY"
+_BSD_2 = f"{_BSD_OPENING} {_BSD_CLAUSES} {_BSD_END}"
+_BSD_3 = f"{_BSD_OPENING} {_BSD_CLAUSES} {_BSD_NAMES} {_BSD_END}"
+_NUMBER = re.compile(r"\b[123]\. ")  # clauses may have bullets instead
+
+#: The wording of common notices, by SPDX identifier; one license may have
+#: several.  All BSD licenses open alike, so the opening alone names none of them.
 NOTICES = (
+    ("AGPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+your option) any later version."""),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
-    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
-provided that the following conditions are met:"""),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-2-Clause", _NUMBER.sub("", _BSD_2)),
+    ("BSD-3-Clause", _BSD_3),
+    ("BSD-3-Clause", _NUMBER.sub("", _BSD_3)),
+    ("LicenseRef-BSD", _BSD_OPENING),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-or-later", """This program is free software; you can redistribute it and/or modify it under the terms of the
+GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+option) any later version."""),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
 GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
 option) any later version."""),
+    ("LGPL-2.0-or-later", """This library is free software; you can redistribute it and/or modify it under the terms of the
+GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at
+your option) any later version."""),
+    ("LGPL-2.1-or-later", """This library is free software; you can redistribute it and/or modify it under the terms of the
+GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+your option) any later version."""),
+    ("LGPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+your option) any later version."""),
     ("MIT", "Released under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction"""),
@@ -44,6 +75,9 @@ associated documentation files (the "Software"), to deal in the Software without
 
 _MARKERS = re.compile(r"licen[cs]|redistribut|permission\s+is\s+hereby", re.I)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+#: Versions and names that tell licenses with much the same wording apart.
+_TELLING = re.compile(r"\bv(?:ersion)? ?([0-9]+(?:\.[0-9]+)*)|([0-9]+(?:\.[0-9]+)+)"
+                      r"|\b(affero|lesser|library general|apache|mozilla|educational|noncommercial|sharealike|noderivatives)\b")
 
 
 class Finding(NamedTuple):
@@ -59,6 +93,11 @@ def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return [m[0].lower() for m in found], [m.span() for m in found]
 
 
+def _telling(words: list[str]) -> set[str]:
+    """The versions (2.0 as 2) and license names among words."""
+    return {re.sub(r"(\.0)+$", "", "".join(parts)) for parts in _TELLING.findall(" ".join(words))}
+
+
 class LicenseScanner:
     """Finds notices; build one for each task."""
 
@@ -72,12 +111,16 @@ class LicenseScanner:
             self.notices.append((name, _words(notice)[0], room, zstandard.ZstdCompressor(level=3, dict_data=dictionary)))
 
     def _confirm(self, passage: str, notice: list[str]) -> tuple[int, int, int] | None:
-        """Where the notice stands in the passage and how many words differ."""
+        """Where the notice stands in the passage and how many words differ;
+        nothing if they name different versions or licenses."""
         words, spans = _words(passage)
         blocks = [b for b in SequenceMatcher(None, words, notice, autojunk=False).get_matching_blocks() if b.size]
         if not blocks:
             return None
         first, last = blocks[0].a, blocks[-1].a + blocks[-1].size
+        around = words[max(0, first - blocks[0].b):last + len(notice) - blocks[-1].b - blocks[-1].size]
+        if not _telling(words[first:last]) <= _telling(notice) <= _telling(around):
+            return None
         same = sum(b.size for b in blocks)
         differences = max(last - first, len(notice)) - same + abs(last - first - len(notice))
         return spans[first][0], spans[last - 1][1], differences
