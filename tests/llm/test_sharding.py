@@ -37,7 +37,9 @@ def test_new_shard_only_receives(spark):
 
 
 def test_documents_get_gapless_slots(spark, odd_documents):
-    rows = shard_documents(spark, odd_documents, shards=3).toPandas()
+    placed = shard_documents(spark, odd_documents, shards=3)
+    assert dict(placed.dtypes)["slot"] == "bigint"
+    rows = placed.toPandas()
     assert len(rows) == spark.read.parquet(f"{odd_documents}/documents.parquet").count()
     for _, shard in rows.groupby("shard"):
         assert sorted(shard["slot"]) == list(range(len(shard)))

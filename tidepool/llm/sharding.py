@@ -77,5 +77,4 @@ def shard_documents(spark: SparkSession, tables: str, shards: int = 24) -> DataF
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = write_parts(assign_shards(rows, "doc_id", shards), "shards")
     return number_rows(placed, ["shard"], ["doc_id", "text_crc32", "size"], "slot").select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("int").alias("slot"),
-        "grown_shard")
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
