@@ -34,6 +34,7 @@ _AGGS = {
     "max": F.max,
     "min": F.min,
     "count": F.count,
+    "xor": F.bit_xor,
 }
 
 
@@ -47,6 +48,8 @@ def combine(how: str, earlier: Column, inner: Column) -> Column:
         if how == "count":
             return F.coalesce(earlier, F.lit(0)) + F.coalesce(inner, F.lit(0))
         return F.when(earlier.isNull(), inner).when(inner.isNull(), earlier).otherwise(earlier + inner)
+    if how == "xor":
+        return F.coalesce(earlier, F.lit(0)).bitwiseXOR(F.coalesce(inner, F.lit(0)))
     if how == "max":
         return F.greatest(earlier, inner)
     return F.least(earlier, inner)
@@ -94,7 +97,7 @@ def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
     """Add running aggregates in ``order`` per ``keys`` (all rows when empty).
 
     ``aggs`` maps an output column to ``(how, expression)`` with ``how`` one
-    of ``sum``, ``max``, ``min`` or ``count``.  With ``inclusive`` the current
+    of ``sum``, ``max``, ``min``, ``count`` or ``xor``.  With ``inclusive`` the current
     row is part of its own aggregate; otherwise only strictly earlier rows
     are (null, or 0 for counts, when there are none).
 
