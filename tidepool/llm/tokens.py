@@ -1,28 +1,14 @@
-"""Byte-level BPE token ids of whole texts.
-
-Words repeat, so a task encodes each distinct word once and joins the ids.  A
-space followed by a visible character always starts a new piece in this
-tokenizer's split pattern, which makes the words of a text independent.
-"""
+"""Byte-level BPE token ids of whole texts."""
 
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Callable
 
-import numpy as np
-
 #: The split pattern and the end-of-text token of the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 
-# Texts with a space before white space, an unusual character or the end are
-# cut only before spaces that a plain visible character follows.
-_UNUSUAL = re.compile(r" (?![!-~¡-˿])")
-_CUT = re.compile(r"(?= [!-~¡-˿])")
-_MOST_WORDS = 500_000
-
 
 def load_encoding(path: str):
     """Read a vocabulary file of base64 tokens and ranks."""
@@ -36,26 +22,10 @@ def load_encoding(path: str):
 
 def text_encoder(path: str) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit
-    integers.  It remembers up to half a million words and then starts anew."""
+    integers."""
     encoding = load_encoding(path)
 
-    def encode(piece: str) -> bytes:
-        return np.array(encoding.encode(piece, allowed_special="all"), "<u4").tobytes()
-
-    class Words(dict):
-        def __missing__(self, word: str) -> bytes:
-            if len(self) >= _MOST_WORDS:
-                self.clear()
-            ids = self[word] = encode(" " + word)
-            return ids
-
-    words = Words()
-
-    def encode_text(text: str) -> bytes:
-        if _UNUSUAL.search(text):
-            first, *rest = _CUT.split(text)
-            return encode(first) + b"".join([words[piece[1:]] for piece in rest])
-        first, *rest = text.split(" ")
-        return encode(first) + b"".join([words[word] for word in rest])
+    def encode(text: str) -> bytes:
+        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
-    return encode_text
+    return encode
