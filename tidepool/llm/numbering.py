@@ -15,7 +15,7 @@ def write_parts(df: DataFrame, label: str) -> DataFrame:
     wrote them (``_part``), which from then on is a fixed property of a row."""
     spark = df.sparkSession
     path = work_dir(spark, label)
-    df.withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    df.withColumn("_part", F.spark_partition_id()).write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -39,5 +39,6 @@ def write_rows(df: DataFrame, label: str) -> DataFrame:
     from then on belongs to the row, and ``doc``, a struct of all columns."""
     spark = df.sparkSession
     path = work_dir(spark, label)
-    df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    rows.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
