@@ -23,7 +23,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components, written
@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 COORDINATES = 64
 #: Groups up to this size are compared by brute force; larger ones in blocks.
 GROUP_LIMIT = 512
+#: Shingles that one block may hold, and that a task compares at once.
+BLOCK_SHINGLES = 4_000_000
 #: Pairs whose vectors agree less often are not similar: at the threshold, this
 #: is more than four standard deviations low.
 LEAST_AGREEMENT = 0.57
@@ -65,8 +67,8 @@ def minimum_hashes(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _sketches(documents: DataFrame) -> DataFrame:
-    """``id``, ``key`` (a digest of the text) and ``sketch`` (its coordinates,
-    null without words) of every document."""
+    """``id``, ``key`` (a digest of the text), ``sketch`` (its coordinates,
+    null without words) and ``shingles`` (their number) of every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,9 +79,10 @@ def _sketches(documents: DataFrame) -> DataFrame:
                 rows = iter(minimum_hashes(shingles, counts)) if counts.any() else iter(())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1),
-                     pa.array([next(rows).tobytes() if n else None for n in counts], pa.binary())], ["id", "key", "sketch"])
+                     pa.array([next(rows).tobytes() if n else None for n in counts], pa.binary()), pa.array(counts, pa.int64())],
+                    ["id", "key", "sketch", "shingles"])
 
-    return documents.select("id", "key", "text").mapInArrow(sketch, "id long, key binary, sketch binary")
+    return documents.select("id", "key", "text").mapInArrow(sketch, "id long, key binary, sketch binary, shingles long")
 
 
 def _coordinates(column: pd.Series) -> np.ndarray:
@@ -113,42 +116,45 @@ def _split(rows: DataFrame) -> DataFrame:
             if len(part):
                 at, nodes = _children(part["node"].to_numpy(np.int64).view(np.uint64), _coordinates(part["sketch"]))
                 yield pd.DataFrame({"node": nodes.view(np.int64), "key": part["key"].to_numpy()[at],
-                                    "parent_size": part["size"].to_numpy()[at]})
+                                    "shingles": part["shingles"].to_numpy()[at], "parent_size": part["size"].to_numpy()[at]})
 
-    return rows.select("node", "key", "sketch", "size").mapInPandas(split, "node long, key binary, parent_size long")
+    return rows.select("node", "key", "sketch", "shingles", "size").mapInPandas(
+        split, "node long, key binary, shingles long, parent_size long")
 
 
 def chosen_paths(sketches: DataFrame, runs: int, limit: int, depth: int) -> DataFrame:
-    """Split texts (``key``, ``sketch``) recursively and return the groups to
-    compare: ``node``, ``key`` and the group's ``size``."""
+    """Split texts (``key``, ``sketch``, ``shingles``) recursively and return the
+    groups to compare: ``node``, ``key``, and the group's ``size`` and number of
+    ``shingles``."""
     roots = sketches.select(F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("node"), "key", "sketch",
-                            F.lit(1 << 62).alias("size"))
+                            "shingles", F.lit(1 << 62).alias("size"))
     groups = None
     rows = written(_split(roots), "paths")
     for level in range(depth):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.max("parent_size").alias("parent_size"))
+        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.max("parent_size").alias("parent_size"),
+                                          F.sum("shingles").alias("shingles"))
         # A group that kept most of its parent's texts has texts that are alike.
         done = (F.col("size") <= limit) | (F.col("size") > 0.7 * F.col("parent_size")) | F.lit(level == depth - 1)
-        sized = rows.drop("parent_size").join(sizes.where("size > 1").withColumn("done", done).drop("parent_size"), "node")
+        sized = rows.drop("parent_size", "shingles").join(sizes.where("size > 1").withColumn("done", done).drop("parent_size"), "node")
         found = sized.where("done").drop("done")
         groups = found if groups is None else groups.unionByName(found)
         if level == depth - 1:
             break
-        rows = written(_split(sized.where("not done").join(sketches, "key")), "paths")
+        rows = written(_split(sized.where("not done").drop("shingles").join(sketches, "key")), "paths")
         if rows.isEmpty():
             break
     return groups
 
 
 def _blocks(rows: DataFrame, limit: int) -> DataFrame:
-    """Cut groups above ``limit`` texts into blocks and deal out each pair of
-    blocks: ``left`` and ``right`` name the pair and ``own`` the row's block."""
-    blocks = F.ceil(F.col("size") / limit).cast("int")
+    """Cut groups above ``limit`` texts, and those with very long ones, into
+    blocks and deal out each pair of blocks: ``left`` and ``right`` name the pair and ``own`` the row's block."""
+    blocks = F.greatest(F.ceil(F.col("size") / limit), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("key", "node"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (rows.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", other)
             .withColumn("left", F.least("own", "other")).withColumn("right", F.greatest("own", "other"))
-            .drop("other", "blocks"))
+            .drop("other", "blocks", "size", "shingles"))
 
 
 def _candidate_pairs(group: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +189,16 @@ def _candidate_pairs(group: pd.DataFrame, least: float) -> tuple[np.ndarray, np.
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
-    """Numbers of common elements of all pairs of sets."""
+    """Numbers of common elements of all pairs of sorted sets.  Large sets are
+    compared one range of values at a time."""
+    ranges = 1 + sum(map(len, sets)) // 1_000_000
+    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges if ranges > 1 else 0)
+    cuts = [[0, *np.searchsorted(elements, bounds), len(elements)] for elements in sets]
+    return sum(_shared_in_range([elements[cut[i]:cut[i + 1]] for elements, cut in zip(sets, cuts, strict=True)])
+               for i in range(ranges))
+
+
+def _shared_in_range(sets: list[np.ndarray]) -> np.ndarray:
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])
     common = counts[column] > 1
@@ -213,7 +228,7 @@ def _promising(rows: pd.DataFrame) -> pd.DataFrame:
     for group in _groups_of(rows):
         a, b = _candidate_pairs(group, LEAST_AGREEMENT)
         kept.append(group.iloc[np.unique(np.concatenate([a, b]))])
-    return pd.concat(kept)[["node", "left", "right", "own", "key", "sketch", "nodes"]]
+    return pd.concat(kept)[["node", "left", "right", "own", "key", "sketch", "shingles", "nodes"]]
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
@@ -222,7 +237,7 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     out = []
     for group in _groups_of(rows):
         a, b = _candidate_pairs(group, LEAST_AGREEMENT)
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in group["shingles"]]
+        sets = [np.frombuffer(shingles, np.uint64) for shingles in group["elements"]]
         sizes = np.array([len(elements) for elements in sets])
         common = _shared(sets)[a, b]
         alike = common / (sizes[a] + sizes[b] - common) >= SIMILARITY
@@ -240,15 +255,15 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _shingles_of(documents: DataFrame) -> DataFrame:
-    """``key`` and the sorted distinct ``shingles`` of each text."""
+    """``key`` and the sorted distinct shingles (``elements``) of each text."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             sets = [np.unique(shingle_sets([text])[0]).tobytes() for text in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["key", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["key", "elements"])
 
-    return documents.select("key", "text").mapInArrow(shingle, "key binary, shingles binary")
+    return documents.select("key", "text").mapInArrow(shingle, "key binary, elements binary")
 
 
 def runs_for(recall: float, depth: int) -> int:
@@ -275,18 +290,23 @@ def near_duplicates(documents: DataFrame, recall: float = 0.9999, depth: int = 6
     keyed = documents.select("id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
     sketches = written(_sketches(keyed), "sketches")
     texts = written(sketches.where("sketch is not null").groupBy("key").agg(
-        F.min("id").alias("id"), F.any_value("sketch").alias("sketch")), "texts")
-    groups = written(_blocks(chosen_paths(texts.select("key", "sketch"), runs_for(recall, depth), GROUP_LIMIT, depth), GROUP_LIMIT), "groups")
+        F.min("id").alias("id"), F.any_value("sketch").alias("sketch"), F.max("shingles").alias("shingles")), "texts")
+    groups = written(_blocks(chosen_paths(texts.drop("id"), runs_for(recall, depth), GROUP_LIMIT, depth), GROUP_LIMIT), "groups")
     met = groups.groupBy("key").agg(F.collect_set("node").alias("nodes"))
-    tasks = F.pmod(F.xxhash64("node", "left", "right"), F.lit(1 + groups.count() // 16_384)).alias("task")
-    columns = "node long, left int, right int, own int, key binary, sketch binary, nodes array<long>"
+
+    def tasks(n: int) -> Column:
+        return F.pmod(F.xxhash64("node", "left", "right"), F.lit(1 + n)).alias("task")
+
+    columns = "node long, left int, right int, own int, key binary, sketch binary, shingles long, nodes array<long>"
     promising = written(
-        groups.drop("size").join(texts.drop("id"), "key").join(met, "key").groupBy(tasks).applyInPandas(_promising, columns),
+        groups.join(texts.drop("id"), "key").join(met, "key").groupBy(tasks(groups.count() // 8_192)).applyInPandas(_promising, columns),
         "promising")
 
-    wanted = promising.select("key").distinct().join(texts.select("key", "id"), "key")
-    shingles = _shingles_of(keyed.join(wanted, ["id", "key"], "left_semi").dropDuplicates(["key"]))
-    links = written(promising.join(shingles, "key").groupBy(tasks).applyInPandas(
+    # The smallest id's text stands for all equal ones; ids, unlike keys, spread a text with many copies.
+    wanted = promising.select("key").distinct().join(texts.select("key", "id"), "key").select("id", F.col("key").alias("wanted"))
+    shingles = _shingles_of(keyed.join(wanted, "id").where("key = wanted").dropDuplicates(["key"]))
+    size = promising.agg(F.sum(F.col("shingles") + 64)).first()[0] or 0
+    links = written(promising.join(shingles, "key").groupBy(tasks(size // (BLOCK_SHINGLES // 2))).applyInPandas(
         _links, "key binary, links long, peer binary"), "links")
 
     labels = connected_components(links.select(F.col("key").alias("a"), F.col("peer").alias("b")))
