@@ -15,6 +15,8 @@ CASES = [
     (st.stream_meter_state, st.STREAM_METER_STATE_SQL),
     (st.stream_value_lists, st.STREAM_VALUE_LISTS_SQL),
     (st.trending_tags, st.TRENDING_TAGS_SQL),
+    (st.meter_gap_alerts, st.METER_GAP_ALERTS_SQL),
+    (st.sensor_activity_periods, st.SENSOR_ACTIVITY_PERIODS_SQL),
     (st.profile_history, st.PROFILE_HISTORY_SQL),
     (st.stream_word_count_windows, st.STREAM_WORD_COUNT_WINDOWS_SQL),
     (st.stream_sharded_text_sink, st.STREAM_SHARDED_TEXT_SINK_SQL),
@@ -49,11 +51,13 @@ def test_replay_batches_rise_with_seq(spark, sf_small):
     (st.stream_running_sum_resume, st.STREAM_RUNNING_SUM_RESUME_SQL),
     (st.stream_meter_state, st.STREAM_METER_STATE_SQL),
     (st.profile_history, st.PROFILE_HISTORY_SQL),
+    (st.sensor_activity_periods, st.SENSOR_ACTIVITY_PERIODS_SQL),
+    (st.meter_gap_alerts, st.METER_GAP_ALERTS_SQL),
     (st.dedupe_redelivered_stream, st.DEDUPE_REDELIVERED_STREAM_SQL),
     (st.stream_traffic_per_minute, st.STREAM_TRAFFIC_PER_MINUTE_SQL),
     (st.enrich_visits_keyed_text_stream, st.ENRICH_VISITS_KEYED_TEXT_STREAM_SQL),
     (st.persons_to_table_stream, st.PERSONS_TO_TABLE_STREAM_SQL),
-], ids=["running_sum", "meter_state", "profile_history", "dedupe", "traffic_per_minute", "enrich", "persons"])
+], ids=["running_sum", "meter_state", "profile_history", "periods", "gap_alerts", "dedupe", "traffic_per_minute", "enrich", "persons"])
 def test_many_batches_per_run(spark, odd_dir, job, sql):
     # Several micro-batches on each side of the restart exercise the values
     # carried from batch to batch, not only across the restart.
@@ -63,6 +67,6 @@ def test_many_batches_per_run(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
 def test_empty_tables_give_no_rows(spark, odd_dir, tmp_path, job):
     for name in ("meter_readings", "text_files", "tag_lines", "access_lines", "visit_lines", "profile_lines",
-                 "person_lines"):
+                 "person_lines", "pulse_lines"):
         spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert job(spark, str(tmp_path)).count() == 0

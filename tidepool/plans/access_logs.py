@@ -22,7 +22,7 @@ from tidepool.functions.parse import (
     with_access_record,
 )
 from tidepool.operators.sessions import sessionize
-from tidepool.session import ensure_utc
+from tidepool.session import ensure_utc, work_dir
 from tidepool.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -468,3 +468,40 @@ def owner_daily_bill(spark: SparkSession, root: str) -> DataFrame:
         F.sum("traffic").alias("total_traffic"),
         F.coalesce(F.get(busiest_first, F.lit(FREE_SLOTS_PER_DAY)), F.lit(0)).alias("billed_traffic"),
         F.max("traffic").alias("peak_traffic"))
+
+
+#: Hourly summaries keep the clients with at least this share of an hour's traffic.
+KEPT_SHARE = 0.004
+
+
+def hourly_heavy_clients(records: DataFrame) -> DataFrame:
+    """For each domain and hour, the exact ``total`` and the clients (``top``)
+    with at least ``KEPT_SHARE`` of it, of which there are 250 at most.
+
+    Summaries can be added up in any order: what a client lacks in the sum is
+    less than ``KEPT_SHARE`` of the whole traffic.
+    """
+    clients = records.groupBy("domain", F.date_trunc("hour", "event_time").alias("hour_start"), "ip").agg(
+        F.sum("traffic").alias("traffic"))
+    totals = clients.groupBy("domain", "hour_start").agg(F.sum("traffic").alias("total"))
+    heavy = clients.join(totals, ["domain", "hour_start"]).where("traffic > 0").where(F.col("traffic") >= F.col("total") * KEPT_SHARE)
+    top = heavy.groupBy("domain", "hour_start").agg(F.collect_list(F.struct("ip", "traffic")).alias("top"))
+    return totals.join(top, ["domain", "hour_start"], "left")
+
+
+def heavy_clients_per_domain_day(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
+    """Clients with at least ``share`` of a domain's daily traffic, estimated from
+    stored hourly summaries.
+
+    Estimates fall short by less than ``KEPT_SHARE`` of the traffic, so clients a
+    little below ``share`` may be reported too.  Repeated deliveries count once.
+    """
+    stored = work_dir(spark, "hourly-clients")
+    hourly_heavy_clients(valid_access(_access(spark, root, "line").distinct())).write.parquet(stored)
+    hours = spark.read.parquet(stored).withColumn("day_start", F.date_trunc("day", "hour_start"))
+    totals = hours.groupBy("domain", "day_start").agg(F.sum("total").alias("domain_traffic"))
+    clients = hours.select("domain", "day_start", F.inline("top")).groupBy("domain", "day_start", "ip").agg(
+        F.sum("traffic").alias("traffic_estimate"))
+    return (clients.join(totals, ["domain", "day_start"])
+            .where(F.col("traffic_estimate") >= F.col("domain_traffic") * (share - KEPT_SHARE))
+            .select("domain", "day_start", "ip", "domain_traffic", "traffic_estimate"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import changelog
+from tidepool.operators import changelog, sorted_store
+from tidepool.operators.prefix import ordered_positions
 from tidepool.session import work_dir
 from tidepool.sources.tables import read_table
 
@@ -91,3 +92,15 @@ def kv_write_batch_sizes(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("puts"), F.countDistinct("key").alias("keys"),
         F.sum(F.octet_length("value")).cast("long").alias("value_bytes"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+
+
+def kv_sorted_store(spark: SparkSession, root: str, prefix: bytes = b"bin:") -> DataFrame:
+    """The store's key-ordered files after half of the operations were stored and
+    the rest merged in, and which of them a scan for ``prefix`` opens."""
+    ops, base = _ops(spark, root), work_dir(spark, "sorted-store")
+    placed = ordered_positions(ops, ["seq"], "place")
+    half = F.lit(ops.count() // 2)
+    sorted_store.write_store(changelog.snapshot(placed.where(F.col("place") < half)), f"{base}/half")
+    sorted_store.merge_store(f"{base}/half", placed.where(F.col("place") >= half), f"{base}/all")
+    return sorted_store.store_files(spark, f"{base}/all").select(
+        "file_no", "first_key", "last_key", "entries", sorted_store.holds_prefix(prefix).alias("opened"))

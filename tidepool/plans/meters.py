@@ -14,6 +14,8 @@ from tidepool.operators import aggregates as agg
 from tidepool.operators import routing
 from tidepool.operators import sequences as seqops
 from tidepool.operators.joins import lookup_by_position
+from tidepool.operators.latest_maps import hourly_latest
+from tidepool.operators.scan import decaying_average
 from tidepool.session import ensure_utc, work_dir
 from tidepool.sources.tables import read_table
 
@@ -88,6 +90,24 @@ SELECT m.seq, c.domain FROM meter_readings m
 JOIN (SELECT domain, row_number() OVER (ORDER BY domain) - 1 AS pos FROM domain_catalog) c ON m.channel = c.pos
 """
 
+METER_SMOOTHED_READINGS_SQL = f"""
+WITH RECURSIVE r AS (SELECT seq, meter_id, v, row_number() OVER (PARTITION BY meter_id ORDER BY seq) AS n FROM ({_READINGS})),
+s AS (SELECT seq, meter_id, v, n, v::DOUBLE AS smoothed FROM r WHERE n = 1
+      UNION ALL SELECT r.seq, r.meter_id, r.v, r.n, 0.2 * r.v + 0.8 * s.smoothed FROM s JOIN r ON r.meter_id = s.meter_id AND r.n = s.n + 1)
+SELECT seq, meter_id, v, smoothed FROM s
+"""
+
+METER_HOURLY_STATE_SQL = f"""
+WITH r AS (SELECT *, date_trunc('hour', read_at) AS h FROM ({_READINGS})),
+hours AS (SELECT meter_id, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS hour_start FROM r GROUP BY meter_id),
+counts AS (SELECT meter_id, h, count(*) AS n FROM r GROUP BY ALL),
+latest AS (SELECT g.meter_id, g.hour_start, r.channel, arg_max(r.v, (r.read_at, r.seq)) AS v
+           FROM hours g JOIN r ON r.meter_id = g.meter_id AND r.h <= g.hour_start GROUP BY ALL)
+SELECT g.meter_id, g.hour_start, coalesce(any_value(c.n), 0)::BIGINT AS readings, map(list(l.channel), list(l.v)) AS channel_values
+FROM hours g JOIN latest l USING (meter_id, hour_start) LEFT JOIN counts c ON c.meter_id = g.meter_id AND c.h = g.hour_start
+GROUP BY g.meter_id, g.hour_start
+"""
+
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
@@ -241,3 +261,17 @@ def task_key_counts(spark: SparkSession, root: str, partitions: int | None = Non
         F.lit(name).alias("layout"), F.col("partition").alias("task"), "meter_id", F.col("count").alias("row_count"))
         for name, rows in layouts.items()]
     return counts[0].unionByName(counts[1])
+
+
+def meter_smoothed_readings(spark: SparkSession, root: str, weight: float = 0.2) -> DataFrame:
+    """Every reading with its meter's decaying average, which follows the trend
+    and not each jump."""
+    df = _valued(spark, root).select("seq", "meter_id", "v")
+    return decaying_average(df, ["meter_id"], "seq", "v", weight, "smoothed").select("seq", "meter_id", "v", "smoothed")
+
+
+def meter_hourly_state(spark: SparkSession, root: str) -> DataFrame:
+    """A row for each meter and hour, without gaps, with the latest known value
+    of every channel."""
+    return hourly_latest(_valued(spark, root), "meter_id", "read_at", "seq", "channel", "v").select(
+        "meter_id", "hour_start", "readings", F.col("latest").alias("channel_values"))

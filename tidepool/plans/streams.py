@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidepool.operators.aggregates import latest_per_key, top_n
 from tidepool.operators.prefix import join_by_keys, running
 from tidepool.operators.sequences import running_list, value_periods, with_next_seq
-from tidepool.plans import access_logs, visits
+from tidepool.plans import access_logs, ticks, visits
 from tidepool.plans.corpus import window_word_counts
 from tidepool.session import ensure_utc, shuffle_partitions, work_dir
 from tidepool.sources.tables import read_table
@@ -27,7 +27,9 @@ from tidepool.streaming.batches import path_exists, write_batch_once
 from tidepool.streaming.dedupe import FirstDeliveryBatches, first_delivery_aggregate
 from tidepool.streaming.enrich import EnrichFromSnapshot
 from tidepool.streaming.keyed import KeyedTable, RunningAggregates
+from tidepool.streaming.periods import PeriodBatches, standing
 from tidepool.streaming.replay import replay_stream, run_to_end, write_chunks
+from tidepool.streaming.silence import OnTimeBatches, silences
 from tidepool.streaming.state import ROCKSDB_PROVIDER
 
 # Files (one micro-batch each) a replayed table is cut into.  Jobs that stop
@@ -48,6 +50,23 @@ SELECT seq, meter_id, channel, v, max(v) OVER (PARTITION BY meter_id ORDER BY se
 FROM meter_readings WHERE v IS NOT NULL WINDOW entry AS (PARTITION BY meter_id, channel ORDER BY seq)
 """
 
+METER_GAP_ALERTS_SQL = """
+WITH traced AS (SELECT meter_id, read_at, max(read_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                       AS newest FROM meter_readings),
+signs AS (SELECT DISTINCT meter_id, read_at FROM traced WHERE newest IS NULL OR read_at > newest - INTERVAL 10 SECOND),
+gaps AS (SELECT *, lead(read_at) OVER (PARTITION BY meter_id ORDER BY read_at) AS next_at FROM signs)
+SELECT meter_id, read_at AS silent_since, read_at + INTERVAL 6 HOUR AS due_at FROM gaps
+WHERE (next_at IS NULL OR next_at > read_at + INTERVAL 6 HOUR)
+  AND read_at + INTERVAL 6 HOUR <= (SELECT max(read_at) FROM meter_readings) - INTERVAL 10 SECOND
+"""
+
+SENSOR_ACTIVITY_PERIODS_SQL = f"""
+WITH t AS (SELECT key, ms, row_number() OVER (PARTITION BY key ORDER BY ms) AS n FROM ({ticks.PULSE_SQL})),
+s AS (SELECT key, ms, sum(CASE WHEN ms - before <= 5000 THEN 0 ELSE 1 END) OVER (PARTITION BY key ORDER BY n) AS period
+      FROM (SELECT *, lag(ms) OVER (PARTITION BY key ORDER BY n) AS before FROM t))
+SELECT key, min(ms) AS start_ms, max(ms) AS end_ms, count(*) AS ticks FROM s GROUP BY key, period
+"""
+
 STREAM_VALUE_LISTS_SQL = """
 SELECT seq, meter_id, v, list(v) OVER (PARTITION BY meter_id ORDER BY seq) AS values
 FROM meter_readings WHERE v IS NOT NULL
@@ -209,6 +228,55 @@ def stream_meter_state(spark: SparkSession, root: str, chunks: int = REPLAY_CHUN
     return out.select("seq", "meter_id", "channel", "v", "running_max", "entry_sum")
 
 
+@_stateful
+def meter_gap_alerts(spark: SparkSession, root: str, limit_s: int = 6 * 3600, delay_s: int = 10,
+                     chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Meters that stay silent for more than ``limit_s`` seconds, each alert sent
+    by a timer when the watermark reaches its due time.
+
+    One stream drops late readings, a second one keeps the timers.  Both are
+    stopped halfway, with alerts pending, and restarted.
+    """
+    _prepare(spark)
+    base = work_dir(spark, "gap-alerts")
+    readings = read_table(spark, root, "meter_readings").select(
+        "seq", "meter_id", F.unix_micros("read_at").alias("read_us"))
+    if readings.isEmpty():
+        return readings.selectExpr("meter_id", "timestamp_micros(read_us) AS silent_since", "timestamp_micros(read_us) AS due_at")
+    on_time = OnTimeBatches(f"{base}/on-time", "seq", "read_us", delay_s * 1_000_000)
+    first, second = _split_replay(readings, "seq", f"{base}/src", True)
+    last_time = None
+    for part in (first, second):
+        last_time = write_chunks(part, "seq", f"{base}/src", max(1, chunks // 2), start_ms=last_time and last_time + 1000)
+        run_to_end(replay_stream(spark, f"{base}/src", readings.schema).writeStream.foreachBatch(on_time)
+                   .option("checkpointLocation", f"{base}/on-time-ckpt"))
+        rows = spark.readStream.schema("meter_id long, read_us long, newest long").parquet(f"{base}/on-time/rows")
+        alerts = silences(rows, "meter_id", "read_us", limit_s * 1_000_000, delay_s * 1_000_000)
+        run_to_end(alerts.writeStream.format("parquet").option("path", f"{base}/alerts")
+                   .option("checkpointLocation", f"{base}/alerts-ckpt"))
+    since = F.col("silent_since")
+    return spark.read.schema("meter_id long, silent_since long").parquet(f"{base}/alerts").select(
+        "meter_id", F.timestamp_micros(since).alias("silent_since"),
+        F.timestamp_micros(since + limit_s * 1_000_000).alias("due_at"))
+
+
+def sensor_activity_periods(spark: SparkSession, root: str, gap_ms: int = 5000, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Each sensor's activity periods, added up from a feed of additions and
+    withdrawals that a stream writes, stopped halfway and restarted."""
+    _prepare(spark)
+    base = work_dir(spark, "activity")
+    events = ticks.parsed_ticks(read_table(spark, root, "pulse_lines").select("seq", "line")).select("seq", "key", "event_ms")
+    if events.isEmpty():
+        return events.selectExpr("key", "event_ms AS start_ms", "event_ms AS end_ms", "seq AS ticks")
+
+    def start():
+        return (replay_stream(spark, f"{base}/src", events.schema).writeStream.foreachBatch(PeriodBatches(f"{base}/feed", gap_ms))
+                .option("checkpointLocation", f"{base}/ckpt"))
+
+    _run_phases(events, "seq", f"{base}/src", start, chunks)
+    return standing(spark.read.parquet(f"{base}/feed/changes")).select("key", "start_ms", "end_ms", "ticks")
+
+
 def stream_value_lists(spark: SparkSession, root: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
     """Each reading with the list of its meter's values so far, kept by a stream
     that is stopped halfway and restarted.  The output grows with the square of a

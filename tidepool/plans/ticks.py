@@ -28,6 +28,8 @@ _PARSED_TICKS_SQL = f"""
   WHERE len(f) >= 2 AND regexp_full_match(f[2], '{SIGNED_INT_RE}') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
 """
 
+PULSE_SQL = _PARSED_TICKS_SQL.replace("tick_lines", "pulse_lines")
+
 _CLASSIFIED_SQL = f"""
   SELECT *, ws + {WINDOW_MS} AS we,
          CASE WHEN wm < ws + {WINDOW_MS} - 1 THEN 'on_time'

@@ -63,6 +63,15 @@ PROFILE_CURRENT_UPSERT_SQL = f"""
 SELECT name, arg_max(job, seq) AS job, max(seq) AS updated_seq FROM ({_VALID_PROFILES_SQL}) GROUP BY name
 """
 
+VISITOR_RETENTION_SQL = f"""
+WITH days AS (SELECT DISTINCT name, date_trunc('day', arrived_at) AS day FROM ({_VALID_VISITS_SQL})),
+cohorts AS (SELECT name, min(day) AS cohort_day FROM days GROUP BY name),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, date_diff('day', cohort_day, day)::INTEGER AS days_after, count(*) AS visitors,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM days JOIN cohorts USING (name) JOIN sizes USING (cohort_day) GROUP BY cohort_day, day
+"""
+
 PROFILE_HISTORY_SQL = f"""
 SELECT name, job, seq AS from_seq, lead(seq) OVER (PARTITION BY name ORDER BY seq) AS to_seq, arrived_at AS valid_from
 FROM (SELECT p.*, l.arrived_at, lag(job) OVER (PARTITION BY name ORDER BY seq) AS previous
@@ -183,3 +192,15 @@ def visit_minutes_per_job(spark: SparkSession, root: str) -> DataFrame:
     return enriched.groupBy("job").agg(
         F.count(F.lit(1)).alias("visits"), F.sum("amount").cast("long").alias("total_minutes"),
         F.countDistinct("name").alias("visitors"))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the visitors first seen on a day come back on each later day."""
+    visits = valid_visits(_visits(spark, root).select("arrived_at", "line"))
+    days = visits.select("name", F.date_trunc("day", "arrived_at").alias("day")).distinct()
+    cohorts = days.groupBy("name").agg(F.min("day").alias("cohort_day"))
+    counts = days.join(cohorts, "name").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_after")).agg(
+        F.count("*").alias("visitors"))
+    sizes = counts.where("days_after = 0").select("cohort_day", F.col("visitors").alias("cohort_size"))
+    return counts.join(sizes, "cohort_day").select(
+        "cohort_day", "days_after", "visitors", "cohort_size", (F.col("visitors") / F.col("cohort_size")).alias("retention"))
