@@ -24,8 +24,10 @@ from tidepool.session import work_dir
 from tidepool.sources.tables import read_table
 
 SIZES = (4, 5, 6)
-#: Characters worked on at once; each needs about 100 bytes.
-CHUNK = 1 << 19
+#: Characters worked on at once; each needs about 100 bytes.  Counts shrink with
+#: the repeats in a chunk, so counting takes larger ones.
+CHUNK = 1 << 16
+COUNTED_CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -85,7 +87,7 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             done = 0
-            for _, texts in by_size(range(batch.num_rows), batch.column(0).to_pylist(), CHUNK):
+            for _, texts in by_size(range(batch.num_rows), batch.column(0).to_pylist(), COUNTED_CHUNK):
                 toxic, done = labels[done:done + len(texts)], done + len(texts)
                 found = []
                 for hashed, starts, n in gram_windows(texts):
