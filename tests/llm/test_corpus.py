@@ -126,11 +126,12 @@ def test_mix_meets_targets_and_repeats(spark, save_documents):
     assert first.sort_values("doc_id").equals(again.sort_values("doc_id")) or (
         first.set_index("doc_id")["taken"].sort_index().equals(again.set_index("doc_id")["taken"].sort_index()))
     total = first["size"].sum()
+    rate = total / (5 + 2 + 1 + 2)  # null comes last and weighs 2; "z" has no words to repeat
     for source, weight in (("a", 5), ("b", 2), ("c", 1)):
         part = first[first["source"] == source]
         assert part["taken"].sum() == pytest.approx(part["target"].iloc[0], rel=0.01)
         assert (part["taken"] <= 3 * part["size"]).all()
-        assert part["target"].iloc[0] <= 3 * part["size"].sum() and weight
+        assert part["target"].iloc[0] == pytest.approx(min(weight * rate, 3 * part["size"].sum()))
     assert first.groupby("source", dropna=False)["target"].first().sum() == pytest.approx(total)
 
 

@@ -154,3 +154,10 @@ def test_scans_take_odd_and_empty_tables(spark, odd_documents, save_documents):
     assert [job(spark, odd_documents).count() for job in jobs] == [rows] * 3
     empty = save_documents([])
     assert [job(spark, empty).count() for job in (*jobs, document_licenses)] == [0] * 4
+
+
+def test_long_lists_of_addresses_take_seconds():
+    # Made-up addresses of a mailing list.
+    text = " ".join(f"reader{i}@list{i}.example.org" for i in range(100_000))
+    spans = find_personal_data(text)
+    assert len(spans) == 100_000 and all(span.kind == "email" for span in spans)

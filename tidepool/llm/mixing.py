@@ -160,7 +160,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     """Repeat or drop the rows of ``documents`` (with ``source`` and ``text``)
     so that each source has its target number of words; columns stay."""
     rows = write_rows(documents, "documents")
-    chosen = choose_copies(written(_sized(rows.select("row", "doc.source", "doc.text"), F.col("row"), F.lit(0)), "sized"))
+    chosen = choose_copies(written(_sized(rows.select("row", "doc.source", "doc.text"), F.col("row"), F.col("row")), "sized"))
     taken = chosen.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     return rows.join(taken, "row").select("doc.*")
 

@@ -130,7 +130,7 @@ def find_personal_data(text: str | None) -> list[Span]:
     """
     if not text:
         return []
-    spans = []
+    spans, covered = [], bytearray(len(text))
     has_digit = _DIGIT.search(text) is not None
     for kind in KINDS:
         if kind != "email" and not has_digit:
@@ -139,9 +139,9 @@ def find_personal_data(text: str | None) -> list[Span]:
         for start, end in _FINDERS[kind](text):
             near = context.search(text, max(0, start - 40), min(len(text), end + 20))
             score = min(1.0, SCORES[kind] + CONTEXT_BONUS * (near is not None))
-            apart = all(end <= span.start or span.end <= start for span in spans)
-            if kind in BASE_KINDS or (score >= LEAST_SCORE and apart):
+            if kind in BASE_KINDS or (score >= LEAST_SCORE and covered.find(1, start, end) < 0):
                 spans.append(Span(kind, start, end, score))
+                covered[start:end] = b"\1" * (end - start)
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
