@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -48,6 +49,39 @@ def test_search_finds_the_best_packing_of_a_known_case():
     assert sum(filling.times for filling in complete_bins({6: 1, 5: 1, 4: 1, 3: 1, 2: 1}, 10)) == 2
 
 
+def fewest_bins(lengths: tuple[int, ...], capacity: int) -> int:
+    """Place items one by one in every bin that has room."""
+    best = len(lengths)
+
+    def place(at: int, room: tuple[int, ...]) -> None:
+        nonlocal best
+        if len(room) >= best:
+            return
+        if at == len(lengths):
+            best = len(room)
+            return
+        for left in {r for r in room if r >= lengths[at]}:
+            i = room.index(left)
+            place(at + 1, (*room[:i], left - lengths[at], *room[i + 1:]))
+        place(at + 1, (*room, capacity - lengths[at]))
+
+    place(0, ())
+    return best
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 20), max_size=9))
+def test_search_finds_the_fewest_bins(lengths):
+    plan = complete_bins(dict(Counter(lengths)), 20)
+    assert sum(filling.times for filling in plan) == fewest_bins(tuple(sorted(lengths, reverse=True)), 20)
+
+
+def test_search_tries_fillings_that_waste_more():
+    # Filling the first bin exactly, by 14+3+3, costs a fourth bin.
+    lengths = (14, 12, 12, 5, 5, 4, 3, 3)
+    assert sum(filling.times for filling in complete_bins(dict(Counter(lengths)), 20)) == fewest_bins(lengths, 20) == 3
+
+
 def test_packing_is_gapless_and_complete(spark, odd_documents):
     rows = pack_documents(spark, odd_documents, capacity=256).toPandas()
     documents = spark.read.parquet(f"{odd_documents}/documents.parquet").collect()

@@ -7,6 +7,7 @@ one entry for each length up to the capacity, whatever the number of items.
 from __future__ import annotations
 
 from bisect import bisect_right, insort
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 
@@ -39,14 +40,13 @@ class _Remaining:
             self.total += sign * length * n * filling.times
 
 
-def fillings(rest: _Remaining, capacity: int, width: int) -> list[Filling]:
-    """Up to ``width`` undominated ways to fill the bin of the largest
-    remaining item.
+def fillings(rest: _Remaining, capacity: int) -> Iterator[Filling]:
+    """All ways to fill the bin of the largest remaining item, least waste first.
 
     ``sums[i]`` has a bit for every total that the ``i`` shortest lengths can
-    make.  It bounds the waste below each branch exactly, so only branches that
-    reach the least possible waste are entered.  Long items are taken first,
-    which keeps the short ones for later bins.
+    make, so only branches that end in a filling are entered.  Long items are
+    taken first, which keeps the short ones for later bins.  A filling comes for
+    as many bins as the counts allow, then for one.
     """
     largest = rest.lengths[-1]
     room = capacity - largest
@@ -62,21 +62,40 @@ def fillings(rest: _Remaining, capacity: int, width: int) -> list[Filling]:
             n, step = n - taken, 2 * step
         sums.append(reached)
 
-    found: list[Filling] = []
-
-    def extend(left: int, at: int, chosen: dict[int, int]) -> None:
+    def extend(left: int, at: int, chosen: dict[int, int]) -> Iterator[dict[int, int]]:
         at = min(at, bisect_right(usable, left))
         if not left:
-            found.append(Filling(min(rest.counts[length] // n for length, n in chosen.items()), tuple(chosen.items())))
+            yield chosen
             return
-        while at and len(found) < width and sums[at] >> left & 1:
+        while at and sums[at] >> left & 1:
             length, at = usable[at - 1], at - 1
             for n in range(min(have[at], left // length), 0, -1):
-                if sums[at] >> (left - n * length) & 1 and len(found) < width:
-                    extend(left - n * length, at, {**chosen, length: chosen.get(length, 0) + n})
-
-    extend(sums[-1].bit_length() - 1, len(usable), {largest: 1})
-    return found
+                if sums[at] >> (left - n * length) & 1:
+                    yield from extend(left - n * length, at, {**chosen, length: chosen.get(length, 0) + n})
+
+    for total in range(room, -1, -1):
+        if sums[-1] >> total & 1:
+            for chosen in extend(total, len(usable), {largest: 1}):
+                copies = tuple(chosen.items())
+                times = min(rest.counts[length] // n for length, n in copies)
+                yield Filling(times, copies)
+                if times > 1:
+                    yield Filling(1, copies)
+
+
+def dominated(filling: Filling, rest: _Remaining, waste: int) -> bool:
+    """Whether one item left over could take the place of smaller ones, or of
+    nothing, in the bin.  The bin is then at least as full and what it gives back
+    is easier to pack, so the filling need not be tried."""
+    largest = rest.lengths[-1]
+    chosen = dict(filling.copies)
+    some, several = 1, 0  # totals of any items beside the largest one, and of two or more
+    for length, n in chosen.items():
+        for _ in range(n - (length == largest)):
+            several |= (several | some & ~1) << length
+            some |= some << length
+    spare = sum(1 << length for length in rest.lengths if rest.counts[length] > chosen.get(length, 0))
+    return bool(several & spare) or any(some << more & spare for more in range(1, waste + 1))
 
 
 def least_bins(counts: dict[int, int], capacity: int) -> int:
@@ -97,16 +116,15 @@ def least_bins(counts: dict[int, int], capacity: int) -> int:
     return most
 
 
-def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 4_000,
-                  width: int = 4) -> list[Filling]:
+def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 4_000) -> list[Filling]:
     """Pack ``counts`` (items by length) into as few bins as the search finds.
 
-    Each node completes the bin of the largest remaining item and repeats that
-    filling for as many bins as the counts allow.  The first descent is a
-    best-fit packing and becomes the incumbent; later branches are pruned when
-    the bins used and the least the rest needs reach the incumbent.  The search
-    ends at the lower bound or after ``nodes`` nodes; the incumbent always
-    packs every item.
+    Each node completes the bin of the largest remaining item with one of its
+    undominated fillings.  The first descent is a best-fit packing and becomes
+    the incumbent; later branches are pruned when they waste more than a better
+    packing could.  The search ends at the lower bound, when nothing is left to
+    try (the packing is then the best there is) or after ``nodes`` fillings; the
+    incumbent always packs every item.
     """
     if any(not 0 < length <= capacity for length, n in counts.items() if n):
         raise ValueError("lengths must lie between 1 and the capacity")
@@ -115,25 +133,28 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 4_000,
     best: list[Filling] | None = None
     best_bins, used, seen = 0, 0, 0
     path: list[Filling] = []
-    branches: list[list[Filling]] = [fillings(rest, capacity, width)[::-1]] if rest.lengths else []
+    branches = [fillings(rest, capacity)] if rest.lengths else []
     while branches:
         if len(path) == len(branches):  # back from a deeper node: undo its filling
             used -= path[-1].times
             rest.change(path.pop(), 1)
         if best is not None and (best_bins == lower or seen >= nodes):
             break
-        if not branches[-1]:
-            branches.pop()
+        step = next(branches[-1], None)
+        waste = 0 if step is None else capacity - sum(length * n for length, n in step.copies)
+        if step is None or best is not None and waste > (best_bins - 1 - used) * capacity - rest.total:
+            branches.pop()  # later fillings waste no less
+            continue
+        seen += 1
+        if best is not None and dominated(step, rest, waste):
             continue
-        step = branches[-1].pop()
         path.append(step)
         rest.change(step, -1)
         used += step.times
-        seen += 1
         if best is not None and used - (-rest.total // capacity) >= best_bins:
             continue
         if rest.lengths:
-            branches.append(fillings(rest, capacity, width)[::-1])
+            branches.append(fillings(rest, capacity))
         else:
             best, best_bins = list(path), used
     return best or []
