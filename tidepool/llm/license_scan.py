@@ -3,13 +3,14 @@
 A passage compresses far better with the right license text as a dictionary
 than without it, whatever was reflowed or changed.  Passages around words that
 licenses use are compressed with each known notice as a zstandard raw-content
-dictionary, the notices are ranked by the bytes they save, and the best are
-confirmed by the exact words in which passage and notice differ.
+dictionary, the notices are ranked by the bytes they save, and those that save
+any are confirmed by the exact words in which passage and notice differ.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -101,8 +102,8 @@ def _telling(words: list[str]) -> set[str]:
 class LicenseScanner:
     """Finds notices; build one for each task."""
 
-    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES, compared: int = 6, tolerance: float = 0.05):
-        self.compared, self.tolerance = compared, tolerance
+    def __init__(self, notices: tuple[tuple[str, str], ...] = NOTICES, tolerance: float = 0.05):
+        self.tolerance = tolerance
         self.plain = zstandard.ZstdCompressor(level=3)
         self.notices = []
         for name, notice in notices:
@@ -112,8 +113,11 @@ class LicenseScanner:
 
     def _confirm(self, passage: str, notice: list[str]) -> tuple[int, int, int] | None:
         """Where the notice stands in the passage and how many words differ;
-        nothing if they name different versions or licenses."""
+        nothing if these are too many or name different versions or licenses."""
         words, spans = _words(passage)
+        missing = (Counter(notice) - Counter(words)).total()
+        if missing > self.tolerance * len(notice):  # at least these differ, whatever the order
+            return None
         blocks = [b for b in SequenceMatcher(None, words, notice, autojunk=False).get_matching_blocks() if b.size]
         if not blocks:
             return None
@@ -123,6 +127,8 @@ class LicenseScanner:
             return None
         same = sum(b.size for b in blocks)
         differences = max(last - first, len(notice)) - same + abs(last - first - len(notice))
+        if differences > self.tolerance * len(notice):
+            return None
         return spans[first][0], spans[last - 1][1], differences
 
     def scan(self, text: str | None) -> list[Finding]:
@@ -137,10 +143,9 @@ class LicenseScanner:
                 data = " ".join(passage.split()).encode("utf-8", "surrogatepass")
                 ranked.append((1 - len(compressor.compress(data)) / len(self.plain.compress(data)), i, low, passage))
             best = None
-            for share, i, low, passage in sorted(ranked, reverse=True)[:self.compared]:
+            for share, i, low, passage in sorted(ranked, reverse=True):
                 name, notice, _, _ = self.notices[i]
-                place = self._confirm(passage, notice)
-                if share > 0 and place and place[2] <= self.tolerance * len(notice):
+                if share > 0 and (place := self._confirm(passage, notice)):
                     size = (len(notice), -place[2])
                     if best is None or size > best[0]:
                         best = size, Finding(name, low + place[0], low + place[1], share, place[2])
