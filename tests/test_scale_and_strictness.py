@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import strict_int, unsigned_long
 from tidepool.operators.changelog import range_scan
 from tidepool.operators.joins import lookup_by_position
-from tidepool.operators.prefix import running
+from tidepool.operators.prefix import add_bucket, running
 from tidepool.plans.streams import start_sharded_text_sink
 from tidepool.sinks.files import read_csv, write_csv
 from tidepool.sources.files import read_typed_csv
@@ -45,6 +45,14 @@ def test_null_keys_run_across_ranges(spark):
     assert [r["total"] for r in out] == list(range(1, 9))
 
 
+def test_a_far_value_leaves_ranges_alike_in_size(spark):
+    rows = spark.range(1_000).select(F.when(F.col("id") == 999, 1 << 60).otherwise(F.col("id")).alias("seq"), F.lit(1).alias("v"))
+    sizes = [r["count"] for r in add_bucket(rows, "seq", 8).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 130
+    totals = running(rows, "seq", {"total": ("sum", F.col("v"))}, buckets=8).orderBy("seq").collect()
+    assert [r["total"] for r in totals] == list(range(1, 1_001))
+
+
 def test_csv_keeps_padding_empty_text_and_nulls(spark, tmp_path):
     rows = [(1, " Ann "), (2, ""), (3, None), (4, 'say "hi"'), (5, "a||b")]
     write_csv(spark.createDataFrame(rows, "id int, name string"), str(tmp_path / "csv"), sep="||")

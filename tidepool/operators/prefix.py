@@ -6,7 +6,8 @@ runs such a window in one task: fine for a sample, fatal for a table where one
 key holds a third of the rows.  This module computes the same values in two
 levels:
 
-1. Rows are cut into ``buckets`` contiguous ranges of the order column.  Each
+1. Rows are cut into ``buckets`` contiguous ranges of the order column, at its
+   quantiles, so that gaps and far values leave the ranges alike in size.  Each
    ``(keys, bucket)`` group gets a partial aggregate (a small table: keys x
    buckets rows, with map-side partial aggregation).
 2. An exclusive running aggregate over that small table gives, for every
@@ -22,8 +23,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import inf
 from operator import and_
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,31 +58,35 @@ def combine(how: str, earlier: Column, inner: Column) -> Column:
     return F.least(earlier, inner)
 
 
-def order_range(df: DataFrame, order: str) -> tuple[int | None, int | None]:
-    """Smallest and largest value of ``order`` (two scalars to the driver).
+def order_bounds(df: DataFrame, order: str, buckets: int | None = None) -> list[float]:
+    """Values of ``order`` that cut the rows into ranges of about equal size,
+    wherever the values lie (at most ``buckets`` numbers reach the driver).
 
-    Call it on the cheapest frame that bounds the rows -- typically the raw
+    Call it on the cheapest frame that holds the rows -- typically the raw
     table's order column -- and pass the result to :func:`running`, so an
     expensive upstream (a parse, a dedupe shuffle) is not computed once more
     just to size the ranges.
     """
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
-    return lo, hi
+    n = buckets or default_buckets(df)
+    if n < 2:
+        return []
+    cuts = df.agg(F.percentile_approx(order, [i / n for i in range(1, n)], max(10_000, 20 * n))).first()[0]
+    return sorted(set(map(float, cuts or [])))
 
 
 def add_bucket(df: DataFrame, order: str, buckets: int | None = None,
-               name: str = "_bucket", bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
-    """Tag rows with a contiguous range number of ``order`` (0 .. buckets-1).
+               name: str = "_bucket", bounds: Sequence[float] | None = None) -> DataFrame:
+    """Tag rows with the number of their contiguous range of ``order``.
 
-    ``bounds`` is any (low, high) covering the order values; when omitted it
-    is computed from ``df`` (only two scalars reach the driver).
+    ``bounds`` are the values at which ranges begin; when omitted they are
+    computed from ``df``.  Any bounds give right results; good ones give ranges
+    of like size.
     """
-    n = buckets or default_buckets(df)
-    lo, hi = bounds if bounds is not None else order_range(df, order)
-    if lo is None:
+    cuts = order_bounds(df, order, buckets) if bounds is None else bounds
+    if not cuts:
         return df.withColumn(name, F.lit(0).cast("long"))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // n))
-    return df.withColumn(name, F.floor((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    ranges = Bucketizer(splits=[-inf, *cuts, inf], inputCol=order, outputCol=name, handleInvalid="keep")
+    return ranges.transform(df).withColumn(name, F.when(F.col(order).isNotNull(), F.col(name).cast("long")))
 
 
 def join_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,7 +100,7 @@ def join_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
             keys: Sequence[str] = (), inclusive: bool = True,
             buckets: int | None = None, bucket_col: str | None = None,
-            bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+            bounds: Sequence[float] | None = None) -> DataFrame:
     """Add running aggregates in ``order`` per ``keys`` (all rows when empty).
 
     ``aggs`` maps an output column to ``(how, expression)`` with ``how`` one
@@ -103,8 +110,8 @@ def running(df: DataFrame, order: str, aggs: dict[str, tuple[str, Column]],
 
     ``bucket_col`` names an existing column of contiguous, increasing order
     ranges (for instance the partition index after ``repartitionByRange``)
-    to use instead of numeric ranges of ``order``; ``bounds`` a known
-    (low, high) range of ``order`` (see :func:`order_range`).
+    to use instead of numeric ranges of ``order``; ``bounds`` are known values at
+    which ranges begin (see :func:`order_bounds`).
     """
     keys = list(keys)
     if bucket_col is not None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_tick_line
 from tidepool.operators import lateness
-from tidepool.operators.prefix import order_range
+from tidepool.operators.prefix import order_bounds
 from tidepool.plans.sql_snippets import SIGNED_INT_RE, jvm_split_sql
 from tidepool.session import ensure_utc, work_dir
 from tidepool.sources.tables import read_table
@@ -87,9 +87,9 @@ def _ticks(spark: SparkSession, root: str, feed: str = "tick_lines") -> DataFram
 
 
 def _bounds(spark: SparkSession, root: str, feed: str = "tick_lines"):
-    # The raw feed's seq range bounds the valid rows; reading one column of
+    # The raw feed's seq values give the ranges of the valid rows; reading one column of
     # the table is cheaper than parsing every line once more to find it.
-    return order_range(read_table(spark, root, feed), "seq")
+    return order_bounds(read_table(spark, root, feed), "seq")
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:

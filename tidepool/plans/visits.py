@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import parse_profile_line, parse_visit_line
 from tidepool.operators import aggregates as agg
 from tidepool.operators.enrich import enrich_latest
-from tidepool.operators.prefix import order_range, running
+from tidepool.operators.prefix import order_bounds, running
 from tidepool.plans.sql_snippets import SIGNED_INT_RE, jvm_split_sql
 from tidepool.session import ensure_utc
 from tidepool.sources.tables import read_table
@@ -118,11 +118,8 @@ def enrich_visits_latest_profile(spark: SparkSession, root: str) -> DataFrame:
     line; visits with none are dropped."""
     visits = valid_visits(_visits(spark, root).select("seq", "line")).select("seq", "name", "sex", "amount")
     profiles = valid_profiles(_profiles(spark, root).select("seq", "line")).select("seq", "name", "job")
-    # Both feeds share one seq order; their raw ranges bound the parsed rows.
-    v_lo, v_hi = order_range(_visits(spark, root), "seq")
-    p_lo, p_hi = order_range(_profiles(spark, root), "seq")
-    known = [x for x in (v_lo, p_lo) if x is not None], [x for x in (v_hi, p_hi) if x is not None]
-    bounds = (min(known[0]), max(known[1])) if known[0] else (None, None)
+    # Both feeds share one seq order; their raw rows give the ranges of the parsed ones.
+    bounds = order_bounds(_visits(spark, root).select("seq").unionByName(_profiles(spark, root).select("seq")), "seq")
     return enrich_latest(visits, profiles, ["name"], "seq", ["job"], bounds=bounds).select(
         "seq", "name", "sex", "amount", "job")
 
