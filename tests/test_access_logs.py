@@ -19,6 +19,7 @@ CASES = [
     (al.error_rate_per_domain_hour, al.ERROR_RATE_PER_DOMAIN_HOUR_SQL),
     (al.top_domains_per_hour, al.TOP_DOMAINS_PER_HOUR_SQL),
     (al.client_sessions, al.CLIENT_SESSIONS_SQL),
+    (al.client_visit_paths, al.CLIENT_VISIT_PATHS_SQL),
     (al.count_observed_rows, al.COUNT_OBSERVED_ROWS_SQL),
     (al.access_log_publish, al.ACCESS_LOG_PUBLISH_SQL),
     (al.owner_daily_bill, al.OWNER_DAILY_BILL_SQL),

@@ -22,6 +22,7 @@ from tidepool.functions.parse import (
     with_access_record,
 )
 from tidepool.operators.sessions import sessionize
+from tidepool.operators.table_functions import register_table_functions
 from tidepool.session import ensure_utc, work_dir
 from tidepool.sources.tables import read_table
 
@@ -96,6 +97,17 @@ SELECT ip, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUT
 FROM s GROUP BY ip, sid
 """
 
+CLIENT_VISIT_PATHS_SQL = f"""
+WITH v AS (SELECT msg_id, ip, event_time, traffic, domain FROM ({VALID_ACCESS_SQL})),
+m AS (SELECT *, lag(event_time) OVER (PARTITION BY ip ORDER BY event_time, msg_id) AS prev FROM v),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY ip ORDER BY event_time, msg_id ROWS UNBOUNDED PRECEDING) AS sid FROM m)
+SELECT ip, min(event_time) AS first_at, max(event_time) AS last_at, count(*)::BIGINT AS requests,
+       sum(traffic)::BIGINT AS traffic, first(domain ORDER BY event_time, msg_id) AS entry,
+       last(domain ORDER BY event_time, msg_id) AS exit
+FROM s GROUP BY ip, sid
+"""
+
 COUNT_OBSERVED_ROWS_SQL = """
 SELECT count(*) FILTER (WHERE line IS NOT NULL
          AND len(string_split(regexp_replace(line, chr(9) || '$', ''), chr(9))) = 7)::BIGINT AS passed,
@@ -265,6 +277,24 @@ def client_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) ->
                       {"total_traffic": F.col("traffic")}, count="requests")
 
 
+def client_visit_paths(spark: SparkSession, root: str, pause_seconds: int = 1800) -> DataFrame:
+    """Visits per client IP with the domains they begin and end at, to see where
+    clients enter and leave.
+
+    Requests are first summed per IP and minute, map-side; the table function
+    then joins minutes into visits, so it sees at most 1,440 rows of a client's
+    day, however busy the client is.
+    """
+    register_table_functions(spark)
+    valid = valid_access(_access(spark, root, "msg_id", "line")).select("msg_id", "ip", "event_time", "traffic", "domain")
+    order = F.struct("event_time", "msg_id")
+    minutes = valid.groupBy("ip", F.date_trunc("minute", "event_time").alias("minute")).agg(
+        F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at"), F.count("*").alias("requests"),
+        F.sum("traffic").alias("traffic"), F.min_by("domain", order).alias("entry"), F.max_by("domain", order).alias("exit"))
+    return spark.sql("SELECT * FROM merge_visits(TABLE(SELECT * FROM {minutes}) PARTITION BY ip ORDER BY (first_at), :pause)",
+                     args={"pause": pause_seconds}, minutes=minutes.drop("minute"))
+
+
 def count_observed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Pass the seven-field payloads through while a job-wide counter counts
     them; report (passed, total) after the job.
@@ -349,11 +379,11 @@ def late_rows_per_domain_hour(spark: SparkSession, root: str, delay_minutes: int
     disorder would set aside as too late, counted per domain and event hour
     (first deliveries in arrival order) -- the figures for tuning the delay.
     """
-    from tidepool.operators.prefix import order_range, running
+    from tidepool.operators.prefix import order_bounds, running
 
     firsts = typed_access_rows(spark, root).select(
         "msg_id", "domain", "traffic", "event_time", F.unix_micros("event_time").alias("t"))
-    bounds = order_range(read_table(spark, root, "access_lines"), "msg_id")
+    bounds = order_bounds(read_table(spark, root, "access_lines"), "msg_id")
     traced = running(firsts, "msg_id", {"_m": ("max", F.col("t"))}, inclusive=False, bounds=bounds)
     window_end = F.col("t") - F.pmod(F.col("t"), F.lit(60_000_000)) + F.lit(60_000_000)
     late = traced.where(F.col("_m").isNotNull() &
