@@ -112,6 +112,16 @@ def test_session_traffic_per_domain(spark, request, which):
     assert assert_same(al.session_traffic_per_domain(spark, root), root, al.SESSION_TRAFFIC_PER_DOMAIN_SQL) > 0
 
 
+def test_sessions_get_more_tasks_with_more_files(spark, sf_small, tmp_path):
+    log = spark.read.parquet(f"{sf_small}/access_lines.parquet")
+    for files in (2, 6):
+        log.repartition(files).write.parquet(f"{tmp_path}/{files}/access_lines.parquet")
+        with_tasks = al.client_sessions(spark, f"{tmp_path}/{files}")
+        read = spark.read.parquet(f"{tmp_path}/{files}/access_lines.parquet").rdd.getNumPartitions()
+        assert with_tasks.rdd.getNumPartitions() == 4 * read
+        assert sorted(with_tasks.collect()) == sorted(al.client_sessions(spark, sf_small).collect())
+
+
 def test_uniques_exact_vs_approx(spark, sf_mid):
     exact = _exact(sf_mid, f"""SELECT domain, date_trunc('day', event_time) AS d, count(DISTINCT ip)
                               FROM ({al.VALID_ACCESS_SQL}) GROUP BY 1, 2""")

@@ -22,10 +22,17 @@ from pyspark.sql import functions as F
 
 
 def sessionize(df: DataFrame, keys: Sequence[str], time: str, gap_seconds: int,
-               sums: dict[str, Column], count: str = "requests", bucket_seconds: int = 3600) -> DataFrame:
+               sums: dict[str, Column], count: str = "requests", bucket_seconds: int = 3600,
+               partitions: int | None = None) -> DataFrame:
     """One row per session: keys, ``session_start`` (first event),
     ``session_end`` (last event + gap), ``count`` events and the ``sums``
-    (output name -> column to add up)."""
+    (output name -> column to add up).
+
+    Where most keys have few events, the merge holds about as many rows as
+    ``df``.  ``partitions`` deals them to so many tasks, whose memory then
+    depends on that number; without it, Spark joins small partitions into large
+    ones, by their compressed size.
+    """
     keys = list(keys)
     gap = f"{gap_seconds} seconds"
     bucket = F.floor(F.unix_seconds(F.col(time)) / bucket_seconds).alias("_tb")
@@ -34,6 +41,8 @@ def sessionize(df: DataFrame, keys: Sequence[str], time: str, gap_seconds: int,
     local = local.select(*keys, F.col("_s.start").alias("_first"),
                          (F.col("_s.end") - F.make_interval(secs=F.lit(gap_seconds))).alias("_last"),
                          "_n", *[f"_{n}" for n in sums])
+    if partitions:
+        local = local.repartition(partitions, *keys)
     length = F.unix_micros("_last") - F.unix_micros("_first")
     reach = F.make_interval(secs=((length + F.lit(gap_seconds * 1_000_000)) / F.lit(1_000_000)).cast("decimal(18,6)"))
     merged = local.groupBy(*keys, F.session_window("_first", reach).alias("_m")).agg(
