@@ -64,6 +64,17 @@ def test_many_batches_per_run(spark, odd_dir, job, sql):
     assert assert_same(job(spark, odd_dir, chunks=6), odd_dir, sql) > 0
 
 
+def test_value_lists_are_kept_folded(spark, tmp_path, monkeypatch):
+    n = 3000
+    spark.range(n).selectExpr("id AS seq", "7L AS meter_id", "id % 5 AS v").write.parquet(f"{tmp_path}/meter_readings.parquet")
+    monkeypatch.setattr(st, "work_dir", lambda spark, label: f"{tmp_path}/{label}")
+    lists = st.stream_value_lists(spark, str(tmp_path), chunks=4)
+    kept = spark.read.parquet(f"{tmp_path}/value-lists/out").agg(F.sum(F.size("values"))).first()[0]
+    assert kept <= 4 * spark.sparkContext.defaultParallelism * n
+    want = spark.range(n).selectExpr("id AS seq", "transform(sequence(0, id), x -> x % 5) AS values")
+    assert lists.count() == n and lists.select("seq", "values").exceptAll(want).count() == 0
+
+
 @pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
 def test_empty_tables_give_no_rows(spark, odd_dir, tmp_path, job):
     for name in ("meter_readings", "text_files", "tag_lines", "access_lines", "visit_lines", "profile_lines",
