@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck_rows
+from tidepool.functions.parse import ACCESS_LINE_SHAPE
 from tidepool.plans import access_logs as al
 
 CASES = [
@@ -55,6 +56,13 @@ def test_parser_edges(spark):
     assert got[0]["domain"] == "a.example" and got[0]["traffic"] == 37
 
 
+def test_a_filter_on_the_reason_first_asks_the_whole_pattern(spark):
+    lines = spark.createDataFrame([(1, "no record")], "msg_id long, line string")
+    plan = al.quarantine(lines)._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line)
+    assert 0 <= condition.find(ACCESS_LINE_SHAPE) < condition.find("split(")
+
+
 def _exact(root, sql):
     return {tuple(r[:-1]): r[-1] for r in duck_rows(root, sql)}
 

access_log_ingest: settle valid messages before splitting them

Symptom: Filters on the rejection reason split and parsed every message many times over, in the table's stream and again in the quarantine's.
Evidence: Spark moves such a filter below the projections that hold the split fields, and so repeats the split inside each check. On 1.9 million messages the job took 1698 CPU seconds a GB; the stage that reads messages for the table took 10 s of task time.
Fix: The reason first asks the one pattern that valid messages match; only rejected messages go through the single checks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1726 -> 1140 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.76 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7764 -> 5713 s, shuffle 11.28 -> 11.28 GB, spill 20.43 -> 20.42 GB, read 28.56 -> 28.56 GB, longest task 195 -> 166 s, peak JVM execution memory of a task 2852 -> 2852 MB; with hot keys, at 1 GB of input CPU 1534 -> 1014 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.76 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -74,7 +74,8 @@ def with_access_record(df: DataFrame, payload: str = "line") -> DataFrame:
     lower-cased; other fields are kept exactly.
 
     The work is staged as successive projections so the split, the time parse and the number parse each run once per row
-    (a single nested expression would repeat them inside every field).
+    (a single nested expression would repeat them inside every field).  A filter on ``reason`` is moved below these
+    projections and repeats them all, so ``reason`` first asks :func:`is_valid_access`, which settles most rows.
     """
     f = F.col("_f")
     staged = df.withColumn("_f", access_fields(payload)).withColumn("_n", F.size(f))
@@ -87,7 +88,8 @@ def with_access_record(df: DataFrame, payload: str = "line") -> DataFrame:
     })
     p = F.col(payload)
     reason = (
-        F.when(p.isNull() | (p == ""), F.lit("empty_payload"))
+        F.when(is_valid_access(payload), F.lit(None))
+        .when(p.isNull() | (p == ""), F.lit("empty_payload"))
         .when(F.col("_n") != 7, F.lit("field_count"))
         .when(F.col("_empty"), F.lit("empty_field"))
         .when(~F.col("level").isin(*ACCESS_LEVELS), F.lit("bad_level"))
