@@ -81,3 +81,15 @@ def test_empty_tables_give_no_rows(spark, odd_dir, tmp_path, job):
                  "person_lines", "pulse_lines"):
         spark.read.parquet(f"{odd_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_minute_traffic_sizes_ranges_without_parsing(spark, sf_small, monkeypatch):
+    given, running = [], st.running
+
+    def traced(rows, *args, **kwargs):
+        given.append("bounds" in kwargs)
+        return running(rows, *args, **kwargs)
+
+    monkeypatch.setattr(st, "running", traced)
+    st.stream_traffic_per_minute(spark, sf_small)
+    assert given and all(given)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.aggregates import latest_per_key, top_n
-from tidepool.operators.prefix import join_by_keys, running
+from tidepool.operators.prefix import join_by_keys, order_bounds, running
 from tidepool.operators.sequences import list_blocks, unfold_lists, value_periods, with_next_seq
 from tidepool.plans import access_logs, ticks, visits
 from tidepool.plans.corpus import window_word_counts
@@ -507,7 +507,7 @@ def stream_traffic_per_minute(spark: SparkSession, root: str, delay_minutes: int
         prior = (previous or {}).get("max_event_us")
         typed = access_logs.valid_access(new).select(
             "msg_id", "level", "domain", "traffic", F.unix_micros("event_time").alias("t"))
-        traced = running(typed, "msg_id", {"_m": ("max", F.col("t"))}, inclusive=False)
+        traced = running(typed, "msg_id", {"_m": ("max", F.col("t"))}, inclusive=False, bounds=order_bounds(new, "msg_id"))
         seen = F.greatest(F.col("_m"), F.lit(prior).cast("long")) if prior is not None else F.col("_m")
         win = F.col("t") - F.pmod(F.col("t"), F.lit(60_000_000))
         classified = (traced.withColumn("_seen", seen).withColumn("_ws", win)
@@ -528,8 +528,8 @@ def stream_traffic_per_minute(spark: SparkSession, root: str, delay_minutes: int
 
     def start():
         stream = replay_stream(spark, f"{base}/src", messages.schema)
-        valid = access_logs.valid_access(stream).select("msg_id", "received_at", "line")
-        agg = first_delivery_aggregate(valid)
+        valid = access_logs.valid_access(stream).select("msg_id", "line")
+        agg = first_delivery_aggregate(valid, carry_along=())
         return (agg.writeStream.outputMode("update").foreachBatch(FirstDeliveryBatches(f"{base}/carry", on_new))
                 .option("checkpointLocation", f"{base}/ckpt"))
 
