@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,23 @@ def test_join_repeats_until_the_deepest_groups_reach_the_recall(spark, monkeypat
     assert [depth for _, depth in asked] == [6] and lost ** asked[0][0] <= 0.0001
 
 
+def test_groups_to_compare_are_read_not_joined_again(spark):
+    texts = spark.createDataFrame([(i, prose(i // 2, 50) + " end" * (i % 2)) for i in range(8)], "id long, text string")
+    keyed = texts.selectExpr("id", "text", "unhex(md5(text)) AS key")
+    groups = chosen_paths(jaccard_join._sketches(keyed).drop("id"), runs=5, limit=4, depth=3)
+    assert groups.count() > 0 and "Join" not in groups._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pairs_that_met_in_an_earlier_group_are_left_out():
+    same, other = (np.full(jaccard_join.COORDINATES, i, "<u4").tobytes() for i in (1, 2))
+    rows = pd.DataFrame(
+        [(node, 0, 0, 0, key, sketch, 1, np.array(nodes)) for node in (9, 5) for key, sketch, nodes in
+         ((b"a", same, [5, 9]), (b"b", same, [9, 5]), (b"c", other, [5, 9]))] + [(9, 0, 0, 0, b"d", same, 1, np.array([9]))],
+        columns=["node", "left", "right", "own", "key", "sketch", "shingles", "nodes"], index=range(3, 10))
+    kept = jaccard_join._promising(rows)
+    assert sorted(zip(kept["node"], kept["key"], strict=True)) == [(5, b"a"), (5, b"b"), (9, b"a"), (9, b"b"), (9, b"d")]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 101), (101, 100), (7, 7)]
     labels = {r["node"]: r["label"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

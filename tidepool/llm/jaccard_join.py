op8_ngram_jaccard_join: compare small groups without a data frame each

Symptom: Most processor time went into comparing groups of texts, though most groups hold only two.
Evidence: Over 0.1 GB of documents the join took 984 CPU seconds a GB, and 49 s of task time went into that comparison. Each group was made into a data frame and compared one coordinate at a time. Each level's join of texts with their groups also ran twice.
Fix: Groups are parts of plain column arrays, and all coordinates are compared in one step. Each level's join is written once, without the texts that are alone, and read twice.
Effect: at 0.6 GB of input CPU 999 -> 742 s, shuffle 2.71 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.12 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 7633 -> 3034 s, shuffle 30.48 -> 27.44 GB, spill 0.00 -> 0.00 GB, read 25.21 -> 24.45 GB, longest task 61 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 1584 -> 1830 s, shuffle 3.83 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.54 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -85,7 +85,7 @@ def _sketches(documents: DataFrame) -> DataFrame:
     return documents.select("id", "key", "text").mapInArrow(sketch, "id long, key binary, sketch binary, shingles long")
 
 
-def _coordinates(column: pd.Series) -> np.ndarray:
+def _coordinates(column: pd.Series | np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join(column), "<u4").reshape(-1, COORDINATES)
 
 
@@ -135,7 +135,9 @@ def chosen_paths(sketches: DataFrame, runs: int, limit: int, depth: int) -> Data
                                           F.sum("shingles").alias("shingles"))
         # A group that kept most of its parent's texts has texts that are alike.
         done = (F.col("size") <= limit) | (F.col("size") > 0.7 * F.col("parent_size")) | F.lit(level == depth - 1)
-        sized = rows.drop("parent_size", "shingles").join(sizes.where("size > 1").withColumn("done", done).drop("parent_size"), "node")
+        # Written, since two readers follow; most texts are alone in their group by now and are not written.
+        sized = written(rows.drop("parent_size", "shingles").join(
+            sizes.where("size > 1").withColumn("done", done).drop("parent_size"), "node"), "sized")
         found = sized.where("done").drop("done")
         groups = found if groups is None else groups.unionByName(found)
         if level == depth - 1:
@@ -157,30 +159,27 @@ def _blocks(rows: DataFrame, limit: int) -> DataFrame:
             .drop("other", "blocks", "size", "shingles"))
 
 
-def _candidate_pairs(group: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _candidate_pairs(group: dict[str, np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a group's rows whose coordinates agree often enough and that
     have not met in an earlier group."""
-    sketches, own = _coordinates(group["sketch"]), group["own"].to_numpy()
-    left, right = group["left"].iat[0], group["right"].iat[0]
+    sketches, own = np.ascontiguousarray(_coordinates(group["sketch"]).T), group["own"]
+    left, right = group["left"][0], group["right"][0]
     first, second = np.flatnonzero(own == left), np.flatnonzero(own == right)
     lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for start in range(0, len(first), 64):
-        rows = first[start:start + 64]
-        equal = np.zeros((len(rows), len(second)), np.int16)
-        for i in range(COORDINATES):
-            equal += sketches[rows, i, None] == sketches[None, second, i]
-        a, b = np.nonzero(equal >= least * COORDINATES)
+    for start in range(0, len(first), 16):
+        rows = first[start:start + 16]
+        equal = sketches[:, rows, None] == sketches[:, None, second]
+        a, b = np.nonzero(equal.view(np.uint8).sum(0, dtype=np.uint8) >= least * COORDINATES)
         lefts.append(rows[a])
         rights.append(second[b])
     a, b = np.concatenate(lefts), np.concatenate(rights)
     if left == right:
         a, b = a[a < b], b[a < b]
-    node = group["node"].iat[0]
-    earlier = [nodes[nodes < node] for nodes in group["nodes"]]
+    node, nodes = group["node"][0], group["nodes"]
     members: dict[int, np.ndarray] = {}
-    for row, nodes in enumerate(earlier):
-        for other in nodes.tolist():
-            members.setdefault(other, np.zeros(len(group), bool))[row] = True
+    for row in np.unique(np.concatenate([a, b])).tolist():
+        for other in nodes[row][nodes[row] < node].tolist():
+            members.setdefault(other, np.zeros(len(own), bool))[row] = True
     new = np.ones(len(a), bool)
     for inside in members.values():
         if inside.sum() > 1:
@@ -212,23 +211,28 @@ def _shared_in_range(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _groups_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """The groups (one pair of blocks each) inside a task's share of them."""
-    rows = rows.sort_values(["node", "left", "right"], kind="stable", ignore_index=True)
+def _groups_of(rows: pd.DataFrame) -> Iterator[dict[str, np.ndarray]]:
+    """The groups (one pair of blocks each) inside a task's share of them, as the
+    parts of its columns: most groups hold two rows, too few for a frame each.
+    ``at`` has the rows' places in ``rows``."""
+    order = rows[["node", "left", "right"]].reset_index(drop=True).sort_values(["node", "left", "right"], kind="stable").index
+    rows = rows.iloc[order]
+    columns = {name: rows[name].to_numpy() for name in rows} | {"at": order.to_numpy()}
     keys = rows[["node", "left", "right"]].to_numpy()
     edges = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1), [True]]))
     for start, end in zip(edges[:-1], edges[1:], strict=True):
         if end - start > 1:
-            yield rows.iloc[start:end].reset_index(drop=True)
+            yield {name: values[start:end] for name, values in columns.items()}
 
 
 def _promising(rows: pd.DataFrame) -> pd.DataFrame:
     """Rows with at least one candidate pair."""
-    kept = [rows.iloc[:0]]
+    kept = [np.zeros(0, np.int64)]
     for group in _groups_of(rows):
         a, b = _candidate_pairs(group, LEAST_AGREEMENT)
-        kept.append(group.iloc[np.unique(np.concatenate([a, b]))])
-    return pd.concat(kept)[["node", "left", "right", "own", "key", "sketch", "shingles", "nodes"]]
+        if len(a):
+            kept.append(group["at"][np.unique(np.concatenate([a, b]))])
+    return rows.iloc[np.concatenate(kept)][["node", "left", "right", "own", "key", "sketch", "shingles", "nodes"]]
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
@@ -242,14 +246,14 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
         common = _shared(sets)[a, b]
         alike = common / (sizes[a] + sizes[b] - common) >= SIMILARITY
         a, b = a[alike], b[alike]
-        root = np.arange(len(group))
+        root = np.arange(len(sets))
         while (root[a] != root[b]).any():
             low = np.minimum(root[a], root[b])
             np.minimum.at(root, a, low)
             np.minimum.at(root, b, low)
         linked = np.unique(np.concatenate([a, b]))
-        keys = group["key"].to_numpy()
-        out.append(pd.DataFrame({"key": keys[linked], "links": np.bincount(np.concatenate([a, b]), minlength=len(group))[linked],
+        keys = group["key"]
+        out.append(pd.DataFrame({"key": keys[linked], "links": np.bincount(np.concatenate([a, b]), minlength=len(sets))[linked],
                                  "peer": keys[root[linked]]}))
     return pd.concat(out) if out else pd.DataFrame({"key": [], "links": [], "peer": []})
 
